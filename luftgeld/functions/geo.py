@@ -45,7 +45,6 @@ _K = (
     - _ALPHA * math.log(math.tan(math.pi / 4 + _PHI0 / 2))
     + _ALPHA * _E / 2 * math.log((1 + _E * math.sin(_PHI0)) / (1 - _E * math.sin(_PHI0)))
 )
-_ITERATIONS = 5
 
 
 def parse_coordinates(easting: Column | str, northing: Column | str) -> Column:
@@ -74,6 +73,104 @@ def in_lv95_range(east: Column | str, north: Column | str) -> Column:
     return F.when(e.isNull() | n.isNull(), F.lit(None).cast("boolean")).otherwise(inside)
 
 
+def _let(value: Column, body) -> Column:
+    """Bind ``value`` once and evaluate ``body(value)``.
+
+    The conversion reuses each intermediate result many times; written as
+    plain nested expressions the optimizer would copy them into every use
+    (and again when a filter is pushed through), so the expression tree
+    would grow multiplicatively.  A one-element ``transform`` binds the value
+    to a lambda variable, which Catalyst never inlines.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def lv95_to_wgs84(east: Column | str, north: Column | str) -> Column:
+    """``struct<lat double, lon double>`` in WGS84 degrees from LV95 metres.
+
+    Every step is closed-form:
+
+    1. invert the oblique projection onto the sphere and back to spherical
+       coordinates ``(b, l)``;
+    2. the ellipsoidal latitude follows from the conformal latitude through
+       its standard trigonometric series (terms to e^8, far below 1e-9 rad);
+    3. geocentric coordinates on Bessel, shifted by the datum translation;
+    4. WGS84 latitude by Bowring's closed form (sub-millimetre near the
+       ellipsoid surface).
+    """
+    e = F.col(east) if isinstance(east, str) else east
+    n = F.col(north) if isinstance(north, str) else north
+    plane = F.struct(
+        ((e - F.lit(LV95_FALSE_EASTING)) / F.lit(_R)).alias("y"),
+        ((n - F.lit(LV95_FALSE_NORTHING)) / F.lit(_R)).alias("x"),
+    )
+
+    def sphere(v: Column) -> Column:
+        y = v["y"]
+        bbar = F.lit(2.0) * (F.atan(F.exp(v["x"])) - F.lit(math.pi / 4))
+        return F.struct(y.alias("y"), bbar.alias("bbar"))
+
+    def spherical(v: Column) -> Column:
+        y, bbar = v["y"], v["bbar"]
+        b = F.asin(F.lit(math.cos(_B0)) * F.sin(bbar) + F.lit(math.sin(_B0)) * F.cos(bbar) * F.cos(y))
+        l_sphere = F.atan(F.sin(y) / (F.lit(math.cos(_B0)) * F.cos(y) - F.lit(math.sin(_B0)) * F.tan(bbar)))
+        chi = F.lit(2.0) * F.atan(
+            F.exp((F.log(F.tan(F.lit(math.pi / 4) + b / 2)) - F.lit(_K)) / F.lit(_ALPHA))
+        ) - F.lit(math.pi / 2)
+        return F.struct(chi.alias("chi"), (F.lit(_LAMBDA0) + l_sphere / F.lit(_ALPHA)).alias("lam"))
+
+    e2 = BESSEL_E2
+    c2 = e2 / 2 + 5 * e2**2 / 24 + e2**3 / 12 + 13 * e2**4 / 360
+    c4 = 7 * e2**2 / 48 + 29 * e2**3 / 240 + 811 * e2**4 / 11520
+    c6 = 7 * e2**3 / 120 + 81 * e2**4 / 1120
+    c8 = 4279 * e2**4 / 161280
+
+    def geodetic(v: Column) -> Column:
+        chi = v["chi"]
+        phi = (
+            chi
+            + F.lit(c2) * F.sin(F.lit(2.0) * chi)
+            + F.lit(c4) * F.sin(F.lit(4.0) * chi)
+            + F.lit(c6) * F.sin(F.lit(6.0) * chi)
+            + F.lit(c8) * F.sin(F.lit(8.0) * chi)
+        )
+        return F.struct(phi.alias("phi"), v["lam"].alias("lam"))
+
+    def geocentric(v: Column) -> Column:
+        phi, lam = v["phi"], v["lam"]
+        n_b = F.lit(BESSEL_A) / F.sqrt(F.lit(1.0) - F.lit(BESSEL_E2) * F.pow(F.sin(phi), 2))
+        return F.struct(
+            (n_b * F.cos(phi) * F.cos(lam) + F.lit(DATUM_SHIFT[0])).alias("x"),
+            (n_b * F.cos(phi) * F.sin(lam) + F.lit(DATUM_SHIFT[1])).alias("y"),
+            (n_b * F.lit(1 - BESSEL_E2) * F.sin(phi) + F.lit(DATUM_SHIFT[2])).alias("z"),
+        )
+
+    b_axis = WGS84_A * math.sqrt(1 - WGS84_E2)
+    ep2 = WGS84_E2 / (1 - WGS84_E2)
+
+    def polar(v: Column) -> Column:
+        x, y = v["x"], v["y"]
+        return F.struct(F.sqrt(x * x + y * y).alias("p"), v["z"].alias("z"), F.atan2(y, x).alias("lon"))
+
+    def wgs84(v: Column) -> Column:
+        p, z = v["p"], v["z"]
+        theta = F.atan2(z * F.lit(WGS84_A), p * F.lit(b_axis))
+        return F.struct(theta.alias("theta"), p.alias("p"), z.alias("z"), v["lon"].alias("lon"))
+
+    def degrees(v: Column) -> Column:
+        theta, p, z = v["theta"], v["p"], v["z"]
+        lat = F.atan2(
+            z + F.lit(ep2 * b_axis) * F.pow(F.sin(theta), 3),
+            p - F.lit(WGS84_E2 * WGS84_A) * F.pow(F.cos(theta), 3),
+        )
+        return F.struct(F.degrees(lat).alias("lat"), F.degrees(v["lon"]).alias("lon"))
+
+    out = plane
+    for step in (sphere, spherical, geodetic, geocentric, polar, wgs84, degrees):
+        out = _let(out, step)
+    return F.when(e.isNotNull() & n.isNotNull(), out)
+
+
 def with_wgs84(
     df: DataFrame,
     east: str = "east",
@@ -81,44 +178,7 @@ def with_wgs84(
     lat: str = "lat",
     lon: str = "lon",
 ) -> DataFrame:
-    """Add WGS84 ``lat``/``lon`` (degrees) converted from LV95 metres.
-
-    Each fixed-point iteration is its own projection so the expression tree
-    stays linear; Catalyst keeps them apart because the iterate is reused.
-    """
-    t = "__lv95_"
-    y = (F.col(east) - F.lit(LV95_FALSE_EASTING)) / F.lit(_R)
-    x = (F.col(north) - F.lit(LV95_FALSE_NORTHING)) / F.lit(_R)
-    df = df.withColumns({f"{t}l": y, f"{t}bb": F.lit(2.0) * (F.atan(F.exp(x)) - F.lit(math.pi / 4))})
-    lbar, bbar = F.col(f"{t}l"), F.col(f"{t}bb")
-    b = F.asin(F.lit(math.cos(_B0)) * F.sin(bbar) + F.lit(math.sin(_B0)) * F.cos(bbar) * F.cos(lbar))
-    l_sphere = F.atan(F.sin(lbar) / (F.lit(math.cos(_B0)) * F.cos(lbar) - F.lit(math.sin(_B0)) * F.tan(bbar)))
-    df = df.withColumns({f"{t}b": b, f"{t}lam": F.lit(_LAMBDA0) + l_sphere / F.lit(_ALPHA)})
-    df = df.withColumn(f"{t}phi", F.col(f"{t}b"))
-    base = (F.log(F.tan(F.lit(math.pi / 4) + F.col(f"{t}b") / 2)) - F.lit(_K)) / F.lit(_ALPHA)
-    for _ in range(_ITERATIONS):
-        phi = F.col(f"{t}phi")
-        s = base + F.lit(_E) * F.log(F.tan(F.lit(math.pi / 4) + F.asin(F.lit(_E) * F.sin(phi)) / 2))
-        df = df.withColumn(f"{t}phi", F.lit(2.0) * F.atan(F.exp(s)) - F.lit(math.pi / 2))
-    phi, lam = F.col(f"{t}phi"), F.col(f"{t}lam")
-    n_bessel = F.lit(BESSEL_A) / F.sqrt(F.lit(1.0) - F.lit(BESSEL_E2) * F.pow(F.sin(phi), 2))
-    df = df.withColumn(f"{t}n", n_bessel)
-    nb = F.col(f"{t}n")
-    df = df.withColumns(
-        {
-            f"{t}x": nb * F.cos(phi) * F.cos(lam) + F.lit(DATUM_SHIFT[0]),
-            f"{t}y": nb * F.cos(phi) * F.sin(lam) + F.lit(DATUM_SHIFT[1]),
-            f"{t}z": nb * F.lit(1 - BESSEL_E2) * F.sin(phi) + F.lit(DATUM_SHIFT[2]),
-        }
-    )
-    gx, gy, gz = F.col(f"{t}x"), F.col(f"{t}y"), F.col(f"{t}z")
-    df = df.withColumns({f"{t}p": F.sqrt(gx * gx + gy * gy), f"{t}lon": F.atan2(gy, gx)})
-    p = F.col(f"{t}p")
-    df = df.withColumn(f"{t}lat", F.atan2(gz, p * F.lit(1 - WGS84_E2)))
-    for _ in range(_ITERATIONS):
-        la = F.col(f"{t}lat")
-        nw = F.lit(WGS84_A) / F.sqrt(F.lit(1.0) - F.lit(WGS84_E2) * F.pow(F.sin(la), 2))
-        h = p / F.cos(la) - nw
-        df = df.withColumn(f"{t}lat", F.atan2(gz, p * (F.lit(1.0) - F.lit(WGS84_E2) * nw / (nw + h))))
-    df = df.withColumns({lat: F.degrees(F.col(f"{t}lat")), lon: F.degrees(F.col(f"{t}lon"))})
-    return df.drop(*[c for c in df.columns if c.startswith(t)])
+    """Add WGS84 ``lat``/``lon`` columns converted from LV95 metres."""
+    tmp = "__wgs84"
+    out = df.withColumn(tmp, lv95_to_wgs84(east, north))
+    return out.withColumns({lat: F.col(f"{tmp}.lat"), lon: F.col(f"{tmp}.lon")}).drop(tmp)
