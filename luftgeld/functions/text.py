@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java's \s covers space, tab, newline, vertical tab, form feed and carriage
-# return; no-break space is added because spreadsheets often carry it.
-_EDGE_WS = r"^[\s ]+|[\s ]+$"
+# Unicode white space (UNICODE_CHARACTER_CLASS): spaces, tabs, line breaks
+# and also no-break and other typographic spaces that spreadsheets carry.
+_EDGE_WS = r"(?U)^\s+|\s+$"
 
 
 def strip_ws(col: Column | str) -> Column:
@@ -18,3 +18,12 @@ def strip_ws(col: Column | str) -> Column:
 def name_key(col: Column | str) -> Column:
     """Match key for names: stripped of edge white space and lower-cased."""
     return F.lower(strip_ws(col))
+
+
+# The same white-space class for reference SQL (RE2 syntax, DuckDB).
+SQL_WS_CLASS = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def sql_strip(expr: str) -> str:
+    """SQL text stripping edge white space from ``expr`` (reference SQL)."""
+    return f"regexp_replace({expr}, '^{SQL_WS_CLASS}+|{SQL_WS_CLASS}+$', '', 'g')"
