@@ -41,3 +41,55 @@ def air_quality_api_vs_idw(spark: SparkSession, folder: str, year: int = DEFAULT
     """API fine dust against interpolated yearly PM2.5 medians."""
     idw = pollution_surface(spark, folder, "PM2.5", year).select("name", "value")
     return ops.air_quality_api_vs_idw(municipality_current_air_quality(spark, folder), idw)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names)
+# stating each result independently of the Spark plan; tests compare both.
+
+LANDING_CTE = """
+WITH usable AS (
+    SELECT * FROM air_quality_responses
+    WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.list') = 'ARRAY'
+), items AS (
+    SELECT u.*, unnest(range(json_array_length(body, '$.list')::BIGINT)) AS item_no FROM usable u
+), landing AS (
+    SELECT response_id, item_no::INTEGER AS item_no, lat, lon,
+           json_extract(body, '$.coord.lat')::DOUBLE AS coord_lat,
+           json_extract(body, '$.coord.lon')::DOUBLE AS coord_lon,
+           json_extract(body, '$.list[' || item_no || '].main.aqi')::INTEGER AS aqi,
+           json_extract(body, '$.list[' || item_no || '].components.co')::DOUBLE AS co,
+           json_extract(body, '$.list[' || item_no || '].components.no')::DOUBLE AS no,
+           json_extract(body, '$.list[' || item_no || '].components.no2')::DOUBLE AS no2,
+           json_extract(body, '$.list[' || item_no || '].components.o3')::DOUBLE AS o3,
+           json_extract(body, '$.list[' || item_no || '].components.so2')::DOUBLE AS so2,
+           json_extract(body, '$.list[' || item_no || '].components.pm2_5')::DOUBLE AS pm2_5,
+           json_extract(body, '$.list[' || item_no || '].components.pm10')::DOUBLE AS pm10,
+           json_extract(body, '$.list[' || item_no || '].components.nh3')::DOUBLE AS nh3,
+           to_timestamp(json_extract(body, '$.list[' || item_no || '].dt')::BIGINT) AS measured_at,
+           fetched_at
+    FROM items
+)
+"""
+
+AIR_QUALITY_LANDING_SQL = LANDING_CTE + "SELECT * FROM landing"
+
+LATEST_CTE = """
+, latest AS (
+    SELECT lat, lon, w.measured_at, w.aqi, w.pm2_5, w.pm10, w.no2, w.o3, w.response_id, n_responses FROM (
+        SELECT lat, lon,
+               arg_max({'measured_at': measured_at, 'aqi': aqi, 'pm2_5': pm2_5, 'pm10': pm10, 'no2': no2,
+                        'o3': o3, 'response_id': response_id},
+                       (measured_at, fetched_at, response_id, -item_no)) AS w,
+               count(DISTINCT response_id) AS n_responses
+        FROM landing GROUP BY lat, lon
+    )
+)
+"""
+
+AIR_QUALITY_LATEST_PER_LOCATION_SQL = LANDING_CTE + LATEST_CTE + "SELECT * FROM latest"
+
+AQI_DAILY_SUMMARY_SQL = LANDING_CTE + """
+SELECT lat, lon, CAST(timezone('UTC', measured_at) AS DATE) AS day, count(*) AS n_items, max(aqi) AS max_aqi,
+       avg(pm2_5) AS mean_pm2_5, avg(no2) AS mean_no2
+FROM landing GROUP BY ALL
+"""

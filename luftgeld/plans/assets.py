@@ -19,3 +19,27 @@ def asset_download_manifest(spark: SparkSession, folder: str, out_dir: str | Non
     if out_dir:
         write_table(unparsable, f"{out_dir}/unparsable_features")
     return manifest(assets, read_landed(spark, folder, "landed_files"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names)
+# stating the result independently of the Spark plan; tests compare both.
+
+ASSET_DOWNLOAD_MANIFEST_SQL = """
+WITH latest AS (
+    SELECT feature_id, arg_max(body, (fetched_at, body)) AS body FROM asset_catalog GROUP BY feature_id
+), parsed AS (
+    SELECT feature_id, body,
+           CASE WHEN json_type(body, '$.properties.station') = 'VARCHAR'
+                     AND json_extract_string(body, '$.properties.station') <> ''
+                THEN json_extract_string(body, '$.properties.station')
+                ELSE json_extract_string(body, '$.id') END AS station_id
+    FROM latest WHERE json_valid(body)
+), assets AS (
+    SELECT feature_id, body, station_id, unnest(json_keys(body, '$.assets')) AS asset_name FROM parsed
+)
+SELECT feature_id, asset_name,
+       json_extract_string(body, '$.assets."' || asset_name || '".href') AS href,
+       station_id || '_' || asset_name || '.csv' AS file_name,
+       station_id || '_' || asset_name || '.csv' NOT IN (SELECT file_name FROM landed_files) AS pending
+FROM assets
+"""

@@ -184,11 +184,14 @@ SELECT versicherer, gesch_jahr, subgroup,
 FROM t
 """
 
-INSURER_REGISTER_CURRENT_SQL = r"""
-SELECT nummer, arg_min(""" + sql_strip("name") + r""", sheet_row) AS name,
-       arg_min(seat_canton, sheet_row) AS seat_canton, arg_min(licensed_since, sheet_row) AS licensed_since,
-       count(*) AS n_rows, count(DISTINCT """ + sql_strip("name") + r""") AS n_names
-FROM insurers GROUP BY nummer
+INSURER_REGISTER_CURRENT_SQL = """
+SELECT nummer, w.name, w.seat_canton, w.licensed_since, n_rows, n_names FROM (
+    SELECT nummer,
+           arg_min({'name': """ + sql_strip("name") + """, 'seat_canton': seat_canton,
+                    'licensed_since': licensed_since}, sheet_row) AS w,
+           count(*) AS n_rows, count(DISTINCT """ + sql_strip("name") + """) AS n_names
+    FROM insurers GROUP BY nummer
+)
 """
 
 CHEAPEST_INSURER_PER_PROFILE_SQL = CURATED_CTE + """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from luftgeld.plans.readings import CALENDAR_CTE
 from luftgeld.session import run_dir
 from luftgeld.streaming import air_quality as aq
 from luftgeld.streaming import readings as rs
@@ -28,3 +29,30 @@ def aqi_daily_summary(spark: SparkSession, folder: str, out_dir: str | None = No
     target = out_dir or run_dir(spark, "aqi_daily_summary")
     aq.ingest_air_quality(spark, folder, target, f"{target}/_checkpoint", glob="air_quality_responses.parquet")
     return aq.daily_summary_table(spark, target)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names)
+# stating each final table independently of the streaming plan.
+
+READINGS_STREAM_INGEST_SQL = r"""
+WITH parsed AS (
+    SELECT station, pollutant,
+           CASE WHEN regexp_full_match(datum, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+                THEN try_strptime(datum, '%d.%m.%Y')::DATE END AS day,
+           CASE WHEN isnan(value) THEN NULL ELSE value END AS value, unit, received_at
+    FROM readings
+)
+SELECT station, pollutant, day, w.value, w.unit, w.received_at
+FROM (
+    SELECT station, pollutant, day,
+           arg_max({'value': value, 'unit': unit, 'received_at': received_at},
+                   (received_at, value IS NOT NULL, coalesce(value, 0))) AS w
+    FROM parsed WHERE day IS NOT NULL GROUP BY station, pollutant, day
+)
+"""
+
+READINGS_STREAM_STATION_YEAR_STATS_SQL = CALENDAR_CTE + """
+SELECT station, pollutant, year, count(*) AS n_rows, count(value) AS n_values, avg(value) AS mean_value,
+       max(value) AS max_value, max(received_at) AS last_received_at
+FROM calendar GROUP BY ALL
+"""

@@ -49,18 +49,21 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return data_dir("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def duck_sf001(sf001):
+def _duck_views(folder: str):
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in LANDED_TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{sf001}/{table}.parquet')")
-    yield con
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def dataset(request):
+    """(folder, duckdb connection) for the regular tables and for the small
+    copy with nulls, repeated rows and repeated keys."""
+    folder = data_dir(request.param)
+    con = _duck_views(folder)
+    yield folder, con
     con.close()

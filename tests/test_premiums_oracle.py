@@ -29,6 +29,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck_sf001, name, sql):
-    df = getattr(plans, name)(spark, sf001)
-    assert_same_rows(df, duck_sf001, sql, digits=9)
+def test_matches_reference_sql(spark, dataset, name, sql):
+    folder, duck = dataset
+    assert_same_rows(getattr(plans, name)(spark, folder), duck, sql, digits=9)
