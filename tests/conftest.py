@@ -67,3 +67,15 @@ def dataset(request):
     con = _duck_views(folder)
     yield folder, con
     con.close()
+
+
+@pytest.fixture(scope="session")
+def sf001() -> str:
+    return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def duck_sf001(sf001):
+    con = _duck_views(sf001)
+    yield con
+    con.close()
