@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from luftgeld.functions.dates import parse_day, utc_date
+from luftgeld.functions.dates import DAY_PATTERN, utc_date
 from luftgeld.functions.numbers import nan_to_null
 
 SPAN_START = "2000-01-01"
@@ -21,8 +21,15 @@ SENTINEL = 9999.0
 
 
 def _day_in_span(datum: Column) -> Column:
-    day = parse_day(datum)
-    return F.when(day.between(F.lit(SPAN_START).cast("date"), F.lit(SPAN_END).cast("date")), day)
+    """Parsed day when it falls in 2000-2025, else null.
+
+    The span is whole years, so it is checked on the (validated) four-digit
+    year text before the date is parsed; the parse then appears once in the
+    plan instead of once per bound.
+    """
+    year_text = F.substring(datum, -4, 4)
+    in_span = year_text.between(SPAN_START[:4], SPAN_END[:4])
+    return F.when(datum.rlike(DAY_PATTERN) & in_span, F.try_to_date(datum, "d.M.yyyy"))
 
 
 def reading_calendar(readings: DataFrame) -> DataFrame:

@@ -1,29 +1,24 @@
 """Station positions, k-nearest-station search and inverse distance weighting.
 
 Nearest-station search never pairs every target with every station.  Both
-sides are bucketed into square grid cells; a target is joined only with the
-stations in its own and the eight neighbouring cells.  Its k nearest are
-final once the k-th distance is below the cell size, because any station
-outside the 3x3 block is at least one cell size away.  Targets that are not
-settled move to a grid with cells twice as large, and so on; each round
-works only on the unsettled targets, whose state is checkpointed so the
-plan stays short.  Distances are plain Euclidean distances in degrees.
+sides are bucketed into square grid cells at a ladder of levels (cell size
+doubling from level to level).  For each target, per-cell station counts
+give the finest level M whose 3x3 block of cells around the target holds
+at least k stations; those stations lie within 2*sqrt(2) cells of the
+target.  Two levels up the cells are four times larger, so every station
+outside that coarser 3x3 block is farther than all of them: the k nearest,
+ties included, are inside it.  The search then joins each target with the
+stations of that one block only.  Everything is two equi-joins on cell keys;
+there is no loop and no global pairing.  Distances are Euclidean in degrees.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from luftgeld.functions.geo import in_lv95_range, parse_coordinates, with_wgs84
 
-# Coarsest grid: cells of this size (degrees) put the whole globe in one
-# 3x3 block, so every remaining target is settled there.
-_WORLD_CELL = 1024.0
-
-
 def station_enrichment(stations: DataFrame) -> DataFrame:
     """Parsed LV95 metres, an inside-the-country flag and WGS84 degrees.
 
@@ -57,18 +52,33 @@ def station_enrichment(stations: DataFrame) -> DataFrame:
     )
 
 
-def _start_cell(candidates: DataFrame, k: int) -> float:
-    """Cell size at which a 3x3 block holds about k stations on average."""
-    stats = candidates.agg(
-        F.count("*").alias("n"),
-        (F.max("lat") - F.min("lat")).alias("h"),
-        (F.max("lon") - F.min("lon")).alias("w"),
-    ).first()
-    n = stats["n"] or 0
-    if n == 0:
-        return _WORLD_CELL
-    area = max((stats["h"] or 0.0) * (stats["w"] or 0.0), 1e-6)
-    return max(math.sqrt(area * k / n) / 3.0, 1e-4)
+# Grid ladder: cells from 1/1024 degree up to 512 degrees; at the top one
+# 3x3 block covers the globe, so every target is settled there at the latest.
+_FINEST_CELL = 1.0 / 1024.0
+_LEVELS = 20
+
+
+def _cell_size(level: Column) -> Column:
+    return F.lit(_FINEST_CELL) * F.pow(F.lit(2.0), level)
+
+
+def _with_cells(points: DataFrame, lat: str, lon: str) -> DataFrame:
+    """One row per point and level with the point's cell ``cx, cy``."""
+    levelled = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))))
+    g = _cell_size(F.col("level"))
+    return levelled.withColumns({"cx": F.floor(F.col(lon) / g), "cy": F.floor(F.col(lat) / g)})
+
+
+def _block() -> Column:
+    """Offsets of the 3x3 block of cells around a cell."""
+    return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+
+
+def _around(cells: DataFrame, keep: list[str]) -> DataFrame:
+    """Replace each row's cell by the 9 cells of its 3x3 block."""
+    return cells.select(*keep, "level", "cx", "cy", F.explode(_block()).alias("o")).select(
+        *keep, "level", (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy")
+    )
 
 
 def nearest_stations(
@@ -86,63 +96,41 @@ def nearest_stations(
     ties are ordered by the candidate key; fewer than k candidates give
     fewer rows.
     """
-    cand = candidates.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    cand = candidates.where(located)
     cand_cols = [c for c in cand.columns if c not in ("lat", "lon")]
-    cand = cand.select(*cand_cols, F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon")).checkpoint(eager=True)
-    pending = targets.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        target_key, F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon")
+    tgt = targets.where(located).select(target_key, F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"))
+
+    station_cells = _with_cells(
+        cand.select(*cand_cols, F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon")), "c_lat", "c_lon"
+    )
+    cell_counts = station_cells.groupBy("level", "cx", "cy").agg(F.count("*").alias("n"))
+
+    # finest level whose 3x3 block holds k stations, then two levels up
+    block_counts = (
+        _around(_with_cells(tgt, "t_lat", "t_lon"), [target_key])
+        .join(cell_counts, ["level", "cx", "cy"])
+        .groupBy(target_key, "level")
+        .agg(F.sum("n").alias("n"))
+    )
+    enough = block_counts.where(F.col("n") >= k).groupBy(target_key).agg(F.min("level").alias("m"))
+    top = _LEVELS - 1
+    chosen = tgt.join(enough, target_key, "left").withColumn(
+        "level", F.least(F.coalesce(F.col("m") + 2, F.lit(top)), F.lit(top))
+    )
+    g = _cell_size(F.col("level"))
+    own = chosen.withColumns({"cx": F.floor(F.col("t_lon") / g), "cy": F.floor(F.col("t_lat") / g)})
+    probes = _around(own, [target_key, "t_lat", "t_lon"])
+    pairs = probes.join(station_cells, ["level", "cx", "cy"]).withColumn(
+        "distance",
+        F.sqrt(F.pow(F.col("t_lat") - F.col("c_lat"), 2) + F.pow(F.col("t_lon") - F.col("c_lon"), 2)),
+    )
+    w = Window.partitionBy(target_key).orderBy("distance", candidate_key)
+    return (
+        pairs.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select(target_key, F.col("rank").cast("int").alias("rank"), *cand_cols, "distance")
     )
-    cell = _start_cell(cand.withColumnsRenamed({"c_lat": "lat", "c_lon": "lon"}), k)
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    settled_parts: list[DataFrame] = []
-    pending = pending.checkpoint(eager=True)
-    while True:
-        last_round = cell >= _WORLD_CELL
-        g = F.lit(cell)
-        probes = pending.select(
-            target_key,
-            "t_lat",
-            "t_lon",
-            F.explode(offsets).alias("o"),
-        ).select(
-            target_key,
-            "t_lat",
-            "t_lon",
-            (F.floor(F.col("t_lon") / g) + F.col("o.dx")).alias("cx"),
-            (F.floor(F.col("t_lat") / g) + F.col("o.dy")).alias("cy"),
-        )
-        bucketed = cand.withColumns({"cx": F.floor(F.col("c_lon") / g), "cy": F.floor(F.col("c_lat") / g)})
-        pairs = probes.join(bucketed, ["cx", "cy"]).withColumn(
-            "distance",
-            F.sqrt(F.pow(F.col("t_lat") - F.col("c_lat"), 2) + F.pow(F.col("t_lon") - F.col("c_lon"), 2)),
-        )
-        w = Window.partitionBy(target_key).orderBy("distance", candidate_key)
-        top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        top = top.withColumns(
-            {
-                "_found": F.count("*").over(Window.partitionBy(target_key)),
-                "_reach": F.max("distance").over(Window.partitionBy(target_key)),
-            }
-        )
-        if last_round:
-            settled = top
-        else:
-            settled = top.where((F.col("_found") == k) & (F.col("_reach") < g))
-        settled = settled.select(
-            target_key, F.col("rank").cast("int").alias("rank"), *cand_cols, "distance"
-        ).checkpoint(eager=True)
-        settled_parts.append(settled)
-        if last_round:
-            break
-        done = settled.select(target_key).distinct()
-        pending = pending.join(done, target_key, "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        cell = min(cell * 2.0, _WORLD_CELL)
-    out = settled_parts[0]
-    for part in settled_parts[1:]:
-        out = out.unionByName(part)
-    return out
 
 
 def idw_from_neighbours(

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 from luftgeld.operators import pollution as pol
 from luftgeld.operators import readings as rd
 from luftgeld.operators import spatial as sp
-from luftgeld.operators.registers import municipality_region_lookup as _region_lookup
 from luftgeld.functions.text import name_key
 from luftgeld.plans.registers import municipality_premium_lookup
 from luftgeld.session import run_dir
@@ -63,10 +62,16 @@ def municipality_geocoding(spark: SparkSession, folder: str, out_dir: str | None
     return spark.read.parquet(f"{target}/municipality_positions")
 
 
+def station_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Converted station positions, materialised once: the register is small
+    and every spatial job probes it many times."""
+    stations = enriched_stations(spark, folder).where(F.col("lat").isNotNull())
+    return stations.select("station", "series_name", "lat", "lon").checkpoint(eager=True)
+
+
 def neighbours(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
     """k nearest stations per geocoded municipality, with series names."""
-    stations = enriched_stations(spark, folder).select("station", "series_name", "lat", "lon")
-    return sp.nearest_stations(geocoded(spark, folder), stations, k=k)
+    return sp.nearest_stations(geocoded(spark, folder), station_positions(spark, folder), k=k)
 
 
 def nearest_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,15 +90,21 @@ def _yearly(spark: SparkSession, folder: str, pollutant: str | None, year: int |
 
 
 def pollution_surface(
-    spark: SparkSession, folder: str, pollutant: str | None = None, year: int | None = None
+    spark: SparkSession,
+    folder: str,
+    pollutant: str | None = None,
+    year: int | None = None,
+    yearly: DataFrame | None = None,
 ) -> DataFrame:
     """IDW value of every (pollutant, year) yearly median at every geocoded
     municipality: ``name, pollutant, year, value, n_used``.
 
     Restricting ``pollutant``/``year`` filters the readings before the
     median aggregation (the pollutant filter reaches the Parquet scan).
+    ``yearly`` passes yearly medians that were already computed.
     """
-    yearly = _yearly(spark, folder, pollutant, year)
+    if yearly is None:
+        yearly = _yearly(spark, folder, pollutant, year)
     values = yearly.select(F.col("station").alias("series_name"), "pollutant", "year", F.col("median_value").alias("value"))
     pairs = yearly.select("pollutant", "year").distinct()
     near = neighbours(spark, folder).select("name", "rank", "series_name", "distance")
@@ -132,8 +143,8 @@ def canton_pollution_fee_report(
 
 
 def _all_canton_pollution(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    surface = pollution_surface(spark, folder)
     yearly = _yearly(spark, folder, None, None)
+    surface = pollution_surface(spark, folder, yearly=yearly)
     pairs = yearly.select("pollutant", "year").distinct()
     members = _members(spark, folder, pairs.select("year").distinct())
     return pol.canton_pollution(members, surface), pairs
@@ -221,8 +232,3 @@ def station_kmeans_profiles(spark: SparkSession, folder: str, k: int = 3, seed:
 
     yearly = _yearly(spark, folder, None, None)
     return station_profile_clusters(yearly, enriched_stations(spark, folder), k=k, seed=seed)
-
-
-def region_lookup_for_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Register municipalities with canton and region (helper for reports)."""
-    return _region_lookup(read_landed(spark, folder, "communes"), read_landed(spark, folder, "fee_regions"))
