@@ -564,3 +564,44 @@ def approx_premium_quantiles(premiums: DataFrame, cantons: DataFrame, accuracy:
             F.col("q")[2].alias("p90"),
         )
     )
+
+
+PROFILE_KEY = [
+    "insurer",
+    "canton",
+    "region_no",
+    "business_year",
+    "age_class",
+    "age_subgroup",
+    "accident_cover",
+    "deductible",
+    "tariff_type",
+    "tariff",
+]
+
+
+def upsert_premiums(current: DataFrame, release: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge a curated ``release`` into the ``current`` curated table.
+
+    Every profile key of the release replaces all current rows of that key
+    (a key may carry several premiums); keys the release does not list are
+    kept as they are.  Keys are compared null-safely (a missing subgroup is
+    a value of its own).  Returns ``(merged, changes)`` where ``changes``
+    has one row per touched key with ``change`` = ``inserted``,
+    ``updated`` or ``unchanged`` and the premium lists before and after.
+    """
+    release_keys = release.select(*PROFILE_KEY).distinct()
+    kept = current.join(
+        release_keys, [current[c].eqNullSafe(release_keys[c]) for c in PROFILE_KEY], "left_anti"
+    )
+    merged = kept.unionByName(release.select(*CURATED_COLUMNS))
+    before = current.groupBy(*PROFILE_KEY).agg(F.sort_array(F.collect_list("premium")).alias("before"))
+    after = release.groupBy(*PROFILE_KEY).agg(F.sort_array(F.collect_list("premium")).alias("after"))
+    j = after.join(before, [after[c].eqNullSafe(before[c]) for c in PROFILE_KEY], "left")
+    change = (
+        F.when(before["before"].isNull(), "inserted")
+        .when(before["before"] == after["after"], "unchanged")
+        .otherwise("updated")
+    )
+    changes = j.select(*[after[c] for c in PROFILE_KEY], change.alias("change"), "before", "after")
+    return merged, changes
