@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from luftgeld.functions.stats import group_median
 from luftgeld.functions.text import strip_ws
 
 # Age classes, accident cover options, tariff types and the deductibles
@@ -373,9 +374,7 @@ def tariff_type_discount(curated: DataFrame) -> DataFrame:
         .where((F.col("tariff_type") != "TAR-BASE") & F.col("base").isNotNull())
         .withColumn("ratio", F.col("p").cast("double") / F.col("base").cast("double"))
     )
-    return pairs.groupBy("canton", "business_year", "tariff_type").agg(
-        F.count("*").alias("n_pairs"), F.median("ratio").alias("median_ratio")
-    )
+    return group_median(pairs, ["canton", "business_year", "tariff_type"], "ratio", "n_pairs", "median_ratio")
 
 
 def sibling_discount(curated: DataFrame, tiers: DataFrame) -> DataFrame:
@@ -392,8 +391,12 @@ def sibling_discount(curated: DataFrame, tiers: DataFrame) -> DataFrame:
         .where((F.col("age_subgroup") != "K1") & F.col("k1").isNotNull())
         .withColumn("ratio", F.col("p").cast("double") / F.col("k1").cast("double"))
     )
-    agg = ratios.groupBy("insurer", "business_year", F.col("age_subgroup").alias("subgroup")).agg(
-        F.count("*").alias("n_keys"), F.median("ratio").alias("median_ratio")
+    agg = group_median(
+        ratios.withColumnRenamed("age_subgroup", "subgroup"),
+        ["insurer", "business_year", "subgroup"],
+        "ratio",
+        "n_keys",
+        "median_ratio",
     )
     t = tiers.select(
         F.col("versicherer").alias("insurer"), F.col("gesch_jahr").alias("business_year"), "subgroup", "siblings"
@@ -452,24 +455,27 @@ def premium_rollup_canton_region(
 ) -> DataFrame:
     """Region, canton and national subtotals of one premium profile."""
     rows = _adult_base_profile(curated, business_year, age_class, accident_cover, deductible, tariff_type)
-    agg = rows.rollup("canton", "region_no").agg(
-        F.grouping_id().alias("gid"),
+    levels = F.array(
+        F.struct(F.lit("region").alias("level"), F.col("canton").alias("c"), F.col("region_no").alias("r")),
+        F.struct(F.lit("canton").alias("level"), F.col("canton").alias("c"), F.lit(None).cast("int").alias("r")),
+        F.struct(F.lit("all").alias("level"), F.lit(None).cast("string").alias("c"), F.lit(None).cast("int").alias("r")),
+    )
+    expanded = rows.select("insurer", "premium", F.explode(levels).alias("g")).select(
+        "g.level", F.col("g.c").alias("canton"), F.col("g.r").alias("region_no"), "insurer", "premium"
+    )
+    keys = ["level", "canton", "region_no"]
+    agg = expanded.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("insurer").alias("n_insurers"),
         F.min("premium").alias("min_premium"),
         F.max("premium").alias("max_premium"),
-        F.median("premium").alias("median_premium"),
     )
-    level = F.when(F.col("gid") == 0, "region").when(F.col("gid") == 1, "canton").otherwise("all")
-    return agg.select(
-        level.alias("level"),
-        "canton",
-        "region_no",
-        "n_rows",
-        "n_insurers",
-        "min_premium",
-        "max_premium",
-        "median_premium",
+    med = group_median(expanded, keys, "premium", "_n", "median_premium").select(
+        *[F.col(k).alias(f"_m_{k}") for k in keys], "median_premium"
+    )
+    on = [agg[k].eqNullSafe(med[f"_m_{k}"]) for k in keys]
+    return agg.join(med, on, "left").select(
+        "level", "canton", "region_no", "n_rows", "n_insurers", "min_premium", "max_premium", "median_premium"
     )
 
 
@@ -539,11 +545,8 @@ def canton_median_premium(
         & F.col("praemie").isNotNull()
     )
     codes = F.broadcast(cantons.select(F.col("code").alias("kanton")))
-    return (
-        rows.join(codes, "kanton", "left_semi")
-        .groupBy(F.col("kanton").alias("canton"), "gesch_jahr")
-        .agg(F.count("*").alias("n_rows"), F.median("praemie").alias("median_premium"))
-    )
+    selected = rows.join(codes, "kanton", "left_semi").withColumnRenamed("kanton", "canton")
+    return group_median(selected, ["canton", "gesch_jahr"], "praemie", "n_rows", "median_premium")
 
 
 def approx_premium_quantiles(premiums: DataFrame, cantons: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -60,7 +60,15 @@ def reading_calendar(readings: DataFrame) -> DataFrame:
 
 
 def _median_stats(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(
+    """Count and exact median per group.
+
+    Groups are one station's days of a year or month, so their size is
+    bounded by the calendar.  The exact median's partial buffer holds every
+    distinct value anyway, so the rows are hash-partitioned on the group
+    keys first: the shuffle moves about the same bytes and the median runs
+    in every shuffle partition instead of in the few scan tasks.
+    """
+    return df.repartition(*keys).groupBy(*keys).agg(
         F.count("value").alias("n_values"),
         F.median("value").alias("median_value"),
     )
