@@ -174,11 +174,16 @@ def canton_municipality_counts(
 def geocode_failures(
     fee_regions: DataFrame,
     communes: DataFrame,
-    geocoder_responses: DataFrame,
     geocoded: DataFrame,
     d: str | dt.date = DEFAULT_REGISTER_DATE,
 ) -> DataFrame:
-    """Municipality names without a usable position, with the reason."""
+    """Municipality names without a usable position, with the reason.
+
+    ``geocoded`` is the per-name position table built from all place-search
+    answers: a name without a row there was never searched, a row without
+    a request id had no usable answer, and a row without a position had no
+    result carrying a feature id.
+    """
     names = (
         fee_regions.where(F.col("gemeinde").isNotNull())
         .select(name_key("gemeinde").alias("name"))

@@ -12,7 +12,7 @@ from luftgeld.operators import readings as rd
 from luftgeld.operators import spatial as sp
 from luftgeld.functions.text import name_key
 from luftgeld.plans.registers import municipality_premium_lookup
-from luftgeld.session import run_dir
+from luftgeld.session import materialize, run_dir
 from luftgeld.sources import json_landings as js
 from luftgeld.sources.files import read_csv, write_csv, write_table
 from luftgeld.sources.landed import read_landed
@@ -66,7 +66,7 @@ def station_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Converted station positions, materialised once: the register is small
     and every spatial job probes it many times."""
     stations = enriched_stations(spark, folder).where(F.col("lat").isNotNull())
-    return stations.select("station", "series_name", "lat", "lon").checkpoint(eager=True)
+    return materialize(stations.select("station", "series_name", "lat", "lon"))
 
 
 def neighbours(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
@@ -86,7 +86,7 @@ def _yearly(spark: SparkSession, folder: str, pollutant: str | None, year: int |
     cal = rd.reading_calendar(readings)
     if year is not None:
         cal = cal.where(F.col("year") == year)
-    return rd.yearly_station_median(cal).checkpoint(eager=True)
+    return materialize(rd.yearly_station_median(cal))
 
 
 def pollution_surface(

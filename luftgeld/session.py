@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so day boundaries of timestamps do not
 # move with the cluster's zone, AQE so shuffles are coalesced and skewed
@@ -56,3 +56,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` into the shared folder (lineage cut,
+    survives executor loss)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
