@@ -14,7 +14,7 @@ from luftgeld.functions.text import name_key
 from luftgeld.plans.registers import municipality_premium_lookup
 from luftgeld.session import materialize, run_dir
 from luftgeld.sources import json_landings as js
-from luftgeld.sources.files import read_csv, write_csv, write_table
+from luftgeld.sources.files import write_csv, write_table
 from luftgeld.sources.landed import read_landed
 
 ENRICHED_STATION_SCHEMA = T.StructType(
@@ -44,11 +44,18 @@ def enriched_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_enrichment_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Parse and convert station coordinates, write the enriched register as
-    CSV with a header, and return it as read back."""
+    """Parse and convert station coordinates and write the enriched register
+    twice: as Parquet (the typed table later jobs read) and as a CSV export
+    with a header.  Returns the Parquet table as written.
+
+    CSV cannot tell an empty text from a missing one, so the CSV export reads
+    back empty remarks as null; the Parquet table keeps them apart.
+    """
     target = out_dir or run_dir(spark, "station_enrichment")
-    write_csv(enriched_stations(spark, folder), f"{target}/stations_enriched")
-    return read_csv(spark, f"{target}/stations_enriched", ENRICHED_STATION_SCHEMA)
+    enriched = materialize(enriched_stations(spark, folder))
+    write_table(enriched, f"{target}/stations_enriched")
+    write_csv(enriched, f"{target}/stations_enriched_csv")
+    return spark.read.schema(ENRICHED_STATION_SCHEMA).parquet(f"{target}/stations_enriched")
 
 
 def geocoded(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,8 +59,18 @@ def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as CSV with a header row (one file per partition)."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    """Write ``df`` as CSV with a header row (one file per partition).
+
+    Edge white space is kept (Spark trims it on write by default) and empty
+    strings are written quoted, so they read back as empty, not null.
+    """
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 
