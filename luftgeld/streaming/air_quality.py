@@ -32,9 +32,11 @@ PARTIALS_SCHEMA = T.StructType(
 
 def _batch(out_dir: str):
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows, quarantine = air_quality_landing(batch)
+        kept = batch.persist()
+        rows, quarantine = air_quality_landing(kept)
         write_epoch(quarantine, f"{out_dir}/quarantine", epoch_id)
         write_epoch(aqi_daily_partials(rows), f"{out_dir}/partials", epoch_id)
+        kept.unpersist()
 
     return handle
 

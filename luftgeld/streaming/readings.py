@@ -60,6 +60,8 @@ def _latest_per_key(rows: DataFrame) -> DataFrame:
 
 def _ingest_batch(out_dir: str):
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        # both outputs come from the same parsed batch: keep it for the
+        # second write instead of reading the source files again
         parsed = batch.select(
             "station",
             "pollutant",
@@ -69,13 +71,14 @@ def _ingest_batch(out_dir: str):
             "unit",
             "received_at",
             "source_file",
-        )
+        ).persist()
         write_epoch(
             parsed.where(F.col("day").isNull()).withColumn("reason", F.lit("no_valid_day")).drop("day"),
             f"{out_dir}/quarantine",
             epoch_id,
         )
         write_epoch(_latest_per_key(parsed.where(F.col("day").isNotNull())), f"{out_dir}/changes", epoch_id)
+        parsed.unpersist()
 
     return handle
 
