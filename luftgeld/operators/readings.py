@@ -395,3 +395,31 @@ def history_readings_reconcile(history_long: DataFrame, calendar: DataFrame, tol
             F.max(diff).alias("max_abs_diff"),
         )
     )
+
+
+def matrix_column(pollutant: str, year: int) -> str:
+    """Name of the matrix column holding one pollutant's median of one year."""
+    return f"{pollutant}_{year}"
+
+
+def station_median_matrix(stations: DataFrame, yearly: DataFrame, pollutants: list[str], years: list[int]) -> DataFrame:
+    """Stations with one ``{pollutant}_{year}`` column of yearly medians per
+    pollutant and year.
+
+    ``stations`` carries ``series_name``, the series header its readings use;
+    stations without a series, or without values in a year, get nulls.  The
+    column list is fixed up front (``pollutants`` x ``years``), so the pivot
+    needs no pass over the data to find its values, and it runs on the small
+    yearly table, grouped by series, before the join to the register.
+    """
+    columns = [matrix_column(p, y) for p in pollutants for y in years]
+    key = F.concat_ws("_", F.col("pollutant"), F.col("year").cast("string"))
+    wide = (
+        yearly.select(F.col("station").alias("series_name"), key.alias("_cell"), "median_value")
+        .groupBy("series_name")
+        .pivot("_cell", columns)
+        .agg(F.first("median_value"))
+    )
+    return stations.join(wide, "series_name", "left").select(
+        *stations.columns, *[F.col(f"`{c}`").cast("double").alias(c) for c in columns]
+    )

@@ -239,3 +239,16 @@ def station_kmeans_profiles(spark: SparkSession, folder: str, k: int = 3, seed:
 
     yearly = _yearly(spark, folder, None, None)
     return station_profile_clusters(yearly, enriched_stations(spark, folder), k=k, seed=seed)
+
+
+def station_year_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched station register with one column of yearly medians per
+    pollutant and year of the 2000-2025 span (``PM2.5_2011``, ...).
+
+    Medians are computed once and kept; the pollutant list comes from that
+    small table, the years from the span.
+    """
+    yearly = _yearly(spark, folder, None, None)
+    pollutants = sorted(r["pollutant"] for r in yearly.select("pollutant").distinct().collect())
+    years = list(range(int(rd.SPAN_START[:4]), int(rd.SPAN_END[:4]) + 1))
+    return rd.station_median_matrix(enriched_stations(spark, folder), yearly, pollutants, years)
