@@ -62,13 +62,12 @@ def reading_calendar(readings: DataFrame) -> DataFrame:
 def _median_stats(df: DataFrame, keys: list[str]) -> DataFrame:
     """Count and exact median per group.
 
-    Groups are one station's days of a year or month, so their size is
-    bounded by the calendar.  The exact median's partial buffer holds every
-    distinct value anyway, so the rows are hash-partitioned on the group
-    keys first: the shuffle moves about the same bytes and the median runs
-    in every shuffle partition instead of in the few scan tasks.
+    The exact median's partial buffer is a value -> count map, so each scan
+    task combines its rows of a group before the shuffle: a station that
+    re-sends or holds a large share of the rows ships its distinct values,
+    not its raw rows, to the reducer.
     """
-    return df.repartition(*keys).groupBy(*keys).agg(
+    return df.groupBy(*keys).agg(
         F.count("value").alias("n_values"),
         F.median("value").alias("median_value"),
     )
@@ -189,23 +188,37 @@ def reading_outliers_mad(calendar: DataFrame, threshold: float = 5.0) -> DataFra
     """Rows more than ``threshold`` median absolute deviations from the
     month's median of their station and pollutant.
 
-    Both medians are window aggregates over the same partitioning, so the
-    rows are shuffled once; a group is one station-month.
+    Both medians come from one table of distinct values per station-month
+    with their counts (combined map-side, so repeats and busy stations
+    shrink before the shuffle): the median is the count-weighted 50th
+    percentile of the values, the MAD that of their distances to it.  The
+    rows then meet the small per-month statistics in a single join, which
+    AQE broadcasts once its size is known or splits when a month is skewed;
+    no window has to hold one station-month's rows in one task.
     """
-    w = Window.partitionBy("station", "pollutant", "year", "month")
+    keys = ["station", "pollutant", "year", "month"]
     rows = calendar.where(F.col("value").isNotNull())
-    with_m = rows.withColumn("group_median", F.median("value").over(w))
+    counted = rows.groupBy(*keys, "value").agg(F.count("*").alias("_c"))
+    medians = counted.groupBy(*keys).agg(F.percentile("value", F.lit(0.5), F.col("_c")).alias("group_median"))
+    distances = counted.join(medians, keys).select(
+        *keys, F.abs(F.col("value") - F.col("group_median")).alias("_d"), "_c"
+    )
+    mads = distances.groupBy(*keys).agg(F.percentile("_d", F.lit(0.5), F.col("_c")).alias("mad"))
+    stats = medians.join(mads, keys).where(F.col("mad") > 0)
     dev = F.abs(F.col("value") - F.col("group_median"))
-    with_mad = with_m.withColumn("mad", F.median(dev).over(w))
-    return with_mad.where((F.col("mad") > 0) & (dev > F.lit(threshold) * F.col("mad"))).select(
-        "station",
-        "pollutant",
-        "day",
-        "value",
-        "received_at",
-        "group_median",
-        "mad",
-        (dev / F.col("mad")).alias("score"),
+    return (
+        rows.join(stats, keys)
+        .where(dev > F.lit(threshold) * F.col("mad"))
+        .select(
+            "station",
+            "pollutant",
+            "day",
+            "value",
+            "received_at",
+            "group_median",
+            "mad",
+            (dev / F.col("mad")).alias("score"),
+        )
     )
 
 
