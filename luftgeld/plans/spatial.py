@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 from luftgeld.operators import pollution as pol
 from luftgeld.operators import readings as rd
 from luftgeld.operators import spatial as sp
-from luftgeld.functions.text import name_key
+from luftgeld.functions.text import name_key, sql_strip
+from luftgeld.plans.readings import CALENDAR_CTE
 from luftgeld.plans.registers import municipality_premium_lookup
 from luftgeld.session import materialize, run_dir
 from luftgeld.sources import json_landings as js
@@ -252,3 +253,82 @@ def station_year_matrix(spark: SparkSession, folder: str) -> DataFrame:
     pollutants = sorted(r["pollutant"] for r in yearly.select("pollutant").distinct().collect())
     years = list(range(int(rd.SPAN_START[:4]), int(rd.SPAN_END[:4]) + 1))
     return rd.station_median_matrix(enriched_stations(spark, folder), yearly, pollutants, years)
+
+
+# Reference SQL (DuckDB dialect, landed tables as views under their own
+# names).  The canton statements also read a view ``surface`` (name,
+# pollutant, year, value): the interpolated municipality values, which are
+# checked on their own against a brute-force computation; the statements
+# state what the canton reports make of them.  The matrix statement gives
+# its non-null cells in long form (station, cell, value).
+
+
+def _sql_key(expr: str) -> str:
+    return f"lower({sql_strip(expr)})"
+
+
+CANTON_POLLUTION_CTE = f"""
+multi AS (SELECT kanton FROM premiums GROUP BY kanton HAVING count(DISTINCT region) > 1),
+years AS (SELECT DISTINCT year FROM surface),
+members AS (
+    SELECT DISTINCT f.kanton AS canton, y.year, {_sql_key("f.gemeinde")} AS name
+    FROM fee_regions f, years y
+    WHERE f.gemeinde IS NOT NULL AND f.kanton IN (SELECT kanton FROM multi) AND f.kanton IN (SELECT code FROM cantons)
+    UNION
+    SELECT DISTINCT m.canton, y.year, {_sql_key("m.name")}
+    FROM communes m, years y
+    WHERE m.canton IN (SELECT code FROM cantons) AND m.canton NOT IN (SELECT kanton FROM multi)
+      AND m.valid_from <= make_date(y.year + 1, 1, 1)
+      AND (m.valid_to IS NULL OR m.valid_to >= make_date(y.year + 1, 1, 1))
+),
+canton_pollution AS (
+    SELECT m.canton, s.pollutant, s.year, median(s.value) AS air_pollution
+    FROM members m JOIN surface s ON s.name = m.name AND s.year = m.year
+    GROUP BY ALL
+)
+"""
+
+CANTON_POLLUTION_FEE_REPORT_SQL = "WITH " + CANTON_POLLUTION_CTE + """
+, prem AS (
+    SELECT kanton AS canton, median(praemie::DOUBLE) AS premium_median FROM premiums
+    WHERE kanton IN (SELECT code FROM cantons) AND altersklasse = 'AKL-ERW' AND unfalleinschluss = 'MIT-UNF'
+      AND tariftyp = 'TAR-BASE' AND franchise IN ('FRA-300', '300') AND gesch_jahr = 2025
+    GROUP BY 1 HAVING median(praemie) IS NOT NULL
+)
+SELECT p.canton, c.name AS canton_name, cp.air_pollution, p.premium_median
+FROM prem p JOIN cantons c ON c.code = p.canton
+LEFT JOIN canton_pollution cp ON cp.canton = p.canton AND cp.pollutant = 'PM2.5' AND cp.year = 2025
+"""
+
+TOP_POLLUTED_MUNICIPALITIES_SQL = "WITH " + CANTON_POLLUTION_CTE + """
+, ranked AS (
+    SELECT m.canton, s.value, m.name,
+           row_number() OVER (PARTITION BY m.canton ORDER BY s.value DESC, m.name) AS rank
+    FROM members m JOIN surface s ON s.name = m.name AND s.year = m.year
+    WHERE s.pollutant = 'PM2.5' AND s.year = 2025 AND s.value IS NOT NULL
+)
+SELECT canton, rank::INTEGER AS rank, name, value FROM ranked WHERE rank <= 10
+"""
+
+CANTON_POLLUTION_ROLLUP_SQL = f"""
+WITH members AS (
+    SELECT DISTINCT kanton, region, {_sql_key("gemeinde")} AS name FROM fee_regions
+    WHERE gemeinde IS NOT NULL AND region IS NOT NULL
+), v AS (
+    SELECT m.*, s.value FROM members m
+    LEFT JOIN surface s ON s.name = m.name AND s.pollutant = 'PM2.5' AND s.year = 2025
+)
+SELECT CASE grouping(kanton, region) WHEN 0 THEN 'region' WHEN 1 THEN 'canton' ELSE 'all' END AS level,
+       kanton, region, count(*) AS n_members, median(value) AS median_value
+FROM v GROUP BY ROLLUP (kanton, region)
+"""
+
+
+STATION_YEAR_MATRIX_CELLS_SQL = CALENDAR_CTE + """
+, yearly AS (
+    SELECT station, pollutant, year, median(value) AS median_value FROM calendar GROUP BY ALL
+)
+SELECT s.station, y.pollutant || '_' || CAST(y.year AS VARCHAR) AS cell, y.median_value AS value
+FROM stations s JOIN yearly y ON y.station = s.series_name
+WHERE y.median_value IS NOT NULL
+"""

@@ -5,72 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from luftgeld.functions.text import sql_strip
 from luftgeld.plans import spatial
 from tests.compare import assert_same_rows
 
 
-def _key(expr: str) -> str:
-    return f"lower({sql_strip(expr)})"
-
-
-MEMBERS = f"""
-multi AS (SELECT kanton FROM premiums GROUP BY kanton HAVING count(DISTINCT region) > 1),
-years AS (SELECT DISTINCT year FROM surface),
-members AS (
-    SELECT DISTINCT f.kanton AS canton, y.year, {_key("f.gemeinde")} AS name
-    FROM fee_regions f, years y
-    WHERE f.gemeinde IS NOT NULL AND f.kanton IN (SELECT kanton FROM multi) AND f.kanton IN (SELECT code FROM cantons)
-    UNION
-    SELECT DISTINCT m.canton, y.year, {_key("m.name")}
-    FROM communes m, years y
-    WHERE m.canton IN (SELECT code FROM cantons) AND m.canton NOT IN (SELECT kanton FROM multi)
-      AND m.valid_from <= make_date(y.year + 1, 1, 1)
-      AND (m.valid_to IS NULL OR m.valid_to >= make_date(y.year + 1, 1, 1))
-),
-canton_pollution AS (
-    SELECT m.canton, s.pollutant, s.year, median(s.value) AS air_pollution
-    FROM members m JOIN surface s ON s.name = m.name AND s.year = m.year
-    GROUP BY ALL
-)
-"""
-
-FEE_REPORT = "WITH " + MEMBERS + """
-, prem AS (
-    SELECT kanton AS canton, median(praemie::DOUBLE) AS premium_median FROM premiums
-    WHERE kanton IN (SELECT code FROM cantons) AND altersklasse = 'AKL-ERW' AND unfalleinschluss = 'MIT-UNF'
-      AND tariftyp = 'TAR-BASE' AND franchise IN ('FRA-300', '300') AND gesch_jahr = 2025
-    GROUP BY 1 HAVING median(praemie) IS NOT NULL
-)
-SELECT p.canton, c.name AS canton_name, cp.air_pollution, p.premium_median
-FROM prem p JOIN cantons c ON c.code = p.canton
-LEFT JOIN canton_pollution cp ON cp.canton = p.canton AND cp.pollutant = 'PM2.5' AND cp.year = 2025
-"""
-
-TOP = "WITH " + MEMBERS + """
-, ranked AS (
-    SELECT m.canton, s.value, m.name,
-           row_number() OVER (PARTITION BY m.canton ORDER BY s.value DESC, m.name) AS rank
-    FROM members m JOIN surface s ON s.name = m.name AND s.year = m.year
-    WHERE s.pollutant = 'PM2.5' AND s.year = 2025 AND s.value IS NOT NULL
-)
-SELECT canton, rank::INTEGER AS rank, name, value FROM ranked WHERE rank <= 10
-"""
-
-ROLLUP = f"""
-WITH members AS (
-    SELECT DISTINCT kanton, region, {_key("gemeinde")} AS name FROM fee_regions
-    WHERE gemeinde IS NOT NULL AND region IS NOT NULL
-), v AS (
-    SELECT m.*, s.value FROM members m
-    LEFT JOIN surface s ON s.name = m.name AND s.pollutant = 'PM2.5' AND s.year = 2025
-)
-SELECT CASE grouping(kanton, region) WHEN 0 THEN 'region' WHEN 1 THEN 'canton' ELSE 'all' END AS level,
-       kanton, region, count(*) AS n_members, median(value) AS median_value
-FROM v GROUP BY ROLLUP (kanton, region)
-"""
-
-
 @pytest.fixture(scope="module")
 def with_surface(spark, dataset):
     folder, duck = dataset
@@ -82,17 +20,17 @@ def with_surface(spark, dataset):
 
 def test_canton_pollution_fee_report(spark, with_surface):
     folder, duck = with_surface
-    assert_same_rows(spatial.canton_pollution_fee_report(spark, folder), duck, FEE_REPORT, digits=9)
+    assert_same_rows(spatial.canton_pollution_fee_report(spark, folder), duck, spatial.CANTON_POLLUTION_FEE_REPORT_SQL, digits=9)
 
 
 def test_top_polluted_municipalities(spark, with_surface):
     folder, duck = with_surface
-    assert_same_rows(spatial.top_polluted_municipalities(spark, folder), duck, TOP, digits=9)
+    assert_same_rows(spatial.top_polluted_municipalities(spark, folder), duck, spatial.TOP_POLLUTED_MUNICIPALITIES_SQL, digits=9)
 
 
 def test_canton_pollution_rollup(spark, with_surface):
     folder, duck = with_surface
-    assert_same_rows(spatial.canton_pollution_rollup(spark, folder), duck, ROLLUP, digits=9)
+    assert_same_rows(spatial.canton_pollution_rollup(spark, folder), duck, spatial.CANTON_POLLUTION_ROLLUP_SQL, digits=9)
 
 
 def test_heatmap_cells_match_canton_medians(spark, with_surface):
@@ -100,7 +38,7 @@ def test_heatmap_cells_match_canton_medians(spark, with_surface):
     wide = spatial.pollution_heatmap_table(spark, folder)
     expected = {
         (c, p, y): v
-        for c, p, y, v in duck.execute("WITH " + MEMBERS + " SELECT * FROM canton_pollution").fetchall()
+        for c, p, y, v in duck.execute("WITH " + spatial.CANTON_POLLUTION_CTE + " SELECT * FROM canton_pollution").fetchall()
     }
     codes = [c for c in wide.columns if c not in ("pollutant", "year")]
     n_pairs = duck.execute("SELECT count(*) FROM (SELECT DISTINCT pollutant, year FROM surface)").fetchall()[0][0]

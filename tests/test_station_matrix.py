@@ -9,16 +9,6 @@ from luftgeld.plans import readings as readings_plans
 from luftgeld.plans import spatial
 from tests.compare import assert_same_rows
 
-MATRIX_CELLS_SQL = readings_plans.CALENDAR_CTE + """
-, yearly AS (
-    SELECT station, pollutant, year, median(value) AS median_value FROM calendar GROUP BY ALL
-)
-SELECT s.station, y.pollutant || '_' || CAST(y.year AS VARCHAR) AS cell, y.median_value AS value
-FROM stations s JOIN yearly y ON y.station = s.series_name
-WHERE y.median_value IS NOT NULL
-"""
-
-
 def test_matrix_folds_back_to_yearly_medians(spark, dataset):
     folder, duck = dataset
     matrix = spatial.station_year_matrix(spark, folder)
@@ -34,4 +24,4 @@ def test_matrix_folds_back_to_yearly_medians(spark, dataset):
         matrix.unpivot(["station"], [f"`{c}`" for c in cells], "cell", "value")
         .where(F.col("value").isNotNull())
     )
-    assert_same_rows(long, duck, MATRIX_CELLS_SQL, digits=9)
+    assert_same_rows(long, duck, spatial.STATION_YEAR_MATRIX_CELLS_SQL, digits=9)
