@@ -15,10 +15,13 @@ similarity.  The join loses no such pair:
   is also indexed with one shingle deleted from each segment, which takes a
   row per shingle and covers a difference of two; where that is too little as
   well, under its single shingles.
-* Sets that share an index entry are compared exactly, first with the
-  smallest member of the entry only.  Jaccard distance is a metric, so the
-  distances to that member show which other pairs can still link; only those
-  are compared.
+* Sets that share an index entry are compared, first with the smallest member
+  of the entry only.  Where a set does not link with that one, it is compared
+  with the other members too, but for those that are out of reach because
+  Jaccard distance is a metric.
+* A comparison starts with parity sketches of fixed size.  These differ in no
+  more bits than the sets differ in shingles, so that they rule pairs out
+  safely.  The shingles of the remaining pairs are compared exactly.
 
 Exact copies have the same set and count as one throughout.
 """
@@ -34,7 +37,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from luftgeld.llm.components import connected_components
-from luftgeld.llm.tables import broadcast_if_small, read_table, written
+from luftgeld.llm.tables import broadcast_if_small, read_table, small_batches, written
 from luftgeld.llm.words import SPACED, mix, shingles, word_hashes
 
 SHINGLE_WORDS = 5
@@ -43,6 +46,7 @@ SIMILARITY_PERCENT = 75
 # Segments per shingle of the largest set of a size band, which reaches from
 # one power of two to the next.  At this density a set has just enough of them.
 SEGMENTS = 0.43
+SKETCH_BITS = 2048
 # Shingles are counted in blocks of so many; one in at least COMMON_SHARE of a
 # block's documents counts as common.  This only steers the allocation.
 COUNT_BLOCK = 1 << 20
@@ -62,28 +66,35 @@ def set_key(hashes: np.ndarray) -> int:
     return int(mix(mix(hashes).sum(keepdims=True) + np.uint64(len(hashes))).view(np.int64)[0])
 
 
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """One bit per residue class of hashes: whether an odd number falls there."""
+    odd = np.bincount((hashes >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _common_rows(block: list[np.ndarray]) -> pd.DataFrame:
     tokens, count = np.unique(np.concatenate(block), return_counts=True)
     often = count >= max(4, COMMON_SHARE * len(block))
-    return pd.DataFrame({"doc_id": None, "n_shingles": -count[often], "set_id": tokens[often].view(np.int64)})
+    return pd.DataFrame({"doc_id": None, "n_shingles": -count[often], "set_id": tokens[often].view(np.int64), "sketch": None})
 
 
 def _describe(words: int):
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block: list[np.ndarray] = []
         held = 0
-        for batch in batches:
-            sizes, keys = [], []
+        for batch in small_batches(batches):
+            sizes, keys, sketches = [], [], []
             for text in batch["text"]:
                 found = shingle_set(text, words)
                 sizes.append(len(found))
                 keys.append(set_key(found) if len(found) else None)
+                sketches.append(parity_sketch(found))
                 block.append(found)
                 held += len(found)
                 if held >= COUNT_BLOCK:
                     yield _common_rows(block)
                     block, held = [], 0
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_id": pd.array(keys, "Int64")})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_id": pd.array(keys, "Int64"), "sketch": pd.Series(sketches, dtype=object, index=batch.index)})
         if block:
             yield _common_rows(block)
 
@@ -122,7 +133,7 @@ def index_entries(hashes: np.ndarray, common: np.ndarray, percent: int = SIMILAR
 def _index(common, words: int, percent: int):
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, found = [], []
             for text in batch["text"]:
                 hashes = shingle_set(text, words)
@@ -137,33 +148,43 @@ def _index(common, words: int, percent: int):
 
 def _members(words: int):
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             # An id may be repeated with another text, so the key decides.
             found = [shingle_set(text, words) for text in batch["text"]]
             right = np.array([len(x) > 0 and set_key(x) == key for key, x in zip(batch["set_id"], found)], bool)
             members = pd.Series([x.view(np.int64) for x in found], dtype=object)
-            yield pd.DataFrame({"set_id": batch["set_id"], "members": members})[right]
+            yield pd.DataFrame({"set_id": batch["set_id"].to_numpy(), "members": members})[right]
 
     return members
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) with their exact Jaccard distance and whether they link."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("members").alias("of_a"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("members").alias("of_b"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("both"), (F.size("of_a") + F.size("of_b")).alias("total"))
-        .select(
-            "a",
-            "b",
-            (1 - F.col("both") / (F.col("total") - F.col("both"))).alias("distance"),
-            (100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).alias("linked"),
-        )
+def _sketched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) with the least distance that their sketches and sizes
+    allow, and whether they may link at that."""
+    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    apart, total = F.greatest(bits, F.abs(F.col("n_a") - F.col("n_b"))), F.col("n_a") + F.col("n_b")
+    compared = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", apart.alias("apart"), total.alias("total"))
+    return compared.select(
+        "a",
+        "b",
+        (2 * F.col("apart") / (F.col("total") + F.col("apart"))).alias("distance"),
+        ((100 + percent) * F.col("apart") <= (100 - percent) * F.col("total")).alias("may_link"),
     )
 
 
+def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the written pairs (a, b) that link, by their shingles."""
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_id").join(sets, "set_id")
+    chosen = texts.join(broadcast_if_small(written(wanted.select("set_id", "doc_id"), "compared-sets")), "doc_id").select("set_id", "text")
+    members = written(chosen.mapInPandas(_members(words), "set_id long, members array<long>"), "set-members")
+    left = members.select(F.col("set_id").alias("a"), F.col("members").alias("of_a"))
+    right = members.select(F.col("set_id").alias("b"), F.col("members").alias("of_b"))
+    both = F.size(F.array_intersect("of_a", "of_b"))
+    counted = pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", both.alias("both"), (F.size("of_a") + F.size("of_b")).alias("total"))
+    return counted.where(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select("a", "b")
+
+
 def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of (doc_id, text, ...).
 
@@ -172,7 +193,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
     Rows without an id are linked with nothing.  Repeated rows stay repeated."""
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text")
-    described = written(texts.mapInPandas(_describe(words), "doc_id long, n_shingles long, set_id long"), "shingle-sets")
+    described = written(texts.mapInPandas(_describe(words), "doc_id long, n_shingles long, set_id long, sketch array<long>"), "shingle-sets")
     docs = described.where("n_shingles >= 0").withColumn("set_id", F.expr("if(doc_id is null, null, set_id)"))
     total = docs.count()
     often = described.where("n_shingles < 0").groupBy("set_id").agg(F.sum("n_shingles").alias("n"))
@@ -191,24 +212,29 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
     )
     shared = written(shared, "shared-entries")
 
-    wanted = written(shared.select("set_id").distinct().join(docs, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "compared-sets")
-    chosen = texts.join(broadcast_if_small(wanted), "doc_id").select("set_id", "text")
-    sets = written(chosen.mapInPandas(_members(words), "set_id long, members array<long>"), "set-members")
+    one = docs.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    compared = shared.select("set_id").distinct().join(one, "set_id").select("doc_id", "set_id")
+    sets = written(docs.join(compared, ["doc_id", "set_id"]).select("doc_id", "set_id", "n_shingles", "sketch"), "sketches")
 
     to_centre = shared.where("set_id <> centre").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
-    to_centre = written(_compared(to_centre, sets, percent), "centre-distances")
-    at = to_centre.select(F.col("a").alias("centre"), F.col("b").alias("set_id"), "distance", "linked")
-    placed = shared.where("set_id <> centre").join(at, ["centre", "set_id"])
-    apart = placed.where("not linked").select("entry", F.col("set_id").alias("x"), F.col("distance").alias("dx"))
-    reach = (100 - percent) / 100 + 1e-9
+    to_centre = written(_sketched(to_centre, sets, percent), "centre-distances")
+    links = written(_linked(to_centre.where("may_link"), sets, texts, words, percent), "centre-links")
+
+    known = to_centre.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left")
+    known = known.select(F.col("a").alias("centre"), F.col("b").alias("set_id"), "distance", F.coalesce("linked", F.lit(False)).alias("linked"))
+    placed = shared.where("set_id <> centre").join(known, ["centre", "set_id"])
+    alone = placed.where("not linked").select("entry", F.col("set_id").alias("x"), F.col("distance").alias("far"))
+    # A member that links with the centre is out of reach for one at twice that distance.
+    reach = 2 * (100 - percent) / 100 + 1e-9
     rest = (
-        apart.join(placed, "entry")
-        .where((F.abs(F.col("dx") - F.col("distance")) <= reach) & ((F.col("x") < F.col("set_id")) | F.col("linked")))
+        alone.join(placed, "entry")
+        .where(F.when(F.col("linked"), F.col("far") <= reach).otherwise(F.col("x") < F.col("set_id")))
         .select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b"))
         .where("a < b")
         .distinct()
     )
-    links = to_centre.where("linked").select("a", "b").union(_compared(rest, sets, percent).where("linked").select("a", "b"))
+    rest = written(_sketched(rest, sets, percent).where("may_link"), "other-pairs")
+    links = links.union(_linked(rest, sets, texts, words, percent))
 
     roots = connected_components(links)
     grouped = docs.join(roots, docs.set_id == roots.node, "left").select(
