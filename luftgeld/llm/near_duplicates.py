@@ -9,16 +9,19 @@ similarity.  The join loses no such pair:
   order of segments with their content, the first segment that both sets have
   is therefore among the first d + 1 of either.  Under these a set is indexed.
 * That order is one of cost.  Segments with several shingles come first, as
-  hardly any other text has the same; then single shingles; last those that
-  many documents share, which have segments of their own.
+  hardly any other text has the same; then single shingles.  Shingles that
+  many documents share take no part.
 * An equal segment takes one index row.  Where a set has too few segments, it
-  is also indexed with one shingle deleted from each segment, which takes a
-  row per shingle and covers a difference of two; where that is too little as
-  well, under its single shingles.
-* Sets that share an index entry are compared, first with the smallest member
-  of the entry only.  Where a set does not link with that one, it is compared
-  with the other members too, but for those that are out of reach because
-  Jaccard distance is a metric.
+  is also indexed with one shingle deleted from each, which takes a row per
+  shingle and covers a difference of two.  Where that is too little as well,
+  it is also indexed under its first d + 1 single shingles, of which those that
+  many documents share come last.
+* Sets that share an index entry are compared with its smallest member only.
+  Those that link with it are connected and need no comparison among
+  themselves.  The others go through the same round once more.  Those that are
+  near the centre, but do not link with it, are then compared with two of the
+  sets that do.  Only what is still not connected is compared pair by pair,
+  unless it is out of reach, as Jaccard distance is a metric.
 * A comparison starts with parity sketches of fixed size.  These differ in no
   more bits than the sets differ in shingles, so that they rule pairs out
   safely.  The shingles of the remaining pairs are compared exactly.
@@ -29,6 +32,7 @@ Exact copies have the same set and count as one throughout.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -44,13 +48,15 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 
 # Segments per shingle of the largest set of a size band, which reaches from
-# one power of two to the next.  At this density a set has just enough of them.
-SEGMENTS = 0.43
+# one power of two to the next.  At this density a set has enough of them even
+# if many documents share two fifths of it.
+SEGMENTS = 0.8
 SKETCH_BITS = 2048
+ROUNDS = 2
 # Shingles are counted in blocks of so many; one in at least COMMON_SHARE of a
 # block's documents counts as common.  This only steers the allocation.
-COUNT_BLOCK = 1 << 20
-COMMON_SHARE = 0.002
+COUNT_BLOCK = 1 << 21
+COMMON_SHARE = 0.001
 
 _SEGMENT, _SINGLE = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xE7037ED1A0B428DB)
 _BAND = np.arange(32, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F)
@@ -80,7 +86,7 @@ def _common_rows(block: list[np.ndarray]) -> pd.DataFrame:
 
 def _describe(words: int):
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block: list[np.ndarray] = []
+        block: dict[int, np.ndarray] = {}
         held = 0
         for batch in small_batches(batches):
             sizes, keys, sketches = [], [], []
@@ -89,14 +95,15 @@ def _describe(words: int):
                 sizes.append(len(found))
                 keys.append(set_key(found) if len(found) else None)
                 sketches.append(parity_sketch(found))
-                block.append(found)
-                held += len(found)
+                if len(found) and keys[-1] not in block:
+                    block[keys[-1]] = found
+                    held += len(found)
                 if held >= COUNT_BLOCK:
-                    yield _common_rows(block)
-                    block, held = [], 0
+                    yield _common_rows([*block.values()])
+                    block, held = {}, 0
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_id": pd.array(keys, "Int64"), "sketch": pd.Series(sketches, dtype=object, index=batch.index)})
         if block:
-            yield _common_rows(block)
+            yield _common_rows([*block.values()])
 
     return sets
 
@@ -105,29 +112,31 @@ def index_entries(hashes: np.ndarray, common: np.ndarray, percent: int = SIMILAR
     """The index entries of a set; sets that link have one in common."""
     size = len(hashes)
     need = size * (100 - percent) // percent + 1
-    late = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] == hashes if len(common) else None
+    rare = hashes
+    if len(common):
+        rare = hashes[common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] != hashes]
     entries = []
     for band in {size.bit_length(), (-(-size * percent // 100)).bit_length()}:
-        segments = np.uint64(SEGMENTS * 2**band + 1)
-        segment = (hashes >> np.uint64(8)) % segments
-        if late is not None:
-            segment[late] += segments
-        order = np.argsort(segment, kind="stable")
-        segment, members = segment[order], hashes[order]
-        first = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1])))
-        place = segment * _SEGMENT + _BAND[band]
-        sums = np.add.reduceat(members, first)
-        equal = mix(sums + place[first])
-        lengths = np.diff(np.append(first, size))
-        if len(first) >= need:
-            cost = 2 * (segment[first] >= segments) + (lengths == 1)
-            entries.append(equal[np.argsort(cost, kind="stable")[:need]])
-            continue
-        several = np.repeat(lengths > 1, lengths)
-        entries += [equal, mix(np.repeat(sums, lengths) - members + place)[several]]
-        if np.minimum(lengths, 2).sum() < need:
-            entries.append(mix(members + _SINGLE))
-    return np.concatenate(entries)
+        covered = 0
+        if len(rare):
+            segment = (rare >> np.uint64(8)) % np.uint64(SEGMENTS * 2**band + 1)
+            order = np.argsort(segment, kind="stable")
+            segment, members = segment[order], rare[order]
+            first = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1])))
+            place = segment * _SEGMENT + _BAND[band]
+            sums = np.add.reduceat(members, first)
+            equal = mix(sums + place[first])
+            lengths = np.diff(np.append(first, len(members)))
+            if len(first) >= need:
+                entries.append(equal[np.argsort(lengths == 1, kind="stable")[:need]])
+                continue
+            several = np.repeat(lengths > 1, lengths)
+            entries += [equal, mix(np.repeat(sums, lengths) - members + place)[several]]
+            covered = np.minimum(lengths, 2).sum()
+        if covered < need:
+            single = np.concatenate([rare, np.setdiff1d(hashes, rare, assume_unique=True)])[:need]
+            entries.append(mix(single + _SINGLE))
+    return np.unique(np.concatenate(entries))
 
 
 def _index(common, words: int, percent: int):
@@ -158,6 +167,13 @@ def _members(words: int):
     return members
 
 
+def _centred(members: DataFrame) -> DataFrame:
+    """The entries (entry, set_id) of more than one set, with their smallest."""
+    same = W.partitionBy("entry")
+    centred = members.select("entry", "set_id", F.min("set_id").over(same).alias("centre"), F.max("set_id").over(same).alias("last"))
+    return centred.where("centre < last").select("entry", "set_id", "centre")
+
+
 def _sketched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) with the least distance that their sketches and sizes
     allow, and whether they may link at that."""
@@ -203,38 +219,44 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
     common = spark.sparkContext.broadcast(common)
 
     entries = texts.where("doc_id is not null").select("text").mapInPandas(_index(common, words, percent), "set_id long, entries array<long>")
-    same = W.partitionBy("entry")
-    shared = (
-        entries.select("set_id", F.explode("entries").alias("entry"))
-        .select("entry", "set_id", F.min("set_id").over(same).alias("centre"), F.max("set_id").over(same).alias("last"))
-        .where("centre < last")
-        .select("entry", "set_id", "centre")
-    )
-    shared = written(shared, "shared-entries")
+    shared = written(_centred(entries.select("set_id", F.explode("entries").alias("entry"))), "shared-entries")
 
     one = docs.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     compared = shared.select("set_id").distinct().join(one, "set_id").select("doc_id", "set_id")
     sets = written(docs.join(compared, ["doc_id", "set_id"]).select("doc_id", "set_id", "n_shingles", "sketch"), "sketches")
 
-    to_centre = shared.where("set_id <> centre").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
-    to_centre = written(_sketched(to_centre, sets, percent), "centre-distances")
-    links = written(_linked(to_centre.where("may_link"), sets, texts, words, percent), "centre-links")
-
-    known = to_centre.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left")
-    known = known.select(F.col("a").alias("centre"), F.col("b").alias("set_id"), "distance", F.coalesce("linked", F.lit(False)).alias("linked"))
-    placed = shared.where("set_id <> centre").join(known, ["centre", "set_id"])
-    alone = placed.where("not linked").select("entry", F.col("set_id").alias("x"), F.col("distance").alias("far"))
     # A member that links with the centre is out of reach for one at twice that distance.
     reach = 2 * (100 - percent) / 100 + 1e-9
-    rest = (
-        alone.join(placed, "entry")
-        .where(F.when(F.col("linked"), F.col("far") <= reach).otherwise(F.col("x") < F.col("set_id")))
-        .select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b"))
-        .where("a < b")
-        .distinct()
+    pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+    links, near, held = [], [], []
+    for _ in range(ROUNDS):
+        to_centre = shared.where("set_id <> centre").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
+        to_centre = written(_sketched(to_centre, sets, percent), "centre-distances")
+        links.append(written(_linked(to_centre.where("may_link"), sets, texts, words, percent), "centre-links"))
+        known = to_centre.join(links[-1].withColumn("linked", F.lit(True)), ["a", "b"], "left")
+        known = known.select(F.col("a").alias("centre"), F.col("b").alias("set_id"), "distance", F.coalesce("linked", F.lit(False)).alias("linked"))
+        placed = written(shared.where("set_id <> centre").join(known, ["centre", "set_id"]), "placed-entries")
+        near.append(placed.where((~F.col("linked")) & (F.col("distance") <= reach)).select("entry", "centre", F.col("set_id").alias("x")))
+        held.append(placed.where("linked").select("entry", "centre", "set_id"))
+        shared = written(_centred(placed.where("not linked").select("entry", "set_id")), "shared-entries")
+    near, held = reduce(DataFrame.union, near), reduce(DataFrame.union, held)
+
+    chosen = held.groupBy("entry", "centre").agg(F.array(F.min("set_id"), F.max("set_id")).alias("two"))
+    asked = near.join(chosen, ["entry", "centre"]).select("x", F.explode("two").alias("y")).select(*pair("x", "y")).distinct()
+    asked = written(_sketched(asked, sets, percent).where("may_link"), "chosen-pairs")
+    links.append(written(_linked(asked, sets, texts, words, percent), "chosen-links"))
+
+    roots = written(connected_components(reduce(DataFrame.union, links)), "roots")
+    rooted = lambda rows, name: rows.join(roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}")), name, "left").withColumn(
+        f"root_{name}", F.coalesce(f"root_{name}", name)
     )
+    near = rooted(rooted(near, "x"), "centre").where("root_x <> root_centre").select("entry", "centre", "x")
+    others = rooted(shared.select("entry", "set_id"), "set_id")
+    same_entry = others.select("entry", F.col("set_id").alias("x"), F.col("root_set_id").alias("root_x")).join(others, "entry")
+    rest = near.join(held, ["entry", "centre"]).select(*pair("x", "set_id"))
+    rest = rest.union(same_entry.where("x < set_id and root_x <> root_set_id").select(*pair("x", "set_id"))).distinct()
     rest = written(_sketched(rest, sets, percent).where("may_link"), "other-pairs")
-    links = links.union(_linked(rest, sets, texts, words, percent))
+    links = reduce(DataFrame.union, links, _linked(rest, sets, texts, words, percent))
 
     roots = connected_components(links)
     grouped = docs.join(roots, docs.set_id == roots.node, "left").select(
