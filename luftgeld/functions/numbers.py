@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from luftgeld.functions.text import strip_ws
 
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _c(col: Column | str) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +23,24 @@ def name_key(col: Column | str) -> Column:
     return F.lower(strip_ws(col))
 
 
+def _plain_name(name: str | None) -> str:
+    text = unicodedata.normalize("NFC", (name or "").lower())
+    for letter, plain in (("ä", "ae"), ("ö", "oe"), ("ü", "ue"), ("ß", "ss")):
+        text = text.replace(letter, plain)
+    return "".join(c for c in unicodedata.normalize("NFD", text) if c.isalnum())
+
+
+def series_key(col: Column | str) -> Column:
+    """Match key for station and series names: letters and digits in lower
+    case, umlauts written out, other accents removed.  Spark has no Unicode
+    normalisation, so apply it to distinct names."""
+
+    def keys(names: pd.Series) -> pd.Series:
+        return names.map(_plain_name)
+
+    return F.pandas_udf(keys, "string")(col)
+
+
 # The same white-space class for reference SQL (RE2 syntax, DuckDB).
 SQL_WS_CLASS = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 

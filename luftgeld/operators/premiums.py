@@ -58,7 +58,7 @@ CURATED_COLUMNS = [
 def deductible_number(franchise: Column | str) -> Column:
     """Deductible in CHF from ``FRA-300`` or ``300``; null otherwise."""
     f = F.col(franchise) if isinstance(franchise, str) else franchise
-    digits = F.regexp_extract(f, r"^(?:FRA-)?([0-9]+)$", 1)
+    digits = F.regexp_extract(f, r"^(?:FRA-)?([0-9]+)\z", 1)
     return F.when(digits != "", digits.try_cast("int"))
 
 
@@ -100,7 +100,7 @@ def release_load(premiums: DataFrame, cantons: DataFrame) -> tuple[DataFrame, Da
     reason = (
         F.when(F.col("praemie").isNull() | (F.col("praemie") <= 0), "bad_premium")
         .when(F.col("_code").isNull(), "unknown_canton")
-        .when(~F.coalesce(F.col("region").rlike(r"^PR-REG CH[0-9]$"), F.lit(False)), "bad_region")
+        .when(~F.coalesce(F.col("region").rlike(r"^PR-REG CH[0-9]\z"), F.lit(False)), "bad_region")
         .when(deductible_number("franchise").isNull(), "bad_deductible")
     )
     checked = checked.withColumn("reason", reason)
@@ -218,16 +218,41 @@ def sibling_tiers(premiums: DataFrame) -> DataFrame:
     highest tier that year, ``1`` for tiers in between."""
     sub = F.col("altersuntergruppe")
     tiers = (
-        premiums.where((F.col("altersklasse") == "AKL-KIN") & sub.rlike(r"^K[0-9]+$"))
+        premiums.where((F.col("altersklasse") == "AKL-KIN") & sub.rlike(r"^K[0-9]+\z"))
         .select("versicherer", "gesch_jahr", sub.alias("subgroup"))
         .distinct()
-        .withColumn("n", F.substring("subgroup", 2, 1000).cast("decimal(38,0)"))
+        .withColumn("digits", F.regexp_replace("subgroup", "^K0*", ""))
+        # Numbers of any length compare by their length, then by their digits.
+        .withColumn("n", F.struct(F.length("digits"), "digits"))
     )
     top = F.max("n").over(Window.partitionBy("versicherer", "gesch_jahr"))
-    siblings = F.when(F.col("n") == 1, "0").when(F.col("n") == top, "2+").otherwise("1")
+    siblings = F.when(F.col("digits") == "1", "0").when(F.col("n") == top, "2+").otherwise("1")
     return tiers.select("versicherer", "gesch_jahr", "subgroup", siblings.alias("siblings"))
 
 
+def family_premium_comparison(curated: DataFrame, tiers: DataFrame, year: int = 2026) -> DataFrame:
+    """What two adults and three children pay per month at each insurer.
+
+    Adults have a deductible of 300, children none; all have the base tariff
+    with accident cover.  A child has two siblings, so its premium is one for
+    two or more, or one for an only child where an insurer has no such tier."""
+    chosen = curated.where(
+        (F.col("business_year") == year) & (F.col("accident_cover") == "MIT-UNF") & (F.col("tariff_type") == "TAR-BASE")
+    )
+    key = ["canton", "region_no", "insurer"]
+    adults = chosen.where("age_class = 'AKL-ERW' and deductible = 300").groupBy(*key).agg(F.min("premium").alias("adult_premium"))
+    tiers = tiers.where(F.col("gesch_jahr") == year).select(F.col("versicherer").alias("insurer"), F.col("subgroup").alias("age_subgroup"), "siblings")
+    children = chosen.where("age_class = 'AKL-KIN' and deductible = 0").join(tiers, ["insurer", "age_subgroup"])
+    cheapest = lambda siblings: F.min(F.when(F.col("siblings") == siblings, F.col("premium")))
+    large = tiers.where("siblings = '2+'").select("insurer").distinct().withColumn("has_large", F.lit(True))
+    children = children.groupBy(*key).agg(cheapest("2+").alias("large"), cheapest("0").alias("only")).join(large, "insurer", "left")
+    child = F.when(F.col("has_large"), F.col("large")).otherwise(F.col("only"))
+    both = adults.join(children.withColumn("child_premium", child).where("child_premium is not null"), key)
+    total = (2 * F.col("adult_premium") + 3 * F.col("child_premium")).cast("decimal(12,2)")
+    rank = F.rank().over(Window.partitionBy("canton", "region_no").orderBy("total"))
+    return both.withColumn("total", total).select(*key, "adult_premium", "child_premium", "total", rank.alias("rank"))
+
+
 def cheapest_insurer_per_profile(curated: DataFrame) -> DataFrame:
     """Cheapest insurers (all ties) per profile, canton, region and year."""
     group = [

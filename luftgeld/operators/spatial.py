@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from luftgeld.functions.geo import in_lv95_range, parse_coordinates, with_wgs84
+from luftgeld.functions.text import series_key
 
 def station_enrichment(stations: DataFrame) -> DataFrame:
     """Parsed LV95 metres, an inside-the-country flag and WGS84 degrees.
@@ -192,3 +193,12 @@ def idw_from_neighbours(
         F.when(has_zero, F.col("zero_value")).otherwise(F.try_divide(F.col("wv"), F.col("w"))).alias("value"),
         F.when(has_zero, F.lit(1)).otherwise(F.coalesce(F.col("n"), F.lit(0))).cast("int").alias("n_used"),
     )
+
+
+def station_series_map(stations: DataFrame, readings: DataFrame) -> DataFrame:
+    """For every station the names of its reading series, whatever their case,
+    umlauts, accents and hyphens; an empty list if there are none."""
+    names = readings.select(F.col("station").alias("name")).distinct().withColumn("key", series_key("name"))
+    series = names.where("key <> ''").groupBy("key").agg(F.array_sort(F.collect_list("name")).alias("series"))
+    keyed = stations.select("station", series_key("station").alias("key"))
+    return keyed.join(series, "key", "left").select("station", F.coalesce("series", F.array().cast("array<string>")).alias("series"))

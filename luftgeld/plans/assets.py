@@ -13,11 +13,10 @@ from luftgeld.sources.landed import read_landed
 
 def asset_download_manifest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Every catalogue asset with its file name and whether it is pending;
-    unparsable catalogue rows are written to a report when ``out_dir`` is
-    given."""
+    unparsable catalogue rows are written to a report below ``out_dir``."""
     assets, unparsable = catalog_assets(read_landed(spark, folder, "asset_catalog"))
-    if out_dir:
-        write_table(unparsable, f"{out_dir}/unparsable_features")
+    target = out_dir or run_dir(spark, "asset_download_manifest")
+    write_table(unparsable, f"{target}/unparsable_features")
     return manifest(assets, read_landed(spark, folder, "landed_files"))
 
 

@@ -21,6 +21,11 @@ def curated_premiums(spark: SparkSession, folder: str) -> DataFrame:
     return curated
 
 
+def family_premium_comparison(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame:
+    """Monthly premiums of a family with three children at each insurer."""
+    return ops.family_premium_comparison(curated_premiums(spark, folder), ops.sibling_tiers(_premiums(spark, folder)), year)
+
+
 def premium_release_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Validate a release, write curated rows and quarantined rows, and
     return the curated table as written."""
@@ -357,3 +362,28 @@ WHERE kanton IN (SELECT code FROM cantons) AND altersklasse = 'AKL-ERW' AND unfa
   AND tariftyp = 'TAR-BASE' AND franchise IN ('FRA-300', '300') AND praemie IS NOT NULL
 GROUP BY ALL
 """
+
+# Over the curated premium table, registered as ``curated``.
+FAMILY_PREMIUM_COMPARISON_SQL = """
+WITH tiers AS (
+    SELECT DISTINCT versicherer AS insurer, altersuntergruppe AS age_subgroup, TRY_CAST(substr(altersuntergruppe, 2) AS HUGEINT) AS n
+    FROM premiums
+    WHERE gesch_jahr = 2026 AND altersklasse = 'AKL-KIN' AND regexp_full_match(altersuntergruppe, 'K[0-9]+')
+), ranked AS (
+    SELECT *, CASE WHEN n = 1 THEN '0' WHEN n = max(n) OVER (PARTITION BY insurer) THEN '2+' ELSE '1' END AS siblings FROM tiers
+), chosen AS (
+    SELECT * FROM ranked r
+    WHERE siblings = '2+' OR (siblings = '0' AND NOT EXISTS (SELECT 1 FROM ranked o WHERE o.insurer = r.insurer AND o.siblings = '2+'))
+), offers AS (
+    SELECT * FROM curated WHERE business_year = 2026 AND accident_cover = 'MIT-UNF' AND tariff_type = 'TAR-BASE'
+), adults AS (
+    SELECT canton, region_no, insurer, min(premium) AS adult_premium
+    FROM offers WHERE age_class = 'AKL-ERW' AND deductible = 300 GROUP BY ALL
+), children AS (
+    SELECT canton, region_no, insurer, min(premium) AS child_premium
+    FROM offers JOIN chosen USING (insurer, age_subgroup) WHERE age_class = 'AKL-KIN' AND deductible = 0 GROUP BY ALL
+)
+SELECT canton, region_no, insurer, adult_premium, child_premium, 2 * adult_premium + 3 * child_premium AS total,
+       rank() OVER (PARTITION BY canton, region_no ORDER BY 2 * adult_premium + 3 * child_premium) AS rank
+FROM adults JOIN children USING (canton, region_no, insurer)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from luftgeld.operators import readings as ops
+from luftgeld.session import run_dir
 from luftgeld.sources.landed import read_landed
 
 
@@ -99,10 +100,9 @@ def daily_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_readings_report(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
     """Rows per station and first broken rule; offending rows are written
-    to ``quarantine_dir`` when given."""
+    to ``quarantine_dir``, by default a new folder in the shared folder."""
     report, quarantine = ops.invalid_readings_report(read_landed(spark, folder, "readings"))
-    if quarantine_dir:
-        quarantine.write.mode("overwrite").parquet(quarantine_dir)
+    quarantine.write.mode("overwrite").parquet(quarantine_dir or run_dir(spark, "invalid_readings_report"))
     return report
 
 

@@ -167,10 +167,18 @@ def pollution_heatmap_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pollution_fee_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """Correlation of canton pollution with canton median premiums."""
-    pollution, _ = _all_canton_pollution(spark, folder)
-    premiums = pol.canton_premium_median(read_landed(spark, folder, "premiums"), read_landed(spark, folder, "cantons"))
-    return pol.pollution_fee_correlation(pollution, premiums)
+    """Correlation of canton pollution with canton median premiums, for every
+    pollutant and year that has pollution medians and any premiums."""
+    pollution, pairs = _all_canton_pollution(spark, folder)
+    release = read_landed(spark, folder, "premiums")
+    years = release.select(F.col("gesch_jahr").alias("year")).distinct()
+    premiums = pol.canton_premium_median(release, read_landed(spark, folder, "cantons"))
+    return pol.pollution_fee_correlation(pairs.join(years, "year", "left_semi"), pollution, premiums)
+
+
+def station_series_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Register stations with the reading series that mean them."""
+    return sp.station_series_map(read_landed(spark, folder, "stations"), read_landed(spark, folder, "readings"))
 
 
 def premium_pollution_regression(

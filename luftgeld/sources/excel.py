@@ -11,6 +11,7 @@ failed task.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -27,6 +28,7 @@ _NS = {
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
     "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
+_FIRST_DAY = dt.date(1899, 12, 30)
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 
@@ -57,10 +59,30 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
 
 
+def _date_styles(book: zipfile.ZipFile) -> set[int]:
+    """The cell styles that show a number as a date: built-in formats 14 to 22
+    and custom ones with a day or a year."""
+    if "xl/styles.xml" not in book.namelist():
+        return set()
+    root = ET.fromstring(book.read("xl/styles.xml"))
+    custom = {int(f.get("numFmtId")): f.get("formatCode", "") for f in root.iter(f"{{{_NS['m']}}}numFmt")}
+    dates = {i for i, code in custom.items() if re.search("[dy]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", code.lower()))}
+    formats = [int(x.get("numFmtId", 0)) for x in root.findall("m:cellXfs/m:xf", _NS)]
+    return {i for i, f in enumerate(formats) if 14 <= f <= 22 or f in dates}
+
+
+def _as_date(serial: str) -> str:
+    """The ISO date of a day number, with which workbooks store dates."""
+    return (_FIRST_DAY + dt.timedelta(days=int(float(serial)))).isoformat()
+
+
 def _sheet_rows(book: zipfile.ZipFile, part: str, strings: list[str]) -> list[list[str | None]]:
+    """The rows of a sheet at their places; rows that are not stored are empty."""
+    dates = _date_styles(book)
     root = ET.fromstring(book.read(part))
     rows = []
     for row in root.iter(f"{{{_NS['m']}}}row"):
+        rows += [[] for _ in range(int(row.get("r", 0)) - 1 - len(rows))]
         cells: dict[int, str | None] = {}
         for c in row.findall("m:c", _NS):
             m = _CELL_REF.match(c.get("r", ""))
@@ -71,6 +93,8 @@ def _sheet_rows(book: zipfile.ZipFile, part: str, strings: list[str]) -> list[li
                 cells[idx] = strings[int(v.text)]
             elif kind == "inlineStr":
                 cells[idx] = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+            elif v is not None and v.text and kind in (None, "n") and int(c.get("s", 0)) in dates:
+                cells[idx] = _as_date(v.text)
             else:
                 cells[idx] = v.text if v is not None else None
         width = max(cells) + 1 if cells else 0
@@ -122,6 +146,8 @@ def read_excel_sheets(
                 header = [str(h).strip() if h is not None else "" for h in rows[0]]
                 pos = {h: i for i, h in enumerate(header)}
                 for n_row, cells in enumerate(rows[1:], start=1):
+                    if not cells:
+                        continue
                     rec = {"source_file": file_path, "sheet": sheet, "row_no": n_row}
                     for n in names:
                         i = pos.get(n)
@@ -141,3 +167,42 @@ def read_excel_sheets(
         F.first("sheet", ignorenulls=True).alias("sheet"), F.count("row_no").alias("n_rows")
     )
     return typed, report
+
+
+def workbook_rows(workbooks: DataFrame, key: str, sheet: str, required: list[str], optional: tuple[str, ...] = ()) -> DataFrame:
+    """Text cells of one sheet of landed workbooks (``key``, content), found by
+    header name: the key, ``sheet_row``, ``problem`` and the named columns.
+
+    Rows without a value in these columns are left out.  A workbook that cannot
+    be read, or lacks the sheet or a required column, gives one row with the
+    ``problem`` and no ``sheet_row``.  Rows are handed on workbook by workbook."""
+    names = [*required, *optional]
+    schema = T.StructType(
+        [T.StructField(key, T.LongType()), T.StructField("sheet_row", T.IntegerType())]
+        + [T.StructField(name, T.StringType()) for name in ["problem", *names]]
+    )
+
+    def problem(number: int, what: str) -> pd.DataFrame:
+        return pd.DataFrame([[number, None, what] + [None] * len(names)], columns=schema.names)
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number, content in zip(batch[key], batch["content"]):
+                try:
+                    found, rows = read_sheet(bytes(content), [sheet])
+                except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError, IndexError) as error:
+                    yield problem(number, f"unreadable: {type(error).__name__}")
+                    continue
+                header = rows[0] if rows else []
+                if found is None or any(name not in header for name in required):
+                    yield problem(number, "no such sheet" if found is None else "a column is missing")
+                    continue
+                places = [header.index(name) if name in header else len(header) for name in names]
+                out = []
+                for n, cells in enumerate(rows[1:], start=2):
+                    values = [(cells[p] or None) if p < min(len(cells), len(header)) else None for p in places]
+                    if any(v is not None for v in values):
+                        out.append([number, n, None, *values])
+                yield pd.DataFrame(out, columns=schema.names)
+
+    return workbooks.select(key, "content").mapInPandas(scan, schema)

@@ -19,7 +19,7 @@ HEADER_MARK = "Datum/Zeit"
 
 def _lines(history_files: DataFrame) -> DataFrame:
     text = F.decode("content", "ISO-8859-1")
-    lines = F.transform(F.split(text, "\n", -1), lambda s: F.regexp_replace(s, "\r$", ""))
+    lines = F.transform(F.split(text, "\n", -1), lambda s: F.regexp_replace(s, r"\r\z", ""))
     header_at = F.array_position(F.transform(F.col("lines"), lambda s: s.startswith(HEADER_MARK)), True)
     pollutant = F.regexp_replace(F.regexp_extract("path", r"([^/]*)$", 1), r"\.csv$", "")
     return (
@@ -45,7 +45,7 @@ def history_long(history_files: DataFrame) -> DataFrame:
     """
     lines = _lines(history_files).where(F.col("header_at") > 0)
     header = F.split(F.get(F.col("lines"), F.col("header_at") - 1), ";", -1)
-    series = F.slice(header, 2, 1_000_000)
+    series = F.slice(header, F.lit(2), F.size(header))
     exploded = lines.select(
         "file_id",
         "pollutant",
@@ -60,7 +60,7 @@ def history_long(history_files: DataFrame) -> DataFrame:
         "pollutant",
         "series",
         cells.alias("cells"),
-    ).where(F.exists(F.slice(F.col("cells"), 2, 1_000_000), lambda c: c != ""))
+    ).where(F.exists(F.slice(F.col("cells"), F.lit(2), F.size("cells")), lambda c: c != ""))
     per_series = data.select(
         "file_id",
         "line_no",

@@ -58,6 +58,10 @@ LANDED_SCHEMAS: dict[str, T.StructType] = {
         "station string, pollutant string, datum string, value double, unit string, "
         "received_at timestamp, source_file string"
     ),
+    "premium_files": _schema("file_id bigint, path string, content binary, landed_at timestamp"),
+    "station_files": _schema("file_id bigint, path string, content binary, landed_at timestamp"),
+    "register_answers": _schema("answer_id bigint, register_date date, content binary"),
+    "workbooks": _schema("workbook_id bigint, path string, content binary, landed_at timestamp"),
     "history_files": _schema("file_id bigint, path string, content binary, landed_at timestamp"),
     "geocoder_responses": _schema(
         "request_id bigint, search_text string, fetched_at timestamp, http_status int, body string"

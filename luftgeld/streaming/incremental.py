@@ -15,11 +15,15 @@ def file_stream(
     glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream Parquet files landing in ``source_dir`` (matching ``glob``)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Stream the Parquet files that land in ``source_dir`` and match ``glob``.
+
+    A match can also be a folder of part files, as clusters write tables."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # A pattern, even for a plain name, lets the source take a file or a folder.
+    pattern = glob if "*" in glob else f"{glob[:-1]}[{glob[-1]}]"
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
 def write_epoch(df: DataFrame, folder: str, epoch_id: int) -> None:
