@@ -80,14 +80,15 @@ def region_number(code: Column | str) -> Column:
     return F.substring(c, -1, 1).try_cast("int")
 
 
-def release_load(premiums: DataFrame, cantons: DataFrame) -> tuple[DataFrame, DataFrame]:
+def release_load(premiums: DataFrame, cantons: DataFrame, distinct: bool = True) -> tuple[DataFrame, DataFrame]:
     """Validate and normalise a premium release.
 
     Returns ``(curated, quarantine)``.  A row is quarantined with the first
     failing reason: ``bad_premium`` (null or not above zero),
     ``unknown_canton`` (cleaned code not in the canton table),
     ``bad_region`` (not ``PR-REG CH`` + one digit), ``bad_deductible``.
-    Good rows are de-duplicated on the full landed row, then projected.
+    Good rows are de-duplicated on the full landed row, then projected.  Pass
+    ``distinct=False`` where repeats change nothing; it saves a wide shuffle.
 
     The canton table is a fixed list of 26 codes, so it is broadcast.
     """
@@ -105,9 +106,9 @@ def release_load(premiums: DataFrame, cantons: DataFrame) -> tuple[DataFrame, Da
     )
     checked = checked.withColumn("reason", reason)
     quarantine = checked.where(F.col("reason").isNotNull()).drop("_code", "_canton")
-    good = checked.where(F.col("reason").isNull()).drop("_code", "reason").dropDuplicates(
-        [c for c in premiums.columns]
-    )
+    good = checked.where(F.col("reason").isNull()).drop("_code", "reason")
+    if distinct:
+        good = good.dropDuplicates(premiums.columns)
     curated = good.select(
         F.col("versicherer").alias("insurer"),
         F.col("_canton").alias("canton"),

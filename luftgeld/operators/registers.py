@@ -207,7 +207,9 @@ def scd_merge_register(history: DataFrame, snapshot: DataFrame, snapshot_date: s
     Versions valid on the snapshot date whose name or canton changed, or
     whose municipality is no longer listed, are closed the day before;
     changed and new municipalities get a new open version starting on the
-    snapshot date.  All other versions pass through untouched.  A new
+    snapshot date, which ends before the municipality's next version if there
+    is one.  A changed version that started on the snapshot date itself is
+    replaced.  All other versions pass through untouched.  A new
     version's ``hist_code`` is the largest existing code plus its
     ``bfs_nr``, which is unique within a snapshot and needs no global
     numbering pass.
@@ -225,16 +227,17 @@ def scd_merge_register(history: DataFrame, snapshot: DataFrame, snapshot_date: s
         & F.col("canton").eqNullSafe(F.col("new_canton"))
     )
     kept = cmp.where(unchanged).select(*history.columns)
-    closed = cmp.where(F.col("hist_code").isNotNull() & ~unchanged).select(
+    closed = cmp.where(F.col("hist_code").isNotNull() & ~unchanged & (F.col("valid_from") < day)).select(
         "hist_code", "bfs_nr", "name", "canton", "valid_from", F.date_sub(day, 1).alias("valid_to")
     )
+    later = history.where(F.col("valid_from") > day).groupBy("bfs_nr").agg(F.min("valid_from").alias("next_from"))
     base = history.agg(F.max("hist_code")).first()[0] or 0
-    opened = cmp.where(F.col("new_name").isNotNull() & ~unchanged).select(
+    opened = cmp.where(F.col("new_name").isNotNull() & ~unchanged).join(later, "bfs_nr", "left").select(
         (F.lit(base) + F.col("bfs_nr")).alias("hist_code"),
         "bfs_nr",
         F.col("new_name").alias("name"),
         F.col("new_canton").alias("canton"),
         day.alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"),
+        F.date_sub("next_from", 1).alias("valid_to"),
     )
     return others.unionByName(kept).unionByName(closed).unionByName(opened)

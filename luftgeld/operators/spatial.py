@@ -56,7 +56,6 @@ def station_enrichment(stations: DataFrame) -> DataFrame:
 # Grid ladder: cells from 1/1024 degree up to 512 degrees; at the top one
 # 3x3 block covers the globe, so every target is settled there at the latest.
 _FINEST_CELL = 1.0 / 1024.0
-MAX_BROADCAST_PAIRS = 100_000
 _LEVELS = 20
 
 
@@ -156,10 +155,7 @@ def idw_from_neighbours(
 
     Every target gets a row for every pair, so the target list is crossed
     with the pair list.  Pairs are (pollutant, year) combinations, bounded by
-    the pollutant vocabulary and the 26-year span; the list is counted and
-    broadcast only below ``MAX_BROADCAST_PAIRS`` (otherwise Spark plans the
-    product itself).  Callers pass pairs from a materialised table, so the
-    count is cheap.
+    the pollutant vocabulary and the 26-year span.
     """
     zero = (
         neighbours.where(F.col("distance") == 0)
@@ -180,10 +176,7 @@ def idw_from_neighbours(
         F.count(F.when(d > 0, v)).alias("n"),
     )
     names = targets.select("name").distinct().join(zero, "name", "left")
-    if pairs.count() <= MAX_BROADCAST_PAIRS:
-        grid = names.crossJoin(F.broadcast(pairs))
-    else:
-        grid = names.crossJoin(pairs)
+    grid = names.crossJoin(pairs)
     j = grid.join(agg, ["name", "pollutant", "year"], "left")
     has_zero = F.col("zero_rank").isNotNull()
     return j.select(

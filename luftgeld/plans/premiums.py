@@ -15,15 +15,15 @@ def _premiums(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, folder, "premiums")
 
 
-def curated_premiums(spark: SparkSession, folder: str) -> DataFrame:
-    """Validated, de-duplicated premium rows (not written)."""
-    curated, _ = ops.release_load(_premiums(spark, folder), read_landed(spark, folder, "cantons"))
+def curated_premiums(spark: SparkSession, folder: str, distinct: bool = True) -> DataFrame:
+    """Validated premium rows (not written), repeats removed if ``distinct``."""
+    curated, _ = ops.release_load(_premiums(spark, folder), read_landed(spark, folder, "cantons"), distinct)
     return curated
 
 
 def family_premium_comparison(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame:
     """Monthly premiums of a family with three children at each insurer."""
-    return ops.family_premium_comparison(curated_premiums(spark, folder), ops.sibling_tiers(_premiums(spark, folder)), year)
+    return ops.family_premium_comparison(curated_premiums(spark, folder, distinct=False), ops.sibling_tiers(_premiums(spark, folder)), year)
 
 
 def premium_release_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -63,17 +63,17 @@ def insurer_register_current(spark: SparkSession, folder: str) -> DataFrame:
 
 def cheapest_insurer_per_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Cheapest insurers per profile, canton, region and year."""
-    return ops.cheapest_insurer_per_profile(curated_premiums(spark, folder))
+    return ops.cheapest_insurer_per_profile(curated_premiums(spark, folder, distinct=False))
 
 
 def premium_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     """Year-over-year change of each insurer's lowest premium per profile."""
-    return ops.premium_year_over_year(curated_premiums(spark, folder))
+    return ops.premium_year_over_year(curated_premiums(spark, folder, distinct=False))
 
 
 def deductible_savings(spark: SparkSession, folder: str) -> DataFrame:
     """Lowest versus highest deductible premium per adult product."""
-    return ops.deductible_savings(curated_premiums(spark, folder))
+    return ops.deductible_savings(curated_premiums(spark, folder, distinct=False))
 
 
 def insurer_market_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,17 +88,17 @@ def premium_conflicts_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def tariff_type_discount(spark: SparkSession, folder: str) -> DataFrame:
     """Managed-care discount against the base tariff."""
-    return ops.tariff_type_discount(curated_premiums(spark, folder))
+    return ops.tariff_type_discount(curated_premiums(spark, folder, distinct=False))
 
 
 def sibling_discount(spark: SparkSession, folder: str) -> DataFrame:
     """Sibling-tier discount against the only-child premium."""
-    return ops.sibling_discount(curated_premiums(spark, folder), ops.sibling_tiers(_premiums(spark, folder)))
+    return ops.sibling_discount(curated_premiums(spark, folder, distinct=False), ops.sibling_tiers(_premiums(spark, folder)))
 
 
 def insurer_premium_rank_per_canton(spark: SparkSession, folder: str, business_year: int = 2026) -> DataFrame:
     """Insurer ranking by adult base premium per canton and region."""
-    return ops.insurer_premium_rank_per_canton(curated_premiums(spark, folder), business_year=business_year)
+    return ops.insurer_premium_rank_per_canton(curated_premiums(spark, folder, distinct=False), business_year=business_year)
 
 
 def premium_rollup_canton_region(spark: SparkSession, folder: str, business_year: int = 2026) -> DataFrame:

@@ -15,7 +15,7 @@ from luftgeld.functions.text import name_key
 
 GEOCODER_BODY = (
     "results array<struct<id bigint, weight bigint, attrs struct<origin string, featureId string, "
-    "label string, lat double, lon double, detail string>>>"
+    "label string, lat string, lon string, detail string>>>"
 )
 
 AIR_QUALITY_BODY = (
@@ -47,7 +47,8 @@ def municipality_geocoding(geocoder_responses: DataFrame) -> DataFrame:
     """One WGS84 position per searched name.
 
     The latest usable response per name counts (ties: larger request id);
-    its first result with a feature id gives the position.  Names without a
+    its first result with a feature id gives the position, whether sent as
+    numbers or as text.  Names without a
     usable response keep a row with nulls.
     """
     answers = geocoder_answers(geocoder_responses)
@@ -58,8 +59,8 @@ def municipality_geocoding(geocoder_responses: DataFrame) -> DataFrame:
         "name",
         F.col("b.request_id").alias("request_id"),
         F.col("b.hit.featureId").alias("feature_id"),
-        F.col("b.hit.lat").alias("lat"),
-        F.col("b.hit.lon").alias("lon"),
+        F.col("b.hit.lat").try_cast("double").alias("lat"),
+        F.col("b.hit.lon").try_cast("double").alias("lon"),
     )
 
 

@@ -111,56 +111,43 @@ def test_history_ingest_writes_and_reads_back(spark, sf001):
     assert out.count() == history_long(files).count()
 
 
-def test_geocoder_skips_hits_without_feature_id(spark):
-    # made-up place-search answers for the test
-    body = json.dumps(
-        {
-            "results": [
-                {"id": 1, "attrs": {"featureId": None, "lat": 1.0, "lon": 2.0}},
-                {"id": 2, "attrs": {"featureId": "f-2", "lat": 46.948, "lon": 7.447}},
-            ]
-        }
-    )
-    rows = [
-        (1, " Bern ", dt.datetime(2024, 1, 1), 200, body),
-        (2, "bern", dt.datetime(2023, 1, 1), 200, json.dumps({"results": []})),
-        (3, "Thun", dt.datetime(2024, 1, 1), 500, None),
-        (4, "Biel", dt.datetime(2024, 1, 1), 200, '{"results": [{"id": 1'),
-        (5, "Chur", dt.datetime(2024, 1, 1), 200, json.dumps({"results": []})),
+def _landed(spark, table, bodies):
+    """Made-up answers for the test, landed in order: status, body and what else a row needs."""
+    schema = LANDED_SCHEMAS[table]
+    rows = [{"request_id": n, "response_id": n, "fetched_at": dt.datetime(2026, 3, n), "lat": 1.0, "lon": 2.0, **b} for n, b in enumerate(bodies, 1)]
+    return spark.createDataFrame([tuple(r[name] for name in schema.names) for r in rows], schema)
+
+
+def test_latest_usable_answer_gives_the_position(spark):
+    def answer(place, *hits, status=200):
+        results = [{"id": n, "attrs": {"featureId": f, "lat": lat, "lon": lon}} for n, (f, lat, lon) in enumerate(hits)]
+        return {"search_text": place, "http_status": status, "body": json.dumps({"results": results})}
+
+    answers = [
+        answer("Oberquell", ("old", 5.5, 6.5)),
+        answer("OBERQUELL\t", (None, 0.0, 0.0), (None, 1.0, 1.0), ("as-text", "5.25", "6.75"), ("later", 9.0, 9.0)),
+        answer("oberquell", ("failed", 8.0, 8.0), status=503),
+        answer("Nebelau", ("far", "n/a", 3.0)),
+        answer("Leerfeld"),
+        {"search_text": "Bruchdorf", "http_status": 200, "body": '{"results": [{"attrs"'},
     ]
-    df = spark.createDataFrame(rows, LANDED_SCHEMAS["geocoder_responses"])
-    got = {r.name: (r.request_id, r.feature_id, r.lat, r.lon) for r in js.municipality_geocoding(df).collect()}
-    assert got == {
-        "bern": (1, "f-2", 46.948, 7.447),
-        "thun": (None, None, None, None),
-        "biel": (None, None, None, None),
-        "chur": (5, None, None, None),
+    found = js.municipality_geocoding(_landed(spark, "geocoder_responses", answers)).collect()
+    assert {r.name: tuple(r)[1:] for r in found} == {
+        "oberquell": (2, "as-text", 5.25, 6.75),
+        "nebelau": (4, "far", None, 3.0),
+        "leerfeld": (5, None, None, None),
+        "bruchdorf": (None, None, None, None),
     }
 
 
-def test_air_quality_flattening_and_quarantine(spark):
-    # made-up API answers for the test
-    ok = {
-        "coord": {"lon": 7.44, "lat": 46.95},
-        "list": [
-            {
-                "main": {"aqi": 2},
-                "components": {"co": 201.9, "no": 0.1, "no2": 5.2, "o3": 60.1, "so2": 0.6, "pm2_5": 3.1, "pm10": 4.2, "nh3": 0.5},
-                "dt": 1700000000,
-            },
-            {"main": {"aqi": 3}, "components": {"pm2_5": 9.0}, "dt": 1700003600},
-        ],
-    }
-    rows = [
-        (1, 46.95, 7.44, dt.datetime(2024, 1, 1), 200, json.dumps(ok)),
-        (2, 46.95, 7.44, dt.datetime(2024, 1, 1), 401, json.dumps({"cod": 401, "message": "bad key"})),
-        (3, 46.95, 7.44, dt.datetime(2024, 1, 1), 200, None),
-        (4, 46.95, 7.44, dt.datetime(2024, 1, 1), 200, json.dumps({"coord": {"lon": 1, "lat": 2}, "list": []})),
-        (5, 46.95, 7.44, dt.datetime(2024, 1, 1), 200, json.dumps({"cod": "404", "message": "x"})),
-    ]
-    df = spark.createDataFrame(rows, LANDED_SCHEMAS["air_quality_responses"])
-    items, quarantine = js.air_quality_landing(df)
-    got = sorted((r.response_id, r.item_no, r.aqi, r.pm2_5, r.co) for r in items.collect())
-    assert got == [(1, 0, 2, 3.1, 201.9), (1, 1, 3, 9.0, None)]
-    assert items.first().measured_at == dt.datetime(2023, 11, 14, 22, 13, 20)
-    assert sorted(r.response_id for r in quarantine.collect()) == [2, 3, 5]
+def test_each_measurement_of_an_answer_is_a_row(spark):
+    hours = [{"main": {"aqi": n}, "components": {name: 10.0 * n + i for i, name in enumerate(js.COMPONENTS)}, "dt": 3600 * n} for n in (1, 2, 3)]
+    del hours[1]["components"]["o3"]
+    bodies = [json.dumps({"list": hours}), json.dumps({"list": []}), json.dumps({"message": "no"}), None, json.dumps({"list": hours})]
+    answers = [{"http_status": 500 if n == 4 else 200, "body": body} for n, body in enumerate(bodies)]
+    items, quarantine = js.air_quality_landing(_landed(spark, "air_quality_responses", answers))
+    rows = items.orderBy("response_id", "item_no").collect()
+    assert [(r.response_id, r.item_no, r.aqi) for r in rows] == [(1, 0, 1), (1, 1, 2), (1, 2, 3)]
+    assert [[r[name] for name in js.COMPONENTS] for r in rows] == [[h["components"].get(name) for name in js.COMPONENTS] for h in hours]
+    assert [r.measured_at.hour for r in rows] == [1, 2, 3]
+    assert sorted(r.response_id for r in quarantine.collect()) == [3, 4, 5]
