@@ -155,8 +155,9 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    found = written(contaminated_texts(documents, benchmark).select("text_key"), "contaminated-texts")
-    return documents.join(broadcast_if_small(found), _text_key() == F.col("text_key"), "left_anti")
+    found = contaminated_texts(documents, benchmark).select(F.col("text_key").alias("_contaminated"))
+    found = broadcast_if_small(written(found, "contaminated-texts"))
+    return documents.join(found, F.unhex(F.md5(documents["text"])) == found["_contaminated"], "left_anti")
 
 
 def benchmark_overlap_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -165,7 +165,8 @@ def with_language(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
 
 def in_known_language(documents: DataFrame) -> DataFrame:
     """Keep the documents whose text has a language, with all columns."""
-    return with_language(documents).where(F.col("lang_pred") != UNKNOWN).select(documents.columns)
+    found = with_language(documents.select("*", F.struct("*").alias("_row")).select("_row", "doc_id", "text", "lang"))
+    return found.where(F.col("lang_pred") != UNKNOWN).select("_row.*")
 
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:

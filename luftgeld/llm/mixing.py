@@ -49,24 +49,24 @@ def source_targets(documents: DataFrame, weights: Sequence[float] = SOURCE_WEIGH
 
 
 def with_copies(documents: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
-    """The documents with source_size, target and the number of ``copies`` that
-    the mix takes.  Rows that share an id are drawn alike; a null id counts as
+    """The documents with ``_source_size``, ``_target`` and the number of
+    ``_copies`` that the mix takes.  Rows that share an id are drawn alike; a null id counts as
     an id.  A source without words is not taken."""
     targets = written(source_targets(documents, weights, most_repeats), "source-targets")
-    targets = targets.withColumnRenamed("source", "mixed_source")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    targets = targets.toDF("_source", "_source_size", "_target")
+    rate = F.when(F.col("_source_size") > 0, F.col("_target") / F.col("_source_size")).otherwise(0.0)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id"), 11) / F.lit(float(2**53))
-    return documents.join(broadcast_if_small(targets), F.col("source").eqNullSafe(F.col("mixed_source"))).select(
+    return documents.join(broadcast_if_small(targets), F.col("source").eqNullSafe(F.col("_source"))).select(
         *[documents[c] for c in documents.columns],
-        "source_size",
-        "target",
-        (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int").alias("copies"),
+        "_source_size",
+        "_target",
+        (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int").alias("_copies"),
     )
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix itself: every document once per copy, with its columns."""
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")
     return with_copies(documents).select(*documents.columns, copies).select(documents.columns)
 
 
@@ -74,4 +74,6 @@ def mixing_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every landed document the mix takes."""
     documents = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     taken = with_copies(documents).withColumn("size", text_size())
-    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return taken.select(
+        "doc_id", "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"), (F.col("size") * F.col("_copies")).alias("taken")
+    )

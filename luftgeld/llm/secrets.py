@@ -30,6 +30,7 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 LONG_RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 # Log-likelihood ratio from which a run counts as random, in nats.
 LEAST_RATIO = 10.0
+SMOOTHING = 20.0
 # The models are fitted on so many random strings and on the words of about so many documents.
 RANDOM_STRINGS = 4000
 SAMPLE_DOCUMENTS = 2000
@@ -62,12 +63,15 @@ def likelihood_ratios(samples: DataFrame) -> list[float]:
     counted = places.select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count().collect()
     models = []
     for random in (True, False):
-        counts = [1.0] * size**2
+        counts, after, single = [0] * size**2, [0] * size, [1] * size
         for row in counted:
             if row.random == random:
                 counts[row.pair] += row["count"]
-        rows = [sum(counts[i : i + size]) for i in range(0, size**2, size)]
-        models.append([math.log(n / rows[i // size]) for i, n in enumerate(counts)])
+                after[row.pair // size] += row["count"]
+                single[row.pair % size] += row["count"]
+        # Rare pairs fall back on how common the second character is.
+        expected = [SMOOTHING * n / sum(single) for n in single]
+        models.append([math.log((n + expected[i % size]) / (after[i // size] + SMOOTHING)) for i, n in enumerate(counts)])
     return [a - b for a, b in zip(*models)]
 
 

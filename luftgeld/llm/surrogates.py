@@ -119,7 +119,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     digits, size, _ = _draft(F.col("digest"))
     drafted = entities.select("kind", "form", "entity").distinct().withColumn("digest", digest)
     drafted = drafted.withColumns({"digits": digits, "size": size}).withColumn("draft", _draft(F.col("digest"))[2])
-    rank = F.row_number().over(W.partitionBy("kind", "size", "draft").orderBy("digest")) - 1
+    rank = F.row_number().over(W.partitionBy("kind", "draft").orderBy("digest")) - 1
     start = _number(F.sha2(F.concat_ws("\x01", F.lit(key), "draft"), 256), 1, 10_000)
     ranked = drafted.withColumns({"rank": rank, "start": start})
     more = lambda most: F.when(F.col("rank") >= most, F.concat(F.lit("-"), F.floor(F.col("rank") / most).cast("string"))).otherwise("")
@@ -162,11 +162,11 @@ def with_surrogates(documents: DataFrame, key: str = "luftgeld") -> DataFrame:
         .otherwise(_as_written(F.col("mention"), F.col("surrogate")))
         .alias("replacement"),
     )
-    by_text = mentions.join(replaced, "mention").groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("mention", "replacement"))).alias("_surrogates"))
+    by_text = mentions.join(replaced, "mention").groupBy(F.col("text_key").alias("_text_key")).agg(F.map_from_entries(F.collect_list(F.struct("mention", "replacement"))).alias("_surrogates"))
     between, inside = F.split("text", ENTITY, -1), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     parts = F.zip_with(between, inside, lambda a, b: F.concat(a, F.coalesce(F.element_at("_surrogates", b), F.lit(""))))
     text = F.when(F.col("_surrogates").isNotNull(), F.array_join(parts, "")).otherwise(F.col("text"))
-    joined = documents.join(by_text, text_key == F.col("text_key"), "left")
+    joined = documents.join(by_text, text_key == F.col("_text_key"), "left")
     return joined.select(*[text.alias(c) if c == "text" else documents[c] for c in documents.columns])
 
 
