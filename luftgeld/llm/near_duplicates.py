@@ -52,6 +52,8 @@ SIMILARITY_PERCENT = 75
 # if many documents share two fifths of it.
 SEGMENTS = 0.8
 SKETCH_BITS = 2048
+# So many sketches take about 70 MB where they are broadcast.
+BROADCAST_SKETCHES = 250_000
 ROUNDS = 2
 # Shingles are counted in blocks of so many; one in at least COMMON_SHARE of a
 # block's documents counts as common.  This only steers the allocation.
@@ -177,6 +179,7 @@ def _centred(members: DataFrame) -> DataFrame:
 def _sketched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) with the least distance that their sketches and sizes
     allow, and whether they may link at that."""
+    sets = broadcast_if_small(sets, BROADCAST_SKETCHES)
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
     bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     apart, total = F.greatest(bits, F.abs(F.col("n_a") - F.col("n_b"))), F.col("n_a") + F.col("n_b")
