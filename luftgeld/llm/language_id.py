@@ -136,14 +136,15 @@ def training_sample(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAG
     """One passage each of about ``per_language`` labelled documents of every
     language, chosen by a hash of the id, so that runs agree."""
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out())
-    counts = {r.lang: r["count"] for r in documents.where("lang is not null").groupBy("lang").count().collect()}
+    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return pd.DataFrame({"text": [], "lang": []})
-    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 1.25 * per_language / n)]), F.col("lang"))
+    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)]), F.col("lang"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003))
     start = (place % F.greatest(F.length("text") - WINDOW, F.lit(1)) + 1).cast("int")
     chosen = labelled.where(place < share * 1_000_003).select(F.col("text").substr(start, F.lit(WINDOW)).alias("text"), "lang")
-    return chosen.toPandas().sort_values(["lang", "text"])
+    # Repeated rows give the same passage and count once, so that the bound holds.
+    return chosen.distinct().toPandas().sort_values(["lang", "text"])
 
 
 def with_language(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
