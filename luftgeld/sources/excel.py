@@ -120,7 +120,14 @@ def read_excel_sheets(
     schema: T.StructType,
     glob: str = "*.xlsx",
 ) -> tuple[DataFrame, DataFrame]:
-    """Read one logical sheet from every workbook below ``path``.
+    """Read one logical sheet from every workbook below ``path``; see
+    :func:`sheet_tables`."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    return sheet_tables(files, sheet_names, schema)
+
+
+def sheet_tables(workbooks: DataFrame, sheet_names: list[str], schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Read one logical sheet from every workbook of (path, content).
 
     The sheet's first row is its header; columns are matched to ``schema``
     by name (absent columns are null) and cast to the declared types.
@@ -137,12 +144,12 @@ def read_excel_sheets(
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for file_path, content in zip(batch["path"], batch["content"]):
                 sheet, rows = read_sheet(bytes(content), sheet_names)
                 if sheet is None or not rows:
-                    out.append({"source_file": file_path, "sheet": sheet, "row_no": None})
+                    yield pd.DataFrame([{"source_file": file_path, "sheet": sheet}], columns=cell_schema.fieldNames())
                     continue
+                out = []
                 header = [str(h).strip() if h is not None else "" for h in rows[0]]
                 pos = {h: i for i, h in enumerate(header)}
                 for n_row, cells in enumerate(rows[1:], start=1):
@@ -153,10 +160,9 @@ def read_excel_sheets(
                         i = pos.get(n)
                         rec[n] = cells[i] if i is not None and i < len(cells) else None
                     out.append(rec)
-            yield pd.DataFrame(out, columns=cell_schema.fieldNames())
+                yield pd.DataFrame(out, columns=cell_schema.fieldNames())
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
-    cells = files.mapInPandas(scan, cell_schema)
+    cells = workbooks.select("path", "content").mapInPandas(scan, cell_schema)
     typed = cells.where(F.col("row_no").isNotNull()).select(
         "source_file",
         "sheet",

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from luftgeld.operators.air_quality import aqi_daily_partials, aqi_daily_summary
 from luftgeld.sources.json_landings import air_quality_landing
 from luftgeld.sources.landed import LANDED_SCHEMAS
-from luftgeld.streaming.incremental import file_stream, read_epochs, run_until_caught_up, write_epoch
+from luftgeld.streaming.incremental import FILES_PER_BATCH, file_stream, read_epochs, run_until_caught_up, write_epoch
 
 PARTIALS_SCHEMA = T.StructType(
     [
@@ -42,10 +42,15 @@ def _batch(out_dir: str):
 
 
 def ingest_air_quality(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, glob: str = "*.parquet"
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    glob: str = "*.parquet",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Consume newly landed air-quality response files."""
-    stream = file_stream(spark, source_dir, LANDED_SCHEMAS["air_quality_responses"], glob)
+    stream = file_stream(spark, source_dir, LANDED_SCHEMAS["air_quality_responses"], glob, files_per_batch)
     run_until_caught_up(stream, _batch(out_dir), checkpoint_dir)
 
 

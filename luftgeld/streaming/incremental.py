@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# A backlog is taken in batches of so many files, so that one batch stays small.
+FILES_PER_BATCH = 1000
+
+
 def file_stream(
     spark: SparkSession,
     source_dir: str,
     schema: T.StructType,
     glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream the Parquet files that land in ``source_dir`` and match ``glob``.
 
     A match can also be a folder of part files, as clusters write tables."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # A pattern, even for a plain name, lets the source take a file or a folder.
     pattern = glob if "*" in glob else f"{glob[:-1]}[{glob[-1]}]"
     return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")

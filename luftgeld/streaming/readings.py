@@ -20,7 +20,7 @@ from luftgeld.functions.dates import parse_day
 from luftgeld.functions.numbers import nan_to_null
 from luftgeld.operators.readings import reading_calendar
 from luftgeld.sources.landed import LANDED_SCHEMAS
-from luftgeld.streaming.incremental import file_stream, read_epochs, run_until_caught_up, write_epoch
+from luftgeld.streaming.incremental import FILES_PER_BATCH, file_stream, read_epochs, run_until_caught_up, write_epoch
 
 STATION_DAY_KEY = ["station", "pollutant", "day"]
 
@@ -84,10 +84,15 @@ def _ingest_batch(out_dir: str):
 
 
 def ingest_readings(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, glob: str = "*.parquet"
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    glob: str = "*.parquet",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Consume newly landed readings files into the station-day table."""
-    stream = file_stream(spark, source_dir, LANDED_SCHEMAS["readings"], glob)
+    stream = file_stream(spark, source_dir, LANDED_SCHEMAS["readings"], glob, files_per_batch)
     run_until_caught_up(stream, _ingest_batch(out_dir), checkpoint_dir)
 
 
@@ -111,14 +116,19 @@ def _stats_batch(out_dir: str):
 
 
 def station_year_stats(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, glob: str = "*.parquet"
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    glob: str = "*.parquet",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Running per-station yearly statistics over the readings stream.
 
     No watermark: late rows must still count, so the (small) per-key state
     is kept for the life of the stream.
     """
-    stream = file_stream(spark, source_dir, LANDED_SCHEMAS["readings"], glob)
+    stream = file_stream(spark, source_dir, LANDED_SCHEMAS["readings"], glob, files_per_batch)
     cal = reading_calendar(stream)
     stats = cal.groupBy("station", "pollutant", "year").agg(
         F.count("*").alias("n_rows"),

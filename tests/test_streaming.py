@@ -53,6 +53,22 @@ def test_readings_ingest_resumes_without_loss_or_doubles(spark, sf001):
     assert resumed.exceptAll(once).count() == 0
 
 
+def test_a_backlog_is_taken_in_batches(spark, sf001):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    readings = read_landed(spark, sf001, "readings")
+    source = os.path.join(work, "landing")
+    for name, part in zip("ab", _land_in_two_parts(spark, readings, "received_at", os.path.join(work, "staged"))):
+        _link(part, source, name)
+    tables = {}
+    for files in (1, 2):
+        out = os.path.join(work, f"out-{files}")
+        rs.ingest_readings(spark, source, out, os.path.join(work, f"ckpt-{files}"), files_per_batch=files)
+        tables[files] = rs.station_day_table(spark, out)
+    assert len([f for f in os.listdir(os.path.join(work, "out-1", "changes")) if f.startswith("epoch=")]) == 2
+    assert tables[1].exceptAll(tables[2]).count() == 0
+    assert tables[1].count() == tables[2].count()
+
+
 def test_station_year_stats_count_every_row_once(spark, sf001):
     work = tempfile.mkdtemp(prefix="stream-test-")
     readings = read_landed(spark, sf001, "readings")
