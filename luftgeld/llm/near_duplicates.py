@@ -22,9 +22,10 @@ similarity.  The join loses no such pair:
   near the centre, but do not link with it, are then compared with two of the
   sets that do.  Only what is still not connected is compared pair by pair,
   unless it is out of reach, as Jaccard distance is a metric.
-* A comparison starts with parity sketches of fixed size.  These differ in no
-  more bits than the sets differ in shingles, so that they rule pairs out
-  safely.  The shingles of the remaining pairs are compared exactly.
+* A comparison starts with parity sketches, whose size grows with the set, so
+  that they are as sharp for long texts.  These differ in no more bits than the
+  sets differ in shingles and rule pairs out safely.  The shingles of the
+  remaining pairs are compared exactly.
 
 Exact copies have the same set and count as one throughout.
 """
@@ -36,7 +37,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -51,9 +52,10 @@ SIMILARITY_PERCENT = 75
 # one power of two to the next.  At this density a set has enough of them even
 # if many documents share two fifths of it.
 SEGMENTS = 0.8
-SKETCH_BITS = 2048
-# So many sketches take about 70 MB where they are broadcast.
-BROADCAST_SKETCHES = 250_000
+# A sketch has more than two bits per shingle, and at least so many.
+SKETCH_BITS = 1024
+# Sketches are broadcast up to 72 MB.
+BROADCAST_SKETCH_LONGS = 9_000_000
 ROUNDS = 2
 # Shingles are counted in blocks of so many; one in at least COMMON_SHARE of a
 # block's documents counts as common.  This only steers the allocation.
@@ -75,8 +77,11 @@ def set_key(hashes: np.ndarray) -> int:
 
 
 def parity_sketch(hashes: np.ndarray) -> np.ndarray:
-    """One bit per residue class of hashes: whether an odd number falls there."""
-    odd = np.bincount((hashes >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+    """One bit per residue class of hashes: whether an odd number falls there.
+    The number of bits is a power of two; the halves of a sketch combine to the
+    sketch of half the size by exclusive or."""
+    bits = max(SKETCH_BITS, 2 << len(hashes).bit_length())
+    odd = np.bincount((hashes >> np.uint64(32)).astype(np.int64) % bits, minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -176,13 +181,25 @@ def _centred(members: DataFrame) -> DataFrame:
     return centred.where("centre < last").select("entry", "set_id", "centre")
 
 
+def _different_bits(a: str, b: str) -> Column:
+    """The number of bits in which two sketches differ.  One of twice the size
+    is halved first; beyond that the sizes of the sets tell them apart."""
+    half = lambda x: F.expr(f"zip_with(slice({x}, 1, size({x}) div 2), slice({x}, size({x}) div 2 + 1, size({x}) div 2), (x, y) -> x ^ y)")
+    count = lambda x, y: F.aggregate(F.zip_with(x, y, lambda i, j: F.bit_count(i.bitwiseXOR(j))), F.lit(0), lambda n, i: n + i)
+    size_a, size_b = F.size(a), F.size(b)
+    return (
+        F.when(size_a == size_b, count(a, b))
+        .when(size_a == 2 * size_b, count(half(a), b))
+        .when(size_b == 2 * size_a, count(a, half(b)))
+        .otherwise(0)
+    )
+
+
 def _sketched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) with the least distance that their sketches and sizes
     allow, and whether they may link at that."""
-    sets = broadcast_if_small(sets, BROADCAST_SKETCHES)
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
-    bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    apart, total = F.greatest(bits, F.abs(F.col("n_a") - F.col("n_b"))), F.col("n_a") + F.col("n_b")
+    apart, total = F.greatest(_different_bits("sketch_a", "sketch_b"), F.abs(F.col("n_a") - F.col("n_b"))), F.col("n_a") + F.col("n_b")
     compared = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", apart.alias("apart"), total.alias("total"))
     return compared.select(
         "a",
@@ -227,6 +244,8 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
     one = docs.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     compared = shared.select("set_id").distinct().join(one, "set_id").select("doc_id", "set_id")
     sets = written(docs.join(compared, ["doc_id", "set_id"]).select("doc_id", "set_id", "n_shingles", "sketch"), "sketches")
+    longs = sets.agg(F.sum(F.size("sketch") + 4)).first()[0] or 0
+    sketches = F.broadcast(sets) if longs <= BROADCAST_SKETCH_LONGS else sets
 
     # A member that links with the centre is out of reach for one at twice that distance.
     reach = 2 * (100 - percent) / 100 + 1e-9
@@ -234,7 +253,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
     links, near, held = [], [], []
     for _ in range(ROUNDS):
         to_centre = shared.where("set_id <> centre").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
-        to_centre = written(_sketched(to_centre, sets, percent), "centre-distances")
+        to_centre = written(_sketched(to_centre, sketches, percent), "centre-distances")
         links.append(written(_linked(to_centre.where("may_link"), sets, texts, words, percent), "centre-links"))
         known = to_centre.join(links[-1].withColumn("linked", F.lit(True)), ["a", "b"], "left")
         known = known.select(F.col("a").alias("centre"), F.col("b").alias("set_id"), "distance", F.coalesce("linked", F.lit(False)).alias("linked"))
@@ -246,7 +265,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
 
     chosen = held.groupBy("entry", "centre").agg(F.array(F.min("set_id"), F.max("set_id")).alias("two"))
     asked = near.join(chosen, ["entry", "centre"]).select("x", F.explode("two").alias("y")).select(*pair("x", "y")).distinct()
-    asked = written(_sketched(asked, sets, percent).where("may_link"), "chosen-pairs")
+    asked = written(_sketched(asked, sketches, percent).where("may_link"), "chosen-pairs")
     links.append(written(_linked(asked, sets, texts, words, percent), "chosen-links"))
 
     roots = written(connected_components(reduce(DataFrame.union, links)), "roots")
@@ -258,7 +277,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
     same_entry = others.select("entry", F.col("set_id").alias("x"), F.col("root_set_id").alias("root_x")).join(others, "entry")
     rest = near.join(held, ["entry", "centre"]).select(*pair("x", "set_id"))
     rest = rest.union(same_entry.where("x < set_id and root_x <> root_set_id").select(*pair("x", "set_id"))).distinct()
-    rest = written(_sketched(rest, sets, percent).where("may_link"), "other-pairs")
+    rest = written(_sketched(rest, sketches, percent).where("may_link"), "other-pairs")
     links = reduce(DataFrame.union, links, _linked(rest, sets, texts, words, percent))
 
     roots = connected_components(links)
