@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from luftgeld.llm.near_duplicates import index_entries, near_duplicate_groups, without_near_duplicates
+from luftgeld.llm.near_duplicates import _different_bits, index_entries, near_duplicate_groups, parity_sketch, without_near_duplicates
 
 SEPARATORS = " \t\n\v\f\r"
 
@@ -101,3 +101,17 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_no_documents(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_sketches_never_differ_in_more_bits_than_the_sets_in_members(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for size, other in [(1, 1), (300, 300), (510, 515), (1000, 1100), (1100, 1000), (4000, 5000), (400, 9000), (9000, 400)]:
+        pool = rng.integers(0, 2**64, size + other, dtype=np.uint64)
+        a, b = np.unique(pool[:size]), np.unique(pool[size // 5 : size // 5 + other])
+        apart = len(np.setxor1d(a, b))
+        rows.append((parity_sketch(a).tolist(), parity_sketch(b).tolist(), apart))
+    found = spark.createDataFrame(rows, "a array<long>, b array<long>, apart long")
+    found = found.select(_different_bits("a", "b").alias("bits"), "apart").collect()
+    assert all(r.bits is not None and r.bits <= r.apart for r in found)
+    assert all(r.bits > r.apart / 2 for r in found[1:6])
