@@ -1,12 +1,15 @@
 """Licence scan by canonical digest, in Spark expressions only.
 
 Whole texts, and each line as a text of its own, are brought to a canonical
-form: lower case, no punctuation, no copyright lines, one spelling.  Their
-digests are joined with those of known licence texts.
+form: lower case, no punctuation, no copyright lines, one spelling, no names of
+holders.  Their digests are joined with those of known licence texts: short
+notices and the full texts in the folder licence_texts.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,17 @@ KNOWN_LICENCES = [
 
 # Spellings that mean the same, as pattern and replacement.
 SPELLINGS = [("licenc", "licens"), ("sub licens", "sublicens"), ("merchantibility", "merchantability"), ("per cent", "percent"), ("copyright owner", "copyright holder")]
+# Where the terms of short licences begin; titles and copyright notices stand before it.
+TERMS = "permission is hereby granted|permission to use|redistribution and use in source"
+# Parts of a canonical form that differ between copies of one licence, as pattern and replacement.
+PARTS = [
+    (rf"^.{{0,200}}?(?={TERMS})", ""),
+    (r" (?:\d|[a-d]|[iv]+) (?=redistributions (?:of|in) |neither the name |the names? of )", " "),
+    (r"neither the names? of .{1,150}? nor the names? of (?:its|their|the|any) contributors", "neither holder nor contributors"),
+    (r"software is provided by .{1,150}? as is", "software is provided by the holder as is"),
+    (r"in no event shall .{1,150}? be liable", "in no event shall the holder be liable"),
+    (r" (?:51 franklin st(?:reet)?|59 temple pl(?:ace)?|675 mass ave)(?: fifth floor| suite \d+)? (?:boston|cambridge) ma \d{5}(?: \d{4})?(?: usa)?| https? (?:www )?fsf org", ""),
+]
 # Every licence text has one of these, whatever its punctuation or spelling.
 STEMS = ("licen", "permission", "redistribut", "warrant")
 
@@ -47,17 +61,33 @@ def _has_stem(text: Column) -> Column:
 
 def canonical(text: Column) -> Column:
     """The form in which texts that state the same licence are equal."""
-    form = F.regexp_replace(F.lower(text), r"(?m)^.*(?:copyright|©|\(c\))[^\n]*\d{4}.*$|^\W*all rights reserved\W*$", " ")
+    form = F.regexp_replace(F.lower(text), f"(?={TERMS})", "\n")
+    # A longer line is a text without line breaks, not a notice.
+    form = F.regexp_replace(form, r"(?m)^.{0,300}(?:copyright|©|\(c\)).{0,300}\d{4}.{0,300}$|^\W*all rights reserved\W*$", " ")
     form = F.trim(F.regexp_replace(form, r"[^\p{L}\p{N}]+", " "))
     for other, one in SPELLINGS:
         form = F.replace(form, F.lit(other), F.lit(one))
-    return form
+    for pattern, one in PARTS:
+        form = F.regexp_replace(form, pattern, one)
+    return F.trim(form)
+
+
+def licence_texts() -> list[tuple[str, str]]:
+    """(licence, text) of the full texts, also without what follows the terms,
+    with the notice at their end filled in, and without line breaks."""
+    found = []
+    for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        text = path.read_text("utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        forms = {text, terms, terms + end, text.replace("Copyright [yyyy] [name of copyright owner]", "")}
+        found += [(path.stem, form) for one in forms for form in (one, " ".join(one.split()))]
+    return found
 
 
 def licence_digests(spark: SparkSession, known: list[tuple[str, str]] | None = None) -> DataFrame:
     """(digest, licence) of known texts; one that lacks every stem is refused,
     as the scan would not look at it."""
-    known = KNOWN_LICENCES if known is None else known
+    known = [*KNOWN_LICENCES, *licence_texts()] if known is None else known
     if bad := [name for name, text in known if not any(stem in text.lower() for stem in STEMS)]:
         raise ValueError(f"no stem of a licence text in {bad}")
     texts = spark.createDataFrame(known, "licence string, known string")

@@ -133,6 +133,25 @@ def test_licences_despite_their_form(spark):
     assert {r.doc_id: (r.licences, r.whole_text) for r in rows if r.licences} == {6: ("0BSD", True), 7: ("CC-BY-4.0,MIT", False)}
 
 
+def test_whole_licence_texts(spark):
+    texts = {}
+    for name, text in licences.licence_texts():
+        texts.setdefault(name, text)
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"} <= texts.keys()
+    names = sorted(texts)
+    rows = [(i, texts[name].upper()) for i, name in enumerate(names)]
+    # The people and companies are made up.
+    short = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"]
+    rows += [(100 + i, f"The {name} License\n\nCopyright (c) 2019, 2021 Some Company\nCopyright (c) Other Person\nAll rights reserved.\n\n" + texts[name]) for i, name in enumerate(short)]
+    rows += [(200 + i, " ".join(f"{name} License Copyright (c) 2020 Some Person {texts[name]}".split())) for i, name in enumerate(short)]
+    rows += [(300, texts["BSD-3-Clause"].replace("the copyright holder nor", "Some Company nor").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* "))]
+    rows += [(301, texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Some Company")), (302, texts["GPL-2.0-only"].partition("END OF TERMS")[0]), (303, " ".join(texts["GPL-3.0-only"].split()))]
+    cut = [(400 + i, texts[name][: len(texts[name]) // 2]) for i, name in enumerate(names)]
+    expected = dict(enumerate(names)) | {n + i: name for n in (100, 200) for i, name in enumerate(short)} | {300: "BSD-3-Clause", 301: "Apache-2.0", 302: "GPL-2.0-only", 303: "GPL-3.0-only"}
+    found = licences.scan_licences(frame(spark, rows + cut), licences.licence_digests(spark)).where("whole_text").collect()
+    assert {r.doc_id: r.licences for r in found} == expected
+
+
 def test_languages_are_learned(spark):
     words = {"aa": "the of and with that from this", "bb": "der die und mit das von nicht"}
     rows = [(i, " ".join((words[lang].split() * 9)[i % 5 : 20 + i % 7]), lang) for i in range(400) for lang in words]
