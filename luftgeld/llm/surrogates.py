@@ -41,11 +41,27 @@ NAMES = {
     },
 }
 
+# National phone numbers: with a leading 0 as in France, Switzerland, Germany and
+# Britain, with nine digits as in Spain, and with ten as in North America.  The
+# blanks may be protected ones.  Longer rows of groups, dates and amounts of
+# money are no phone numbers; nine digits without any blank are not told from others.
+_BLANK = "[ \u00a0\u202f]"
+_NATIONAL = "|".join([
+    rf"0[1-9](?<pair>{_BLANK}|[.-]|)\d{{2}}(?:\k<pair>\d{{2}}){{3}}",
+    rf"(?:\(0[1-9]\d{{0,4}}\){_BLANK}?|0[1-9]\d{{1,4}}(?:{_BLANK}?[/-]{_BLANK}?|{_BLANK}))(?:\d{{6,8}}|\d{{3,4}}(?:{_BLANK}|-)\d{{3,4}}|\d{{2,4}}(?:(?:{_BLANK}|-)\d{{2,4}}){{2,3}})",
+    r"0[1-9]\d{8,9}",
+    rf"[6-9]\d{{2}}(?<group>{_BLANK}|-)\d{{3}}\k<group>\d{{3}}",
+    rf"[6-9]\d{{2}}(?<two>{_BLANK}|[.-])\d{{2}}\k<two>\d{{2}}\k<two>\d{{2}}",
+    rf"[2-9]\d{{2}}{_BLANK}\d{{3}}(?:{_BLANK}|-)\d{{4}}",
+])
+_MONEY = r"[€$£%]|(?:EUR|CHF|USD|GBP|[Ee]uros?|[Ff]rancs?|Franken|[Dd]ollars?|francos)\b"
+
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 PATTERNS = {
     "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)",
+    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
+    rf"|(?<![\p{{L}}\d])(?<!\d[ \u00a0\u202f.,/:-])(?<!(?:[€$£]|EUR|CHF|USD|GBP){_BLANK}?)(?:{_NATIONAL})(?!\d|[ \u00a0\u202f.,/:-]\d|{_BLANK}?(?:{_MONEY}))",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "name": rf"(?=[{''.join(sorted({t[0] for t in _TITLE.split('|')}))}])(?<!\p{{L}})(?:{_TITLE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
@@ -56,7 +72,7 @@ ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 def _may_hold_entities() -> Column:
     """True for every text with an entity and few others; it takes a tenth of
     the time of the search itself."""
-    return F.contains("text", F.lit("@")) | F.col("text").rlike(r"[0-9][0-9.() -]{5}") | F.col("text").rlike(PATTERNS["name"])
+    return F.contains("text", F.lit("@")) | F.col("text").rlike("[0-9][0-9.()/ \u00a0\u202f-]{5}") | F.col("text").rlike(PATTERNS["name"])
 
 
 def _number(digest: Column, start: int, most: int) -> Column:
@@ -79,7 +95,7 @@ def _entities(mentions: DataFrame) -> DataFrame:
     """(mention, kind, entity, head, tail): what a mention means, and of its
     digits those that the surrogate keeps."""
     mention = F.col("mention")
-    country = F.regexp_extract(mention, r"^\+\d{1,3}(?=[ .(-])", 0)
+    country = F.regexp_extract(mention, r"^\+\d{1,3}(?=[ .(-])|^\(?0[1-9]", 0)
     entity = (
         F.when(F.col("kind") == "mail", F.lower(mention))
         .when(F.col("kind") == "ip", mention)

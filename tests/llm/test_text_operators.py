@@ -94,6 +94,24 @@ def test_personal_data_gets_consistent_surrogates(spark):
     assert surrogates.with_surrogates(documents, "other").where("doc_id = 10").first().text != got[10]
 
 
+def test_national_phone_numbers(spark):
+    # All numbers are made up.
+    phones = ["06 12 34 56 78", "06.12.34.56.78", "0612345678", "06\u00a012\u00a034\u00a056\u00a078", "079 123 45 67", "044/123 45 67", "030 1234567", "(030) 1234567", "030 / 123 45 67", "030-1234567"]
+    phones += ["0171 2345678", "089 12 34 56 78", "020 7946 0958", "07911 123456", "612 345 678", "612 34 56 78", "912-345-678", "555 123 4567", "555-123-4567", "(555) 123-4567"]
+    others = ["01.02.2026", "01/02/2026 12:30", "2026 01 02", "1 612 345 678", "612 345 678 901", "612 345 678 €", "CHF 612 345 678", "012 34 56", "01 02 03 04 05 06 07", "100 200 300", "0.612345678", "3.14159 26535", "v06.12.34", "12 34 56 78", "ISBN 978-3-16-148410-0", "10 000 000"]
+    rows = [(i, f"Tel. {text}, or later.") for i, text in enumerate(phones + others)]
+    got = {r.doc_id: r.text for r in surrogates.with_surrogates(frame(spark, rows), "key").collect()}
+    for i, text in rows:
+        if i < len(phones):
+            assert got[i] != text and re.sub(r"\d", "9", got[i]) == re.sub(r"\d", "9", text), text
+            assert not text[5:].lstrip("(").startswith("0") or got[i][5:].lstrip("(")[:2] == text[5:].lstrip("(")[:2]
+        else:
+            assert got[i] == text
+    assert {r.kind for r in spark.createDataFrame([("078-05-1120",)], "m string").select(surrogates._kind(surrogates.F.col("m")).alias("kind")).collect()} == {"ssn"}
+    same = {re.sub(r"\D", "", got[phones.index(p)]) for p in phones[:4]}
+    assert len(same) == 1
+
+
 def test_distinct_entities_stay_distinct(spark):
     names = spark.range(3000).selectExpr("'name' kind", "'latin-f' form", "concat('N', id) entity")
     hosts = spark.range(3000).selectExpr("'ip' kind", "'' form", "concat_ws('.', 10, 0, id div 256, id % 256) entity")
