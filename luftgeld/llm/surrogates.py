@@ -22,22 +22,23 @@ TITLES = {
     "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Signora", "Госпожа", "Κυρία"],
     "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Signor", "Господин", "Κύριος"],
 }
-# Made-up people by script and gender; the last list of a script has family names.
+# Made-up people by script and gender: given names, and the starts, vowels, closes
+# and ends from which family names are built: more than 300 million people each.
 NAMES = {
     "latin": {
         "f": ["Alva", "Berit", "Clea", "Doria", "Elin", "Fenja", "Gesa", "Hilka"],
         "m": ["Arvid", "Bero", "Corin", "Dario", "Elmo", "Falk", "Gero", "Hanno"],
-        "family": ["Arden", "Brill", "Corvin", "Dahlem", "Elmar", "Fenn", "Garlin", "Holm", "Irving", "Jorn", "Kestrel", "Lund"],
+        "family": ["b d f g h j k l m n p r s t v w br dr gr kr tr st", "a e i o u", "l n r s", {"f": "a berg by dal en er feld holm in mann sen stad", "m": "a berg by dal en er feld holm in mann sen stad"}],
     },
     "cyrillic": {
         "f": ["Алина", "Дарья", "Ирина", "Майя"],
         "m": ["Артём", "Денис", "Игорь", "Макар"],
-        "family": ["Беляк", "Громыко", "Довгань", "Коваль", "Лысенко", "Марченко"],
+        "family": ["б в г д ж з к л м н п р с т ф х ч ш бр гр др кр", "а е и о у", "й л н р", {"f": "дова кина лева мова нина рова сина това", "m": "дов кин лев мов нин ров син тов"}],
     },
     "greek": {
         "f": ["Δάφνη", "Ελένη", "Ζωή", "Ιόλη"],
         "m": ["Δήμος", "Ερμής", "Ζήνων", "Ιάσων"],
-        "family": ["Βάλλας", "Γαλάνης", "Δούκας", "Λάμπρου", "Μάνου", "Ρήγας"],
+        "family": ["β γ δ ζ θ κ λ μ ν π ρ σ τ φ χ βρ γρ δρ κρ πρ τρ στ", "α ε ι ο υ", "λ ν ρ μ", {"f": "ίδου άκη έλλη οπούλου", "m": "ίδης άκης έλλης όπουλος"}],
     },
 }
 
@@ -84,6 +85,22 @@ def _pick(names: list[str], digest: Column, start: int) -> Column:
     return F.element_at(F.array(*map(F.lit, names)), (_number(digest, start, len(names)) + 1).cast("int"))
 
 
+def _family_name(script: str, gender: str, digest: Column) -> Column:
+    """A family name of three syllables and an end, all from one digest."""
+    *sounds, ends = NAMES[script]["family"]
+    starts, vowels, closes = (x.split() for x in sounds)
+    open_, closed = [a + b for a in starts for b in vowels], [a + b + c for a in starts for b in vowels for c in closes]
+    pick = lambda parts, start: F.get(F.split(F.lit(" ".join(parts)), " "), _number(digest, start, len(parts)).cast("int"))
+    return F.initcap(F.concat(pick(closed, 13), pick(open_, 25), pick(closed, 37), pick(ends[gender].split(), 49)))
+
+
+def _second_name(script: str, rank: Column) -> Column:
+    """A name with a syllable for each digit of a rank, another for every rank."""
+    starts, vowels, *_ = NAMES[script]["family"]
+    syllables = F.array(*[F.lit(a + vowels.split()[i % 5]) for i, a in enumerate(starts.split()[:10])])
+    return F.initcap(F.array_join(F.transform(F.split(rank.cast("string"), ""), lambda d: F.get(syllables, d.cast("int"))), ""))
+
+
 def _kind(mention: Column) -> Column:
     kind = F.lit(None)
     for name in ("name", "card", "ssn", "phone", "ip", "mail"):
@@ -124,7 +141,7 @@ def _draft(digest: Column) -> Column:
     )
     for script, people in NAMES.items():
         for gender in "fm":
-            person = F.concat_ws(" ", _pick(people[gender], digest, 1), _pick(people["family"], digest, 13))
+            person = F.concat_ws(" ", _pick(people[gender], digest, 1), _family_name(script, gender, digest))
             draft = F.when(F.col("form") == f"{script}-{gender}", person).otherwise(draft)
     return digits, size, draft
 
@@ -139,13 +156,17 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     start = _number(F.sha2(F.concat_ws("\x01", F.lit(key), "draft"), 256), 1, 10_000)
     ranked = drafted.withColumns({"rank": rank, "start": start})
     more = lambda most: F.when(F.col("rank") >= most, F.concat(F.lit("-"), F.floor(F.col("rank") / most).cast("string"))).otherwise("")
+    # People with one draft, which are few, get a second family name.
+    second = F.lit("")
+    for script in NAMES:
+        second = F.when(F.startswith("form", F.lit(script)), _second_name(script, F.col("rank"))).otherwise(second)
     return ranked.select(
         "kind",
         "form",
         "entity",
         F.when(F.col("kind") == "mail", F.concat("draft", more(1), F.lit("@post.example")))
         .when(F.col("kind") == "ip", F.concat("draft", F.lit("."), ((F.col("start") + F.col("rank")) % 256).cast("string"), more(256)))
-        .when(F.col("kind") == "name", F.concat("draft", more(1)))
+        .when(F.col("kind") == "name", F.when(F.col("rank") > 0, F.concat_ws("-", "draft", second)).otherwise(F.col("draft")))
         .otherwise(F.concat("draft", F.lpad(((F.col("start") + F.col("rank")) % 10_000).cast("string"), 4, "0"), more(10_000)))
         .alias("surrogate"),
     )

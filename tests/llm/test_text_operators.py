@@ -120,6 +120,19 @@ def test_distinct_entities_stay_distinct(spark):
     assert found.select("kind", "surrogate").distinct().count() == 15_000
 
 
+def test_many_people_keep_the_form_of_a_name(spark):
+    from pyspark.sql import functions as F
+
+    forms = F.array(*[F.lit(f"{script}-{gender}") for script in surrogates.NAMES for gender in "fm"])
+    people = spark.range(120_000).select(F.lit("name").alias("kind"), F.get(forms, (F.col("id") % 6).cast("int")).alias("form"), F.concat(F.lit("N"), "id").alias("entity"))
+    found = surrogates.surrogates(people, "key").cache()
+    assert found.select("surrogate").distinct().count() == 120_000
+    assert found.where(~F.col("surrogate").rlike(r"^\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}+(-\p{Lu}\p{Ll}+)?$")).count() == 0
+    assert found.where(F.contains("surrogate", F.lit("-"))).count() < 10
+    ranks = spark.range(3000).select(surrogates._second_name("greek", F.col("id")).alias("name"))
+    assert ranks.distinct().count() == 3000
+
+
 def test_secret_places(spark):
     hexes, key = "0123456789abcdef" * 2, "AKIA" + "X7" * 8
     texts = [*ODD, (6, f"é PassWord = '{hexes}' and {key}; token: short api_key:abc secret=token:abcdef"), (7, "aB3" + "xQ9/zT4kLm+W" * 4), (8, "internationalizationcommittee_members")]
