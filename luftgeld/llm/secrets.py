@@ -2,7 +2,7 @@
 with Spark expressions only.
 
 Long runs of key characters are scored by two character Markov models, one of
-random strings and one of ordinary words.  A run is reported where the random
+random strings and one of ordinary words and identifiers.  A run is reported where the random
 model explains it better by a clear margin.  The models are bigram counts of
 labelled samples.
 """
@@ -36,9 +36,40 @@ RANDOM_STRINGS = 4000
 SAMPLE_DOCUMENTS = 2000
 
 
+def _identifiers(words: Column) -> Column:
+    """Paths, file names, names from code and rulers, made of neighbouring words
+    and of numbers that depend on them."""
+
+    def made(word: Column, i: Column) -> Column:
+        after = lambda n: F.coalesce(F.get(words, i + n), word)
+        one, two, three = F.lower(word), F.lower(after(1)), F.lower(after(2))
+        number = F.pmod(F.xxhash64(word, i), F.lit(1000)).cast("string")
+        year = (F.pmod(F.xxhash64(word, i), F.lit(50)) + 1980).cast("string")
+        month = F.lpad((F.pmod(F.xxhash64(i, word), F.lit(12)) + 1).cast("string"), 2, "0")
+        forms = [
+            F.concat(F.lit("/"), F.concat_ws("/", one, two, three)),
+            F.concat_ws("_", one, two, year),
+            F.concat(one, F.initcap(two), F.initcap(three)),
+            F.concat_ws("/", one, year, month, F.concat_ws("-", two, three)),
+            F.concat(F.initcap(one), F.initcap(two), number),
+            F.concat_ws("-", one, F.concat(F.lit("v"), number), year, month),
+            F.concat_ws("_", F.upper(one), F.upper(two), number),
+            F.concat(F.lit("/"), F.concat_ws("/", one, number, F.concat(two, F.initcap(three)))),
+            F.concat(F.initcap(one), F.initcap(two), F.initcap(three), F.initcap(after(3))),
+            F.repeat(F.substring(F.lit("-=_/+"), F.pmod(F.xxhash64(word, i), F.lit(5)).cast("int") + 1, F.lit(1)), F.lit(8)),
+        ]
+        choice, form = F.pmod(F.xxhash64(i, word, F.lit(1)), F.lit(len(forms))), F.lit(None)
+        for n, one_form in enumerate(forms):
+            form = F.when(choice == n, one_form).otherwise(form)
+        return form
+
+    return F.transform(words, made)
+
+
 def labelled_samples(documents: DataFrame) -> DataFrame:
     """(sample, random): hashes written in base 64, in hex and in capitals, and
-    the ASCII words of a sample of documents, chosen by a hash of the text."""
+    the ASCII words of a sample of documents, chosen by a hash of the text, with
+    identifiers made of them."""
     spark = documents.sparkSession
     digest = F.unhex(F.sha2(F.concat(F.lit("sample "), F.col("id").cast("string")), 256))
     form = F.when(F.col("id") % 4 == 0, F.lower(F.hex(digest))).when(F.col("id") % 4 == 1, F.conv(F.substring(F.hex(digest), 1, 15), 16, 36))
@@ -46,7 +77,9 @@ def labelled_samples(documents: DataFrame) -> DataFrame:
     total = documents.count()
     chosen = documents.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < 1_000_003 * SAMPLE_DOCUMENTS / max(total, 1))
     words = F.regexp_extract_all("text", F.lit(r"(?<![\w+/=-])[A-Za-z_-]{3,}+(?![\w+/=])"), F.lit(0))
-    return strings.union(chosen.select(F.explode_outer(words).alias("sample"), F.lit(False).alias("random")).where("sample is not null"))
+    chosen = chosen.select(words.alias("words")).withColumn("some", F.filter("words", lambda _, i: i % 4 == 0))
+    ordinary = F.concat("words", _identifiers(F.col("some")))
+    return strings.union(chosen.select(F.explode_outer(ordinary).alias("sample"), F.lit(False).alias("random")).where("sample is not null"))
 
 
 def _places(run: Column) -> Column:

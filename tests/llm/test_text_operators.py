@@ -164,6 +164,20 @@ def test_licences_despite_their_form(spark):
     assert {r.doc_id: (r.licences, r.whole_text) for r in rows if r.licences} == {6: ("0BSD", True), 7: ("CC-BY-4.0,MIT", False)}
 
 
+def test_ordinary_identifiers_are_no_secrets(spark):
+    from pyspark.sql import functions as F
+
+    text = "Install the latest version of this package and read the user guide before you make a request; every document has a title, an index, some quick examples and a profile of its author in the public archive"
+    documents = frame(spark, [(i, " ".join(text.split()[i % 9 :])) for i in range(400)])
+    ratios = secrets.likelihood_ratios(secrets.labelled_samples(documents))
+    held = ["/docs/user/guide/install", "user_profile_version_2024", "/blog/2021/11/how-to-read-the-archive", "/api/v2/documents/48213/titles", "getDocumentTitleAndIndex", "QuickRequestProfileExample", "2024-01-15-release-notes-draft", "=" * 40, "-" * 40]
+    found = secrets.find_secrets(frame(spark, [(i, f"See {run} there") for i, run in enumerate(held)]), ratios)
+    assert [r.text for r in found.where(F.size("spans") > 0).collect()] == []
+    # Random strings are still found, also short ones.
+    strings = spark.range(500).selectExpr("substring(base64(unhex(sha2(concat('held out ', id), 256))), 1, 20) run")
+    assert strings.where(secrets.ratio_of(F.col("run"), ratios) >= secrets.LEAST_RATIO).count() >= 490
+
+
 def test_whole_licence_texts(spark):
     texts = {}
     for name, text in licences.licence_texts():
