@@ -119,7 +119,7 @@ class Shard:
         self.weight = self.rarity[term] * times * (K1 + 1) / (times + norm[self.holder])
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Unused documents by falling BM25 score for the seed, then the others."""
+        """The other unused documents by falling BM25 score for the seed."""
         terms = np.unique(self.documents[seed][1][self.used[seed] :])
         if len(terms) > QUERY_TERMS:
             terms = terms[np.argpartition(-self.rarity[terms], QUERY_TERMS)[:QUERY_TERMS]]
@@ -128,6 +128,7 @@ class Shard:
             held = slice(self.first[term], self.first[term + 1])
             scores[self.holder[held]] += self.weight[held]
         unused = np.flatnonzero(self.left)
+        unused = unused[unused != seed]
         return unused[np.argsort(-scores[unused], kind="stable")]
 
     def take(self, document: int, tokens: int, offset: int) -> tuple:
@@ -141,10 +142,10 @@ class Shard:
         """The pieces of one sequence of ``room`` tokens, and the document that
         was cut for its end (or the seed)."""
         size, cut = room, seed
+        ranked = self.neighbours(seed) if self.left[seed] < room else None
         pieces = [self.take(seed, int(min(self.left[seed], room)), 0)]
         room -= pieces[0][2]
         if room:
-            ranked = self.neighbours(seed)
             sizes, at = self.left[ranked], 0
             while room and len(fits := np.flatnonzero(sizes[at:] <= room)):
                 at += fits[0] + 1

@@ -102,10 +102,10 @@ def _step(states: DataFrame, edges: DataFrame) -> DataFrame:
     return met.select("word", "n", "path", further.alias("position"), F.col("child").alias("node"), F.lit(1).alias("edits"), "target")
 
 
-def _trie_neighbours(words: DataFrame, longest: int) -> DataFrame:
+def _trie_neighbours(words: DataFrame, shortest: int, longest: int) -> DataFrame:
     """(word, n, target) for words that are one edit apart, once or more."""
     found, carried = [], None
-    for depth in range((MIN_LETTERS - 1) // 2, longest + 1):
+    for depth in range((shortest - 1) // 2, longest + 1):
         paths = _paths(words, depth)
         states = paths.select("word", "n", "path", F.lit(depth).alias("position"), "node", F.lit(0).alias("edits"))
         if carried is not None:
@@ -129,8 +129,10 @@ def _long_neighbours(words: DataFrame) -> DataFrame:
 def neighbours(words: DataFrame) -> DataFrame:
     """(word, n, near) for the distinct words (word, n) that have others at one
     edit; ``near`` lists these as (less, word), less being minus their n."""
-    longest = words.agg(F.max(F.length("word"))).first()[0] or 0
-    pairs = _trie_neighbours(words.where(F.length("word") < LONG), min(longest, LONG - 1))
+    shortest, longest = words.select(F.length("word").alias("n")).agg(F.min("n"), F.max("n")).first()
+    if longest is None:
+        shortest = longest = 1
+    pairs = _trie_neighbours(words.where(F.length("word") < LONG), min(shortest, LONG - 1), min(longest, LONG - 1))
     if longest >= LONG:
         pairs = pairs.union(_long_neighbours(words.where(F.length("word") >= LONG - 1)))
     # Hashes stand for nodes, so what is found is checked letter by letter.
