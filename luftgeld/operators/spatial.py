@@ -195,3 +195,63 @@ def station_series_map(stations: DataFrame, readings: DataFrame) -> DataFrame:
     series = names.where("key <> ''").groupBy("key").agg(F.array_sort(F.collect_list("name")).alias("series"))
     keyed = stations.select("station", series_key("station").alias("key"))
     return keyed.join(series, "key", "left").select("station", F.coalesce("series", F.array().cast("array<string>")).alias("series"))
+
+
+def _one_letter_less(key: str) -> Column:
+    """A key and all that it can become by losing one letter."""
+    shorter = F.transform(
+        F.sequence(F.lit(1), F.length(key)),
+        lambda i: F.concat(F.substring(key, F.lit(1), i - 1), F.substring(key, i + 1, F.length(key))),
+    )
+    return F.explode(F.array_distinct(F.concat(F.array(key), shorter)))
+
+
+def misspelt_series_match(stations: DataFrame, series: DataFrame) -> DataFrame:
+    """(station, series) for names exactly one typing error apart: one character
+    inserted, removed or replaced, whatever their case, umlauts and accents.
+
+    ``stations`` has a column station, ``series`` a column series.  Two keys one
+    error apart are equal after each loses at most one letter, so both are
+    indexed by these forms; pairs that meet there are compared exactly."""
+    named = stations.select("station").distinct().withColumn("station_key", series_key("station")).where("station_key <> ''")
+    written = series.select("series").distinct().withColumn("key", series_key("series")).where("key <> ''")
+    left = named.select("station_key").distinct().select("station_key", _one_letter_less("station_key").alias("form"))
+    right = written.select("key").distinct().select("key", _one_letter_less("key").alias("form"))
+    near = left.join(right, "form").where(F.levenshtein("station_key", "key", 1) == 1).select("station_key", "key").distinct()
+    return near.join(named, "station_key").join(written, "key").select("station", "series")
+
+
+def idw_cross_validation(
+    stations: DataFrame, yearly: DataFrame, neighbours: tuple[int, ...] = (2, 4, 8), powers: tuple[int, ...] = (1, 2, 3)
+) -> DataFrame:
+    """How well the other stations predict a station's yearly values, for each
+    number of neighbours and power of the distance.
+
+    ``stations``: station, series_name, lat, lon.  ``yearly``: series_name,
+    pollutant, year, value.  A single search for one station more than the most
+    neighbours serves all settings, as the station itself is among them or has
+    enough others at its place.  The rules are those of
+    :func:`idw_from_neighbours`; missing estimates do not count."""
+    located = stations.where("lat is not null and lon is not null")
+    targets = located.select(F.col("station").alias("target"), "lat", "lon")
+    found = nearest_stations(targets, located, k=max(neighbours) + 1, target_key="target").where("station <> target")
+    order = Window.partitionBy("target").orderBy("rank")
+    ranked = found.select(
+        "target", "series_name", "distance", F.row_number().over(order).alias("rank"), (F.min("distance").over(Window.partitionBy("target")) == 0).alias("exact")
+    )
+    known = yearly.where("value is not null")
+    own = located.select(F.col("station").alias("target"), "series_name").join(known.withColumnRenamed("value", "own"), "series_name").drop("series_name")
+    compared = ranked.join(known, "series_name").join(own, ["target", "pollutant", "year"])
+
+    settings = [(k, power) for k in neighbours for power in powers]
+    estimates = []
+    for k, power in settings:
+        weight = F.when((F.col("rank") <= k) & (F.col("distance") > 0), F.pow("distance", F.lit(-float(power))))
+        estimate = F.try_divide(F.sum(weight * F.col("value")), F.sum(weight))
+        at_place = F.max(F.when((F.col("rank") == 1) & F.col("exact"), F.col("value")))
+        estimates.append(F.struct(F.lit(k).alias("k"), F.lit(power).alias("power"), F.when(F.col("exact"), at_place).otherwise(estimate).alias("estimate")))
+    per_value = compared.groupBy("target", "pollutant", "year", "own", "exact").agg(F.array(*estimates).alias("e"))
+    errors = per_value.select("pollutant", "own", F.explode("e").alias("e")).select("pollutant", "e.k", "e.power", (F.col("e.estimate") - F.col("own")).alias("error"))
+    return errors.where("error is not null").groupBy("pollutant", "k", "power").agg(
+        F.count("*").alias("n_estimates"), F.avg(F.abs("error")).alias("mean_abs_error"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse")
+    )

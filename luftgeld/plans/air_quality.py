@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from luftgeld.operators import air_quality as ops
-from luftgeld.plans.spatial import DEFAULT_YEAR, geocoded, pollution_surface
-from luftgeld.session import run_dir
+from luftgeld.operators import readings as rd
+from luftgeld.operators import spatial as sp
+from luftgeld.operators import temporal
+from luftgeld.plans.readings import CALENDAR_CTE
+from luftgeld.plans.spatial import DEFAULT_POLLUTANT, DEFAULT_YEAR, geocoded, pollution_surface, station_positions
+from luftgeld.session import materialize, run_dir
 from luftgeld.sources import json_landings as js
 from luftgeld.sources.files import write_table
 from luftgeld.sources.landed import read_landed
@@ -43,6 +48,18 @@ def air_quality_api_vs_idw(spark: SparkSession, folder: str, year: int = DEFAULT
     return ops.air_quality_api_vs_idw(municipality_current_air_quality(spark, folder), idw)
 
 
+def measurement_last_station_reading(spark: SparkSession, folder: str, pollutant: str = DEFAULT_POLLUTANT) -> DataFrame:
+    """Each measurement beside the last reading that the nearest station had by
+    that day."""
+    asked = materialize(measurements(spark, folder).select("response_id", "item_no", "lat", "lon", "measured_at", "pm2_5"))
+    points = asked.select("lat", "lon").distinct().withColumn("point", F.struct("lat", "lon"))
+    nearest = sp.nearest_stations(points, station_positions(spark, folder), k=1, target_key="point")
+    readings = read_landed(spark, folder, "readings").where(F.col("pollutant") == pollutant)
+    return temporal.measurement_last_station_reading(
+        asked, nearest.select("point.lat", "point.lon", "station", "series_name"), rd.reading_calendar(readings)
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names)
 # stating each result independently of the Spark plan; tests compare both.
 
@@ -93,3 +110,14 @@ SELECT lat, lon, CAST(timezone('UTC', measured_at) AS DATE) AS day, count(*) AS
        avg(pm2_5) AS mean_pm2_5, avg(no2) AS mean_no2
 FROM landing GROUP BY ALL
 """
+
+# Takes the nearest station of each point from a view nearest (lat, lon, station, series_name).
+MEASUREMENT_LAST_STATION_READING_SQL = CALENDAR_CTE + LANDING_CTE.replace("WITH", ",", 1) + """
+, daily AS (
+    SELECT station AS series_name, day, arg_max(value, (received_at, value)) AS value
+    FROM calendar WHERE pollutant = 'PM2.5' AND value IS NOT NULL GROUP BY ALL
+)
+SELECT l.response_id, l.item_no, l.measured_at, l.pm2_5, n.station, d.day AS reading_day, d.value AS reading
+FROM landing l LEFT JOIN nearest n ON l.lat = n.lat AND l.lon = n.lon
+ASOF LEFT JOIN daily d ON n.series_name = d.series_name AND l.measured_at::DATE >= d.day
+"""

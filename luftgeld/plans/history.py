@@ -21,10 +21,10 @@ def history_ingest(spark: SparkSession, folder: str, out_dir: str | None = None)
     files = read_landed(spark, folder, "history_files")
     target = out_dir or run_dir(spark, "history_ingest")
     write_table(hs.history_files_without_header(files), f"{target}/files_without_header")
-    write_table(hs.history_long(files), f"{target}/daily_values", partition_by=["pollutant"])
-    return spark.read.parquet(f"{target}/daily_values").select(
-        "file_id", "line_no", "pollutant", "station", "day_text", "day", "value"
-    )
+    values = hs.history_long(files)
+    write_table(values, f"{target}/daily_values", partition_by=["pollutant"])
+    # With the schema, a pollutant named by digits stays text.
+    return spark.read.schema(values.schema).parquet(f"{target}/daily_values").select(values.columns)
 
 
 def history_readings_reconcile(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from luftgeld.functions.numbers import INTEGER_PATTERN
+from luftgeld.functions.text import strip_ws
+from luftgeld.operators.reconcile import row_count_differences
 from luftgeld.operators.spatial import station_enrichment
 from luftgeld.session import materialize, run_dir
 from luftgeld.sources.delimited import json_string_or_latin1, landed_records, latin1
-from luftgeld.sources.excel import workbook_rows
+from luftgeld.sources.excel import sheet_tables, workbook_rows
 from luftgeld.sources.files import write_csv, write_table
 from luftgeld.sources.landed import read_landed
 
@@ -24,6 +27,7 @@ PREMIUM_COLUMNS = [
     "Unfalleinschluss", "Franchise", "Tariftyp", "Tarif", "Praemie",
 ]
 REGION_SHEET = "Anhang EDI Ver. über die PR"
+INSURER_SHEETS = ["Zugelassene Krankenversicherer", "zugelassene krankenversicherer"]
 
 
 def _whole(name: str, kind: str) -> Column:
@@ -85,19 +89,81 @@ def register_answers_load(spark: SparkSession, folder: str, out_dir: str | None
     return _written(rows, f"{target}/register")
 
 
+def _whole_cell(name: str, kind: str) -> Column:
+    """A whole number, which workbooks may also store with a decimal part."""
+    plain = F.regexp_replace(F.col(name), r"\..*", "")
+    return F.when(F.col(name).rlike(r"^[+-]?[0-9]+(\.0+)?\z"), plain.try_cast(kind))
+
+
+def _workbook_records(rows: DataFrame, target: str) -> DataFrame:
+    """Write the workbooks that gave no rows; return the rows of the others."""
+    rows = materialize(rows)
+    write_table(rows.where("sheet_row is null").select("workbook_id", "problem"), f"{target}/unusable_workbooks")
+    return rows.where("sheet_row is not null")
+
+
 def region_workbooks_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The premium-region sheet of every workbook that has one."""
     target = out_dir or run_dir(spark, "region_workbooks_load")
-    rows = workbook_rows(read_landed(spark, folder, "workbooks"), "workbook_id", REGION_SHEET, ["Kanton", "Region", "Gemeinde"], ("BFS-Nr.",))
-    rows = materialize(rows)
-    write_table(rows.where("sheet_row is null").select("workbook_id", "problem"), f"{target}/unusable_workbooks")
-    whole = lambda name, kind: F.when(F.col(name).rlike(r"^[+-]?[0-9]+(\.0+)?\z"), F.regexp_replace(F.col(name), r"\..*", "").try_cast(kind))
-    table = rows.where("sheet_row is not null").select(
+    workbooks = read_landed(spark, folder, "workbooks")
+    rows = _workbook_records(workbook_rows(workbooks, "workbook_id", [REGION_SHEET], ["Kanton", "Region", "Gemeinde"], ("BFS-Nr.",)), target)
+    table = rows.select(
         "workbook_id",
         "sheet_row",
-        whole("`BFS-Nr.`", "bigint").alias("bfs_nr"),
+        _whole_cell("`BFS-Nr.`", "bigint").alias("bfs_nr"),
         F.col("Kanton").alias("kanton"),
-        whole("Region", "int").alias("region"),
+        _whole_cell("Region", "int").alias("region"),
         F.col("Gemeinde").alias("gemeinde"),
     )
     return _written(table, f"{target}/fee_regions")
+
+
+def insurer_workbooks_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The insurer sheet of every workbook that has one, under either name.  Rows
+    without a whole insurer number, such as a source line, are no insurers."""
+    target = out_dir or run_dir(spark, "insurer_workbooks_load")
+    workbooks, since = read_landed(spark, folder, "workbooks"), "Zugelassen seit"
+    cells = workbook_rows(workbooks, "workbook_id", INSURER_SHEETS, ["Nummer", "Name"], ("Sitzkanton", since), dates=(since,))
+    table = _workbook_records(cells, target).select(
+        "workbook_id",
+        "sheet_row",
+        _whole_cell("Nummer", "bigint").alias("nummer"),
+        F.nullif(strip_ws("Name"), F.lit("")).alias("name"),
+        F.col("Sitzkanton").alias("seat_canton"),
+        F.col(since).try_cast("date").alias("licensed_since"),
+    )
+    return _written(table.where("nummer is not null"), f"{target}/insurers")
+
+
+def excel_sheet_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The insurer sheets of all workbooks as they are, with typed cells; a cell
+    of another kind is null."""
+    schema = T.StructType().add("Nummer", "long").add("Name", "string").add("Sitzkanton", "string").add("Zugelassen seit", "date")
+    rows, _ = sheet_tables(read_landed(spark, folder, "workbooks"), INSURER_SHEETS, schema)
+    return rows.toDF("source_file", "sheet", "row_no", "nummer", "name", "seat_canton", "licensed_since")
+
+
+def station_wgs84_file_load(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Enriched station files from a folder.  Their column WGS84_Latitude holds
+    the longitude and WGS84_Longitude the latitude; here each has its own."""
+    target = out_dir or run_dir(spark, "station_wgs84_file_load")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path).withColumn("file_id", F.xxhash64("path"))
+    names = ["Station", "Tag", "Meters_Above_Sealevel", "Locationtype", "Remarks", "WGS84_Latitude", "WGS84_Longitude"]
+    records = _reported(materialize(landed_records(files, "file_id", names)), target, "unusable_files")
+    stations = records.select(
+        F.col("Station").alias("station"),
+        F.col("Tag").alias("tag"),
+        _whole("Meters_Above_Sealevel", "int").alias("altitude_m"),
+        F.col("Locationtype").alias("location_type"),
+        F.col("Remarks").alias("remarks"),
+        F.col("WGS84_Longitude").try_cast("double").alias("lat"),
+        F.col("WGS84_Latitude").try_cast("double").alias("lon"),
+    )
+    return _written(stations, f"{target}/stations")
+
+
+def premium_delivery_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Premium rows that the landed deliveries and the release do not have in
+    common, with how often each has them."""
+    columns = [name.lower() for name in PREMIUM_COLUMNS]
+    return row_count_differences(premium_files_load(spark, folder), read_landed(spark, folder, "premiums"), columns, "n_delivered", "n_release")

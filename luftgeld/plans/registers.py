@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from luftgeld.functions.text import sql_strip
 from luftgeld.operators import premiums as prem
 from luftgeld.operators import registers as ops
+from luftgeld.operators import temporal
 from luftgeld.sources.json_landings import municipality_geocoding as geocode
 from luftgeld.sources.landed import read_landed
 
@@ -94,6 +95,13 @@ def geocode_failures(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def place_search_register_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The register versions that were valid when each place search was answered."""
+    return temporal.place_search_register_versions(
+        read_landed(spark, folder, "geocoder_responses"), read_landed(spark, folder, "communes")
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names)
 # stating each result independently of the Spark plan; tests compare both.
 
@@ -224,3 +232,10 @@ SELECT n.name,
 FROM names n LEFT JOIN positions p USING (name)
 WHERE p.lat IS NULL
 """
+
+PLACE_SEARCH_REGISTER_VERSIONS_SQL = f"""
+SELECT g.request_id, c.hist_code, c.bfs_nr, c.canton
+FROM geocoder_responses g LEFT JOIN communes c
+  ON lower({sql_strip('g.search_text')}) = lower({sql_strip('c.name')})
+ AND g.fetched_at::DATE >= c.valid_from AND (c.valid_to IS NULL OR g.fetched_at::DATE <= c.valid_to)
+"""

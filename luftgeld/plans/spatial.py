@@ -176,6 +176,14 @@ def pollution_fee_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return pol.pollution_fee_correlation(pairs.join(years, "year", "left_semi"), pollution, premiums)
 
 
+def idw_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """The error of interpolated yearly medians at the stations themselves, by
+    pollutant, number of neighbours and power."""
+    yearly = _yearly(spark, folder, None, None)
+    values = yearly.select(F.col("station").alias("series_name"), "pollutant", "year", F.col("median_value").alias("value"))
+    return sp.idw_cross_validation(station_positions(spark, folder), values)
+
+
 def station_series_map(spark: SparkSession, folder: str) -> DataFrame:
     """Register stations with the reading series that mean them."""
     return sp.station_series_map(read_landed(spark, folder, "stations"), read_landed(spark, folder, "readings"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from luftgeld.plans.readings import CALENDAR_CTE
 from luftgeld.session import run_dir
 from luftgeld.streaming import air_quality as aq
+from luftgeld.streaming import day_close
 from luftgeld.streaming import readings as rs
 
 
@@ -31,6 +32,14 @@ def aqi_daily_summary(spark: SparkSession, folder: str, out_dir: str | None = No
     return aq.daily_summary_table(spark, target)
 
 
+def readings_day_close(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the readings table into counts per day and pollutant, each day
+    published when it closes; late rows are written beside them."""
+    target = out_dir or run_dir(spark, "readings_day_close")
+    day_close.close_days(spark, folder, target, f"{target}/_checkpoint", glob="readings.parquet")
+    return day_close.all_days(spark, target)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names)
 # stating each final table independently of the streaming plan.
 
@@ -56,3 +65,8 @@ SELECT station, pollutant, year, count(*) AS n_rows, count(value) AS n_values, a
        max(value) AS max_value, max(received_at) AS last_received_at
 FROM calendar GROUP BY ALL
 """
+
+READINGS_DAY_CLOSE_SQL = CALENDAR_CTE + """
+SELECT day, pollutant, count(*) AS n_rows, count(value) AS n_values
+FROM calendar WHERE received_at::DATE - day <= 7 GROUP BY day, pollutant
+"""

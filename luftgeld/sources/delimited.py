@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import re
 import sys
 from collections.abc import Callable, Iterator
 
@@ -13,6 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+# Only LF and CRLF end a record.  While a file is parsed, this stands for any
+# other CR; decoded text never holds it.
+_LONE_CR, _CR_MARK = re.compile("\r(?!\n)"), "\ud800"
+
+
 def latin1(content: bytes) -> str:
     return content.decode("latin-1")
 
@@ -43,7 +49,8 @@ def landed_records(
     Columns: the file's id, ``row_no`` from 1, ``n_surplus`` cells beyond the
     header, ``missing`` and the named columns.  Empty and absent cells are
     null, blank lines do not count.  A file without a required column gives a
-    single row with these columns listed in ``missing`` and no ``row_no``."""
+    single row with these columns listed in ``missing`` and no ``row_no``, and so
+    does one without content."""
     names = [*required, *optional]
     schema = T.StructType(
         [T.StructField(file_id, T.LongType()), T.StructField("row_no", T.IntegerType()), T.StructField("n_surplus", T.IntegerType())]
@@ -54,7 +61,8 @@ def landed_records(
         csv.field_size_limit(sys.maxsize)
         for batch in batches:
             for key, content in zip(batch[file_id], batch["content"]):
-                rows = (row for row in csv.reader(io.StringIO(text(bytes(content)), newline=""), delimiter=sep) if row)
+                lines = io.StringIO(_LONE_CR.sub(_CR_MARK, text(bytes(content or b""))), newline="")
+                rows = ([cell.replace(_CR_MARK, "\r") for cell in row] for row in csv.reader(lines, delimiter=sep) if row)
                 header = next(rows, [])
                 if missing := [name for name in required if name not in header]:
                     yield pd.DataFrame([[key, None, None, ", ".join(missing)] + [None] * len(names)], columns=schema.names)

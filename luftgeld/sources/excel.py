@@ -71,19 +71,20 @@ def _date_styles(book: zipfile.ZipFile) -> set[int]:
     return {i for i, f in enumerate(formats) if 14 <= f <= 22 or f in dates}
 
 
-def _as_date(serial: str) -> str:
-    """The ISO date of a day number, with which workbooks store dates."""
-    return (_FIRST_DAY + dt.timedelta(days=int(float(serial)))).isoformat()
+def _as_date(serial: str) -> dt.date:
+    """The date of a day number, with which workbooks store dates."""
+    return _FIRST_DAY + dt.timedelta(days=int(float(serial)))
 
 
-def _sheet_rows(book: zipfile.ZipFile, part: str, strings: list[str]) -> list[list[str | None]]:
-    """The rows of a sheet at their places; rows that are not stored are empty."""
+def _sheet_rows(book: zipfile.ZipFile, part: str, strings: list[str]) -> list[list[str | dt.date | None]]:
+    """The rows of a sheet at their places, with text and dates; rows that are not
+    stored are empty."""
     dates = _date_styles(book)
     root = ET.fromstring(book.read(part))
     rows = []
     for row in root.iter(f"{{{_NS['m']}}}row"):
         rows += [[] for _ in range(int(row.get("r", 0)) - 1 - len(rows))]
-        cells: dict[int, str | None] = {}
+        cells: dict[int, str | dt.date | None] = {}
         for c in row.findall("m:c", _NS):
             m = _CELL_REF.match(c.get("r", ""))
             idx = _column_index(m.group(1)) if m else len(cells)
@@ -102,7 +103,11 @@ def _sheet_rows(book: zipfile.ZipFile, part: str, strings: list[str]) -> list[li
     return rows
 
 
-def read_sheet(content: bytes, sheet_names: list[str]) -> tuple[str | None, list[list[str | None]]]:
+def _text(cell: str | dt.date | None) -> str | None:
+    return cell.isoformat() if isinstance(cell, dt.date) else cell
+
+
+def read_sheet(content: bytes, sheet_names: list[str]) -> tuple[str | None, list[list[str | dt.date | None]]]:
     """Rows of the first sheet whose name is in ``sheet_names`` (in order of
     preference); ``(None, [])`` when the workbook has none of them."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
@@ -133,7 +138,8 @@ def sheet_tables(workbooks: DataFrame, sheet_names: list[str], schema: T.StructT
     by name (absent columns are null) and cast to the declared types.
     Returns ``(rows, report)``: typed rows with ``source_file``, ``sheet``
     and ``row_no`` (1-based, header excluded), and one report row per
-    workbook with the sheet used (null when none matched) and its row count.
+    workbook with the sheet used (null when none matched, or the workbook cannot
+    be read) and its row count.
     """
     names = schema.fieldNames()
     cell_schema = T.StructType(
@@ -145,7 +151,10 @@ def sheet_tables(workbooks: DataFrame, sheet_names: list[str], schema: T.StructT
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for file_path, content in zip(batch["path"], batch["content"]):
-                sheet, rows = read_sheet(bytes(content), sheet_names)
+                try:
+                    sheet, rows = read_sheet(bytes(content), sheet_names)
+                except Exception:  # a damaged file can fail in any reader
+                    sheet, rows = None, []
                 if sheet is None or not rows:
                     yield pd.DataFrame([{"source_file": file_path, "sheet": sheet}], columns=cell_schema.fieldNames())
                     continue
@@ -158,7 +167,7 @@ def sheet_tables(workbooks: DataFrame, sheet_names: list[str], schema: T.StructT
                     rec = {"source_file": file_path, "sheet": sheet, "row_no": n_row}
                     for n in names:
                         i = pos.get(n)
-                        rec[n] = cells[i] if i is not None and i < len(cells) else None
+                        rec[n] = _text(cells[i]) if i is not None and i < len(cells) else None
                     out.append(rec)
                 yield pd.DataFrame(out, columns=cell_schema.fieldNames())
 
@@ -175,13 +184,17 @@ def sheet_tables(workbooks: DataFrame, sheet_names: list[str], schema: T.StructT
     return typed, report
 
 
-def workbook_rows(workbooks: DataFrame, key: str, sheet: str, required: list[str], optional: tuple[str, ...] = ()) -> DataFrame:
+def workbook_rows(
+    workbooks: DataFrame, key: str, sheets: list[str], required: list[str], optional: tuple[str, ...] = (), dates: tuple[str, ...] = ()
+) -> DataFrame:
     """Text cells of one sheet of landed workbooks (``key``, content), found by
     header name: the key, ``sheet_row``, ``problem`` and the named columns.
 
-    Rows without a value in these columns are left out.  A workbook that cannot
-    be read, or lacks the sheet or a required column, gives one row with the
-    ``problem`` and no ``sheet_row``.  Rows are handed on workbook by workbook."""
+    The first of ``sheets`` that a workbook has is read.  Columns of ``dates``
+    keep only date cells, in ISO form.  Rows without a value in the named columns
+    are left out.  A workbook that cannot be read, or lacks the sheet or a
+    required column, gives one row with the ``problem`` and no ``sheet_row``.
+    Rows are handed on workbook by workbook."""
     names = [*required, *optional]
     schema = T.StructType(
         [T.StructField(key, T.LongType()), T.StructField("sheet_row", T.IntegerType())]
@@ -195,8 +208,8 @@ def workbook_rows(workbooks: DataFrame, key: str, sheet: str, required: list[str
         for batch in batches:
             for number, content in zip(batch[key], batch["content"]):
                 try:
-                    found, rows = read_sheet(bytes(content), [sheet])
-                except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError, IndexError) as error:
+                    found, rows = read_sheet(bytes(content), sheets)
+                except Exception as error:  # a damaged file can fail in any reader
                     yield problem(number, f"unreadable: {type(error).__name__}")
                     continue
                 header = rows[0] if rows else []
@@ -207,6 +220,7 @@ def workbook_rows(workbooks: DataFrame, key: str, sheet: str, required: list[str
                 out = []
                 for n, cells in enumerate(rows[1:], start=2):
                     values = [(cells[p] or None) if p < min(len(cells), len(header)) else None for p in places]
+                    values = [None if name in dates and isinstance(v, str) else _text(v) for name, v in zip(names, values)]
                     if any(v is not None for v in values):
                         out.append([number, n, None, *values])
                 yield pd.DataFrame(out, columns=schema.names)

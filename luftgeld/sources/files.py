@@ -1,58 +1,11 @@
-"""Delimited text sources and sinks.
-
-Premium releases are published as ``;``-separated Latin-1 CSV; the station
-register as UTF-8 CSV that may have ragged rows.  Columns are found by
-header name and typed without an inference pass.  Curated tables are
-written as Parquet, and as CSV with a header where a text export is asked
-for.
-"""
+"""Sinks of curated tables: Parquet, and CSV with a header where a text export
+is asked for."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from luftgeld.sources.landed import LANDED_SCHEMAS, require_columns
-
-PREMIUM_CSV_COLUMNS = [
-    ("Versicherer", T.LongType()),
-    ("Kanton", T.StringType()),
-    ("Region", T.StringType()),
-    ("Geschäftsjahr", T.IntegerType()),
-    ("Altersklasse", T.StringType()),
-    ("Altersuntergruppe", T.StringType()),
-    ("Unfalleinschluss", T.StringType()),
-    ("Franchise", T.StringType()),
-    ("Tariftyp", T.StringType()),
-    ("Tarif", T.StringType()),
-    ("Tarifbezeichnung", T.StringType()),
-    ("Prämie", T.DecimalType(10, 2)),
-]
-
-
-def _by_header(spark: SparkSession, path: str, columns: list[tuple[str, T.DataType]], **options: str) -> DataFrame:
-    """Typed columns of CSV files, found by header name in any order.
-
-    Other columns are ignored and a missing one fails.  All files below
-    ``path`` must have the header of the first."""
-    raw = spark.read.options(header=True, enforceSchema=False, mode="PERMISSIVE", **options).csv(path)
-    require_columns(raw, [name for name, _ in columns], what=path)
-    return raw.select([F.col(f"`{name}`").try_cast(kind).alias(name) for name, kind in columns])
-
-
-def read_premium_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ``;``-separated Latin-1 premium release into the landed
-    premium column names (``versicherer`` ... ``praemie``)."""
-    landed = LANDED_SCHEMAS["premiums"].names[: len(PREMIUM_CSV_COLUMNS)]
-    return _by_header(spark, path, PREMIUM_CSV_COLUMNS, sep=";", encoding="ISO-8859-1").toDF(*landed)
-
-
-def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a station register CSV with a header; short rows get nulls."""
-    return _by_header(spark, path, [(f.name, f.dataType) for f in LANDED_SCHEMAS["stations"].fields], encoding="UTF-8")
-
-
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV with a header row (one file per partition).
 

@@ -8,7 +8,6 @@ loud error instead of a silent column of nulls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -89,11 +88,9 @@ def table_path(folder: str, name: str) -> str:
 def read_landed(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read landed table ``name`` from ``folder`` with its declared schema.
 
-    The file's own schema (from the Parquet footers) is checked first: every
-    declared column must exist.  Columns are then cast to the declared type,
-    which is free when the types already agree.
+    The file's own schema (from the Parquet footers) is only used to check that
+    every declared column exists, as a missing one would read as nulls.
     """
-    declared = schema or LANDED_SCHEMAS[name]
-    raw = spark.read.parquet(table_path(folder, name))
-    require_columns(raw, declared.fieldNames(), what=f"table {name}")
-    return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+    declared, path = schema or LANDED_SCHEMAS[name], table_path(folder, name)
+    require_columns(spark.read.parquet(path), declared.fieldNames(), what=f"table {name}")
+    return spark.read.schema(declared).parquet(path)

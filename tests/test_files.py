@@ -1,4 +1,4 @@
-"""CSV sources and sinks: exact round trips through temporary folders."""
+"""The CSV sink: an exact round trip through a temporary folder."""
 
 from __future__ import annotations
 
@@ -7,33 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from luftgeld.plans.spatial import ENRICHED_STATION_SCHEMA, enriched_stations
-from luftgeld.sources.files import read_csv, read_premium_csv, read_station_csv, write_csv
-from luftgeld.sources.landed import read_landed
-
-
-def test_premium_csv_round_trip(spark, sf001):
-    premiums = read_landed(spark, sf001, "premiums")
-    folder = tempfile.mkdtemp(prefix="premium-csv-")
-    header = [
-        "Versicherer", "Kanton", "Region", "Geschäftsjahr", "Altersklasse", "Altersuntergruppe",
-        "Unfalleinschluss", "Franchise", "Tariftyp", "Tarif", "Tarifbezeichnung", "Prämie",
-    ]
-    exported = premiums.select(*premiums.columns[: len(header)]).toDF(*header)
-    (
-        exported.write.option("header", True)
-        .option("sep", ";")
-        .option("encoding", "ISO-8859-1")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(f"{folder}/release")
-    )
-    back = read_premium_csv(spark, f"{folder}/release")
-    original = premiums.select(*back.columns)
-    # the CSV format cannot tell an empty text from a missing one
-    norm = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
-            for c, t in original.dtypes]
-    assert back.select(norm).exceptAll(original.select(norm)).count() == 0
-    assert back.count() == original.count()
+from luftgeld.sources.files import read_csv, write_csv
 
 
 def test_station_csv_sink_round_trip(spark, sf001):
@@ -46,18 +20,3 @@ def test_station_csv_sink_round_trip(spark, sf001):
             for c, t in enriched.dtypes]
     assert back.select(norm).exceptAll(enriched.select(norm)).count() == 0
     assert enriched.select(norm).exceptAll(back.select(norm)).count() == 0
-
-
-def test_station_register_csv_with_ragged_rows(spark):
-    folder = tempfile.mkdtemp(prefix="station-reg-")
-    # made-up register lines for the test; the second row is short
-    text = (
-        "station,tag,easting,northing,altitude_m,location_type,remarks,series_name\n"
-        "ALPHA-NORD,ALP,2600000,1200000,540,Staedtisch,,Alpha-Nord\n"
-        "BETA-SUED,BET,2650000\n"
-    )
-    with open(f"{folder}/stations.csv", "w", encoding="utf-8") as fh:
-        fh.write(text)
-    rows = {r.station: r for r in read_station_csv(spark, f"{folder}/stations.csv").collect()}
-    assert rows["ALPHA-NORD"].altitude_m == 540 and rows["ALPHA-NORD"].series_name == "Alpha-Nord"
-    assert rows["BETA-SUED"].easting == "2650000" and rows["BETA-SUED"].northing is None

@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from luftgeld.plans import landed_files, premiums, spatial, streams
+from luftgeld.plans import history, landed_files, premiums, spatial, streams
+from tests.xlsx import workbook_bytes
 
 DAY = dt.datetime(2026, 1, 1)
 HEADER = "Kanton;Versicherer;Region;Gesch_Jahr;Altersklasse;Altersuntergruppe;Unfalleinschluss;Franchise;Tariftyp;Tarif;Praemie;Extra"
@@ -90,3 +91,42 @@ def test_sibling_tier_of_any_length(spark):
     tiers = sibling_tiers(spark.createDataFrame(rows, "versicherer long, gesch_jahr int, altersklasse string, altersuntergruppe string"))
     assert {r.subgroup[:3]: r.siblings for r in tiers.collect()} == {"K1": "0", "K2": "1", "K99": "2+"}
     assert spark.createDataFrame([("300\n",)], "f string").select(deductible_number("f")).first()[0] is None
+
+
+def test_unusual_files_are_reported_not_fatal(spark, tmp_path):
+    """A CR alone ends no record; a file without content gives no rows."""
+    lone = HEADER + "\r\nXX;8;R\rS;2027;A;;M;F;T;\"a\rb\";12.50;x\r\n"
+    files = [(1, "a", lone.encode("latin-1"), DAY), (2, "b", None, DAY), (3, "c", b"", DAY)]
+    folder, out = _land(spark, tmp_path, "premium_files", files, "file_id long, path string, content binary, landed_at timestamp")
+    rows = landed_files.premium_files_load(spark, folder, out).collect()
+    assert [(r.file_id, r.region, r.tarif) for r in rows] == [(1, "R\rS", "a\rb")]
+    assert {r.file_id for r in spark.read.parquet(f"{out}/unusable_files").collect()} == {2, 3}
+
+
+def test_insurer_sheets_under_both_names(spark, tmp_path):
+    upper, lower = landed_files.INSURER_SHEETS
+    since = dt.date(1996, 1, 1)
+    header = ["Name", "Nummer", "Zugelassen seit", "Sitzkanton"]
+    good = workbook_bytes(upper, header, [[" Alpha\u00a0", 8, since, " XX "], [], ["Beta", "0032", "1996-01-01", None], ["  ", 57, None, "YY"], ["Quelle: Amt", None, None, None], ["Gamma", 1.5, None, None]])
+    damaged = [bytes(b ^ 255 if i % 97 == n else b for i, b in enumerate(good)) for n in range(12)]
+    books = [(1, good), (2, workbook_bytes(lower, ["Nummer", "Name"], [[9, "Delta"]])), (3, workbook_bytes("Info", header, [])), (4, workbook_bytes(upper, ["Nummer"], [[1]])), (5, None), (6, b"junk")]
+    books += [(7 + i, book) for i, book in enumerate(damaged)]
+    schema = "workbook_id long, path string, content binary, landed_at timestamp"
+    folder, out = _land(spark, tmp_path, "workbooks", [(i, f"{i}.xlsx", c, DAY) for i, c in books], schema)
+    rows = [tuple(r) for r in landed_files.insurer_workbooks_load(spark, folder, out).collect() if r.workbook_id < 7]
+    assert sorted(rows) == [(1, 2, 8, "Alpha", " XX ", since), (1, 4, 32, "Beta", None, None), (1, 5, 57, None, "YY", None), (2, 2, 9, "Delta", None, None)]
+    assert {3, 4, 5, 6} <= {r.workbook_id for r in spark.read.parquet(f"{out}/unusable_workbooks").collect()}
+    scanned = landed_files.excel_sheet_scan(spark, folder).where("source_file in ('1.xlsx', '2.xlsx')").collect()
+    assert {(r.sheet, r.nummer, r.licensed_since) for r in scanned if r.nummer} == {(upper, 8, since), (upper, 32, since), (upper, 57, None), (lower, 9, None)}
+
+
+def test_insurer_sheets_of_landed_workbooks(spark, sf001):
+    rows = landed_files.insurer_workbooks_load(spark, sf001)
+    assert rows.count() > 0 and rows.where("name is not null and licensed_since is not null").count() > 0
+    assert rows.select("workbook_id", "sheet_row").distinct().count() == rows.count()
+
+
+def test_pollutant_named_by_digits_stays_text(spark, tmp_path):
+    files = [(1, "x/007.csv", b"Datum/Zeit;A\n01.01.2020;1.5\n", DAY)]
+    folder, out = _land(spark, tmp_path, "history_files", files, "file_id long, path string, content binary, landed_at timestamp")
+    assert [(r.pollutant, r.value) for r in history.history_ingest(spark, folder, out).collect()] == [("007", 1.5)]

@@ -1,25 +1,17 @@
-"""Land the insurer register as spreadsheet workbooks, then scan them.
-
-The tables hold the register as Parquet; the workbook job needs ``.xlsx``
-files.  Every thousand rows make one workbook (stdlib zip + XML); half of the workbooks name the sheet ``Versicherer``,
-the other half ``Insurers``, so the scan must try both names.
-"""
+"""A minimal spreadsheet writer for tests."""
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import zipfile
 from xml.sax.saxutils import escape
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from luftgeld.session import run_dir
-from luftgeld.sources.excel import sheet_tables
-from luftgeld.sources.landed import LANDED_SCHEMAS, read_landed
 
-SHEET_NAMES = ["Versicherer", "Insurers"]
+STYLES = (
+    '<?xml version="1.0" encoding="UTF-8"?><styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+    '<cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>'
+)
 
 
 def _col(i: int) -> str:
@@ -32,11 +24,14 @@ def _col(i: int) -> str:
 
 
 def workbook_bytes(sheet: str, header: list[str], rows: list[list[object]]) -> bytes:
-    """A minimal single-sheet .xlsx with inline-string or numeric cells."""
+    """A single-sheet .xlsx with text, number and date cells; the latter have
+    style 1, a built-in date format."""
 
     def cell(ref: str, v: object) -> str:
         if v is None:
             return ""
+        if isinstance(v, dt.date):
+            return f'<c r="{ref}" s="1"><v>{(v - dt.date(1899, 12, 30)).days}</v></c>'
         if isinstance(v, (int, float)) and not isinstance(v, bool):
             return f'<c r="{ref}"><v>{v}</v></c>'
         return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(v))}</t></is></c>'
@@ -71,39 +66,5 @@ def workbook_bytes(sheet: str, header: list[str], rows: list[list[object]]) -> b
         z.writestr("xl/workbook.xml", workbook)
         z.writestr("xl/_rels/workbook.xml.rels", rels)
         z.writestr("xl/worksheets/sheet1.xml", sheet_xml)
+        z.writestr("xl/styles.xml", STYLES)
     return buf.getvalue()
-
-
-def _cell_value(v: object) -> object:
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    if hasattr(v, "item"):
-        v = v.item()
-    if isinstance(v, int):
-        return v
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
-    return str(v)
-
-
-def register_workbooks(spark: SparkSession, sf_dir: str, rows_per_book: int = 1000) -> DataFrame:
-    """The insurer register as workbooks (path, content) of bounded size."""
-    insurers = read_landed(spark, sf_dir, "insurers")
-    header = insurers.columns
-
-    def book(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        number = int(key[0])
-        cells = [[_cell_value(v) for v in rec] for rec in rows[header].itertuples(index=False, name=None)]
-        content = workbook_bytes(SHEET_NAMES[number % 2], header, cells)
-        return pd.DataFrame({"path": [f"register_{number}.xlsx"], "content": [content]})
-
-    numbered = insurers.withColumn("book", F.coalesce(F.floor(F.col("sheet_row") / rows_per_book), F.lit(-1)))
-    return numbered.groupBy("book").applyInPandas(book, "path string, content binary")
-
-
-def excel_sheet_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Land register workbooks from the tables, then scan them typed."""
-    target = run_dir(spark, "register_workbooks")
-    register_workbooks(spark, sf_dir).write.parquet(target)
-    rows, _ = sheet_tables(spark.read.parquet(target), SHEET_NAMES, LANDED_SCHEMAS["insurers"])
-    return rows
