@@ -21,7 +21,8 @@ similarity.  The join loses no such pair:
   themselves.  The others go through the same round once more.  Those that are
   near the centre, but do not link with it, are then compared with two of the
   sets that do.  Only what is still not connected is compared pair by pair,
-  unless it is out of reach, as Jaccard distance is a metric.
+  unless it is out of reach, as Jaccard distance is a metric.  This happens in
+  tiles within tasks, which only pairs leave that may link.
 * A comparison starts with parity sketches, whose size grows with the set, so
   that they are as sharp for long texts.  These differ in no more bits than the
   sets differ in shingles and rule pairs out safely.  The shingles of the
@@ -42,7 +43,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from luftgeld.llm.components import connected_components
-from luftgeld.llm.tables import broadcast_if_small, read_table, small_batches, written
+from luftgeld.llm.tables import read_table, small_batches, written
 from luftgeld.llm.words import SPACED, mix, shingles, word_hashes
 
 SHINGLE_WORDS = 5
@@ -54,9 +55,13 @@ SIMILARITY_PERCENT = 75
 SEGMENTS = 0.8
 # A sketch has more than two bits per shingle, and at least so many.
 SKETCH_BITS = 1024
-# Sketches are broadcast up to 72 MB.
-BROADCAST_SKETCH_LONGS = 9_000_000
 ROUNDS = 2
+# The sets of an entry are compared in tiles of about so many.
+TILE_SETS = 500
+# Pairs are compared in parts of so many numbers.
+PAIR_LONGS = 1 << 20
+# Sets of an entry that ask whether they link with those held; equals do both.
+ASKING, HELD, EQUAL = 1, 0, 2
 # Shingles are counted in blocks of so many; one in at least COMMON_SHARE of a
 # block's documents counts as common.  This only steers the allocation.
 COUNT_BLOCK = 1 << 21
@@ -88,7 +93,7 @@ def parity_sketch(hashes: np.ndarray) -> np.ndarray:
 def _common_rows(block: list[np.ndarray]) -> pd.DataFrame:
     tokens, count = np.unique(np.concatenate(block), return_counts=True)
     often = count >= max(4, COMMON_SHARE * len(block))
-    return pd.DataFrame({"doc_id": None, "n_shingles": -count[often], "set_id": tokens[often].view(np.int64), "sketch": None})
+    return pd.DataFrame({"doc_id": None, "text_hash": None, "n_shingles": -count[often], "set_id": tokens[often].view(np.int64), "sketch": None})
 
 
 def _describe(words: int):
@@ -108,7 +113,7 @@ def _describe(words: int):
                 if held >= COUNT_BLOCK:
                     yield _common_rows([*block.values()])
                     block, held = {}, 0
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_id": pd.array(keys, "Int64"), "sketch": pd.Series(sketches, dtype=object, index=batch.index)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_shingles": sizes, "set_id": pd.array(keys, "Int64"), "sketch": pd.Series(sketches, dtype=object, index=batch.index)})
         if block:
             yield _common_rows([*block.values()])
 
@@ -175,10 +180,14 @@ def _members(words: int):
 
 
 def _centred(members: DataFrame) -> DataFrame:
-    """The entries (entry, set_id) of more than one set, with their smallest."""
+    """The entries (entry, set_id) of more than one set, with their smallest.
+
+    Copies share most of their entries.  Entries of the same sets are one: each is
+    named for its sets.  Should two names clash, more sets are compared, not less."""
     same = W.partitionBy("entry")
-    centred = members.select("entry", "set_id", F.min("set_id").over(same).alias("centre"), F.max("set_id").over(same).alias("last"))
-    return centred.where("centre < last").select("entry", "set_id", "centre")
+    name = F.bit_xor(F.xxhash64("set_id")).over(same).alias("entry")
+    centred = members.select(name, "set_id", F.min("set_id").over(same).alias("centre"), F.max("set_id").over(same).alias("last"))
+    return centred.where("centre < last").select("entry", "set_id", "centre").distinct()
 
 
 def _different_bits(a: str, b: str) -> Column:
@@ -209,10 +218,76 @@ def _sketched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _pairs_in(side, set_id, root, n, sketches, percent: int) -> Iterator[np.ndarray]:
+    """The pairs of sets in a cell that are not connected and may link."""
+    most = lambda apart, total: (100 + percent) * apart <= (100 - percent) * total
+    open_pairs = (side != HELD)[:, None] & (side != ASKING)[None, :] & (root[:, None] != root[None, :])
+    a, b = np.nonzero(open_pairs & most(np.abs(n[:, None] - n[None, :]), n[:, None] + n[None, :]))
+    longs = np.array([len(sketch) for sketch in sketches])
+    common = np.minimum(longs[a], longs[b])
+    for size in np.unique(common):
+        x, y = a[common == size], b[common == size]
+        used = np.union1d(x, y)
+        # A larger sketch is halved until it has the size of the other.
+        table = np.stack([np.bitwise_xor.reduce(sketches[i].reshape(-1, size)) for i in used]).view(np.uint64)
+        x_row, y_row = np.searchsorted(used, x), np.searchsorted(used, y)
+        for start in range(0, len(x), step := max(1, PAIR_LONGS // size)):
+            part = slice(start, start + step)
+            apart = np.bitwise_count(table[x_row[part]] ^ table[y_row[part]]).sum(axis=1, dtype=np.int64)
+            near = most(apart, n[x[part]] + n[y[part]])
+            yield np.stack([set_id[x[part]][near], set_id[y[part]][near]])
+
+
+def _compare(percent: int):
+    """Compare the sets of each cell; the rows of a cell follow each other."""
+
+    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
+        cell = rows["cell"].to_numpy()
+        columns = [rows[c].to_numpy() for c in ("side", "set_id", "root", "n_shingles", "sketch")]
+        ends = np.append(np.flatnonzero(cell[1:] != cell[:-1]) + 1, len(cell)) if len(cell) else []
+        found, start = [np.empty((2, 0), np.int64)], 0
+        for end in ends:
+            found += _pairs_in(*[column[start:end] for column in columns], percent)
+            start = end
+        found = np.sort(np.concatenate(found, axis=1), axis=0)
+        return pd.DataFrame({"a": found[0], "b": found[1]}).drop_duplicates()
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            rows = batch if held is None else pd.concat([held, batch])
+            open_cell = rows["cell"] == rows["cell"].iloc[-1]
+            held = rows[open_cell]
+            yield pairs(rows[~open_cell])
+        if held is not None:
+            yield pairs(held)
+
+    return compare
+
+
+def _near_in_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that their sketches let link, among ``members``
+    (entry, side, set_id, root): within an entry, those that ask with those held,
+    and equals with each other.
+
+    A large entry is dealt into tiles.  Each pair of tiles is a cell that one task
+    compares; only pairs that may link leave it."""
+    same = W.partitionBy("entry")
+    apart = members.select("*", (F.min("root").over(same) < F.max("root").over(same)).alias("open"), F.count("*").over(same).alias("n")).where("open")
+    tiles = F.ceil(F.col("n") / TILE_SETS)
+    other = F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
+    tiled = apart.select("entry", "side", "set_id", "root", F.pmod(F.xxhash64("set_id"), tiles).alias("own"), other.alias("other"))
+    first = F.when(F.col("side") == ASKING, F.col("own")).when(F.col("side") == HELD, F.col("other")).otherwise(F.least("own", "other"))
+    second = F.when(F.col("side") == ASKING, F.col("other")).when(F.col("side") == HELD, F.col("own")).otherwise(F.greatest("own", "other"))
+    cells = tiled.select(F.xxhash64("entry", first, second).alias("cell"), "side", "set_id", "root")
+    dealt = cells.join(sets.select("set_id", "n_shingles", "sketch"), "set_id").repartition("cell").sortWithinPartitions("cell")
+    return dealt.mapInPandas(_compare(percent), "a long, b long").distinct()
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the written pairs (a, b) that link, by their shingles."""
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_id").join(sets, "set_id")
-    chosen = texts.join(broadcast_if_small(written(wanted.select("set_id", "doc_id"), "compared-sets")), "doc_id").select("set_id", "text")
+    chosen = texts.join(written(wanted.select("set_id", "doc_id"), "compared-sets"), "doc_id").select("set_id", "text")
     members = written(chosen.mapInPandas(_members(words), "set_id long, members array<long>"), "set-members")
     left = members.select(F.col("set_id").alias("a"), F.col("members").alias("of_a"))
     right = members.select(F.col("set_id").alias("b"), F.col("members").alias("of_b"))
@@ -221,15 +296,15 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, per
     return counted.where(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select("a", "b")
 
 
-def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of (doc_id, text, ...).
-
-    ``component_id`` is the smallest id that links lead to, the document's own
-    included.  Texts without words, or null, have no shingles and stand alone.
-    Rows without an id are linked with nothing.  Repeated rows stay repeated."""
+def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """(doc_id, text_hash, n_shingles, group_id) for every row of documents.  Rows
+    of one group have the same ``group_id``; it is null for rows that link with
+    nothing by definition."""
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text")
-    described = written(texts.mapInPandas(_describe(words), "doc_id long, n_shingles long, set_id long, sketch array<long>"), "shingle-sets")
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    schema = "doc_id long, text_hash long, n_shingles long, set_id long, sketch array<long>"
+    described = written(hashed.mapInPandas(_describe(words), schema), "shingle-sets")
     docs = described.where("n_shingles >= 0").withColumn("set_id", F.expr("if(doc_id is null, null, set_id)"))
     total = docs.count()
     often = described.where("n_shingles < 0").groupBy("set_id").agg(F.sum("n_shingles").alias("n"))
@@ -244,8 +319,6 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
     one = docs.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     compared = shared.select("set_id").distinct().join(one, "set_id").select("doc_id", "set_id")
     sets = written(docs.join(compared, ["doc_id", "set_id"]).select("doc_id", "set_id", "n_shingles", "sketch"), "sketches")
-    longs = sets.agg(F.sum(F.size("sketch") + 4)).first()[0] or 0
-    sketches = F.broadcast(sets) if longs <= BROADCAST_SKETCH_LONGS else sets
 
     # A member that links with the centre is out of reach for one at twice that distance.
     reach = 2 * (100 - percent) / 100 + 1e-9
@@ -253,7 +326,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
     links, near, held = [], [], []
     for _ in range(ROUNDS):
         to_centre = shared.where("set_id <> centre").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
-        to_centre = written(_sketched(to_centre, sketches, percent), "centre-distances")
+        to_centre = written(_sketched(to_centre, sets, percent), "centre-distances")
         links.append(written(_linked(to_centre.where("may_link"), sets, texts, words, percent), "centre-links"))
         known = to_centre.join(links[-1].withColumn("linked", F.lit(True)), ["a", "b"], "left")
         known = known.select(F.col("a").alias("centre"), F.col("b").alias("set_id"), "distance", F.coalesce("linked", F.lit(False)).alias("linked"))
@@ -265,25 +338,35 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
 
     chosen = held.groupBy("entry", "centre").agg(F.array(F.min("set_id"), F.max("set_id")).alias("two"))
     asked = near.join(chosen, ["entry", "centre"]).select("x", F.explode("two").alias("y")).select(*pair("x", "y")).distinct()
-    asked = written(_sketched(asked, sketches, percent).where("may_link"), "chosen-pairs")
+    asked = written(_sketched(asked, sets, percent).where("may_link"), "chosen-pairs")
     links.append(written(_linked(asked, sets, texts, words, percent), "chosen-links"))
 
     roots = written(connected_components(reduce(DataFrame.union, links)), "roots")
     rooted = lambda rows, name: rows.join(roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}")), name, "left").withColumn(
         f"root_{name}", F.coalesce(f"root_{name}", name)
     )
-    near = rooted(rooted(near, "x"), "centre").where("root_x <> root_centre").select("entry", "centre", "x")
-    others = rooted(shared.select("entry", "set_id"), "set_id")
-    same_entry = others.select("entry", F.col("set_id").alias("x"), F.col("root_set_id").alias("root_x")).join(others, "entry")
-    rest = near.join(held, ["entry", "centre"]).select(*pair("x", "set_id"))
-    rest = rest.union(same_entry.where("x < set_id and root_x <> root_set_id").select(*pair("x", "set_id"))).distinct()
-    rest = written(_sketched(rest, sketches, percent).where("may_link"), "other-pairs")
+    near = rooted(rooted(near, "x"), "centre").where("root_x <> root_centre").select("entry", "centre", F.col("x").alias("set_id"), F.col("root_x").alias("root"))
+    of_near = held.join(near.select("entry", "centre").distinct(), ["entry", "centre"], "left_semi")
+    group = lambda rows, side: rows.select(F.xxhash64("entry", "centre").alias("entry"), F.lit(side).alias("side"), "set_id", "root")
+    with_root = lambda rows: rooted(rows, "set_id").withColumnRenamed("root_set_id", "root")
+    members = group(near, ASKING).union(group(with_root(of_near), HELD))
+    members = members.union(with_root(shared).select("entry", F.lit(EQUAL), "set_id", "root"))
+    rest = written(_near_in_groups(members, sets, percent), "other-pairs")
     links = reduce(DataFrame.union, links, _linked(rest, sets, texts, words, percent))
 
     roots = connected_components(links)
-    grouped = docs.join(roots, docs.set_id == roots.node, "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("group_id")
+    return docs.join(roots, docs.set_id == roots.node, "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("root", "set_id").alias("group_id")
     )
+
+
+def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of (doc_id, text, ...).
+
+    ``component_id`` is the smallest id that links lead to, the document's own
+    included.  Texts without words, or null, have no shingles and stand alone.
+    Rows without an id are linked with nothing.  Repeated rows stay repeated."""
+    grouped = _grouped(documents, words, percent)
     smallest = grouped.where("group_id is not null").groupBy("group_id").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "group_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")
@@ -291,11 +374,21 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the
-    smallest id, with all columns.  Rows without an id stay."""
-    groups = near_duplicate_groups(documents)
-    dropped = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return documents.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(documents.columns)
+    """Keep one row of each group of near duplicates, with all columns: that with
+    the smallest id, and of several texts with this id one.  An id may occur with
+    other texts; each is judged by itself.  Rows without an id and texts without
+    words stay."""
+    grouped = written(_grouped(documents, SHINGLE_WORDS, SIMILARITY_PERCENT).where("group_id is not null"), "near-duplicate-groups")
+    row = F.struct("doc_id", "text_hash")
+    kept = grouped.groupBy("group_id").agg(F.min(row).alias("kept"))
+    others = grouped.join(kept, "group_id").where(row != F.col("kept")).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+    repeated = grouped.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).count().where("count > 1")
+    others, repeated = written(others.distinct(), "near-duplicates"), written(repeated, "repeated-rows")
+
+    is_row = lambda table: (documents["doc_id"] == table["id"]) & (F.xxhash64(documents["text"]) == table["hash"])
+    once = documents.join(others.union(repeated.select("id", "hash")), is_row(others), "left_anti")
+    more = documents.join(repeated.join(others, ["id", "hash"], "left_anti"), is_row(repeated), "left_semi")
+    return once.union(more.dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
