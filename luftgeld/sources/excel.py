@@ -156,7 +156,7 @@ def sheet_tables(workbooks: DataFrame, sheet_names: list[str], schema: T.StructT
                 except Exception:  # a damaged file can fail in any reader
                     sheet, rows = None, []
                 if sheet is None or not rows:
-                    yield pd.DataFrame([{"source_file": file_path, "sheet": sheet}], columns=cell_schema.fieldNames())
+                    yield pd.DataFrame([[file_path, sheet, None] + [None] * len(names)], columns=cell_schema.fieldNames())
                     continue
                 out = []
                 header = [str(h).strip() if h is not None else "" for h in rows[0]]
