@@ -285,6 +285,27 @@ def daily_values(calendar: DataFrame) -> DataFrame:
     )
 
 
+def pollutant_correlation_matrix(calendar: DataFrame) -> DataFrame:
+    """Pearson correlation of the daily values of every two pollutants over the
+    stations and days that have both.
+
+    Sentinels and infinite values don't count.  The pollutants of a station's day
+    meet in one small array, so the readings are not joined with themselves; each
+    task adds up its pairs before they are shuffled.
+    """
+    valid = calendar.where((F.abs("value") < float("inf")) & (F.col("value") != SENTINEL) & F.col("pollutant").isNotNull())
+    days = daily_values(valid).groupBy("station", "day").agg(F.sort_array(F.collect_list(F.struct("pollutant", "daily_value"))).alias("v"))
+    later = lambda a, i: F.transform(F.slice("v", i + 2, F.size("v")), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    pairs = days.select(F.explode(F.flatten(F.transform("v", later))).alias("p")).select(
+        F.col("p.a.pollutant").alias("pollutant_a"),
+        F.col("p.b.pollutant").alias("pollutant_b"),
+        F.col("p.a.daily_value").alias("a"),
+        F.col("p.b.daily_value").alias("b"),
+    )
+    varied = (F.count("*") >= 3) & (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    return pairs.groupBy("pollutant_a", "pollutant_b").agg(F.count("*").alias("n_days"), F.when(varied, F.corr("a", "b")).alias("correlation"))
+
+
 def station_rolling_30d_mean(daily: DataFrame, days: int = 30) -> DataFrame:
     """Trailing calendar-day window mean over each station's daily series."""
     w = (

@@ -8,7 +8,7 @@ the table as written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,7 @@ from luftgeld.functions.numbers import INTEGER_PATTERN
 from luftgeld.functions.text import strip_ws
 from luftgeld.operators.reconcile import row_count_differences
 from luftgeld.operators.spatial import station_enrichment
+from luftgeld.plans.registers import municipality_premium_lookup
 from luftgeld.session import materialize, run_dir
 from luftgeld.sources.delimited import json_string_or_latin1, landed_records, latin1
 from luftgeld.sources.excel import sheet_tables, workbook_rows
@@ -118,6 +119,34 @@ def region_workbooks_load(spark: SparkSession, folder: str, out_dir: str | None
     return _written(table, f"{target}/fee_regions")
 
 
+def region_changes(listings: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Listings of a municipality whose canton or region differs from its listing
+    in the nearest earlier workbook that has one.
+
+    ``listings``: the rows of :func:`region_workbooks_load`; ``workbooks``:
+    ``workbook_id, landed_at``.  Of repeated listings in one workbook the first
+    counts."""
+    row = F.struct("sheet_row", "gemeinde", "kanton", "region")
+    first = listings.where("bfs_nr is not null and region is not null").groupBy("bfs_nr", "workbook_id").agg(F.min_by(row, "sheet_row").alias("now"))
+    in_time = Window.partitionBy("bfs_nr").orderBy("landed_at", "workbook_id")
+    dated = first.join(workbooks.select("workbook_id", "landed_at"), "workbook_id").withColumn("before", F.lag("now").over(in_time))
+    same = F.col("now.kanton").eqNullSafe(F.col("before.kanton")) & (F.col("now.region") == F.col("before.region"))
+    return dated.where(F.col("before").isNotNull() & ~same).select(
+        "bfs_nr",
+        "workbook_id",
+        "now.gemeinde",
+        F.col("before.kanton").alias("kanton_before"),
+        F.col("before.region").alias("region_before"),
+        "now.kanton",
+        "now.region",
+    )
+
+
+def premium_region_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipalities that change canton or premium region between workbooks."""
+    return region_changes(region_workbooks_load(spark, folder), read_landed(spark, folder, "workbooks"))
+
+
 def insurer_workbooks_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The insurer sheet of every workbook that has one, under either name.  Rows
     without a whole insurer number, such as a source line, are no insurers."""
@@ -167,3 +196,40 @@ def premium_delivery_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     common, with how often each has them."""
     columns = [name.lower() for name in PREMIUM_COLUMNS]
     return row_count_differences(premium_files_load(spark, folder), read_landed(spark, folder, "premiums"), columns, "n_delivered", "n_release")
+
+
+def delivered_offers(deliveries: DataFrame, files: DataFrame, business_year: int) -> DataFrame:
+    """Cheapest adult base premium per canton and region in the deliveries for a
+    year, with the smallest number of an insurer that has it.
+
+    A profile that is delivered again replaces the earlier one, also by an empty
+    premium: the latest file counts, then the larger file_id and row_no."""
+    profile = [c for c in deliveries.columns if c not in ("file_id", "row_no", "praemie")]
+    wanted = deliveries.where(
+        (F.col("gesch_jahr") == business_year)
+        & (F.col("altersklasse") == "AKL-ERW")
+        & (F.col("unfalleinschluss") == "MIT-UNF")
+        & (F.col("tariftyp") == "TAR-BASE")
+        & F.col("franchise").isin("FRA-300", "300")
+    ).join(files.select("file_id", "landed_at"), "file_id")
+    latest = wanted.groupBy(*profile).agg(F.max_by(F.struct("praemie"), F.struct("landed_at", "file_id", "row_no")).alias("last"))
+    offers = latest.where("last.praemie > 0").groupBy("kanton", F.col("region").alias("region_code"))
+    return offers.agg(F.min(F.struct("last.praemie", "versicherer")).alias("offer"))
+
+
+def next_year_premium_outlook(spark: SparkSession, folder: str, business_year: int = 2027) -> DataFrame:
+    """Every current municipality's cheapest adult base premium of this year and,
+    from the landed deliveries, of the next."""
+    offers = delivered_offers(premium_files_load(spark, folder), read_landed(spark, folder, "premium_files"), business_year)
+    this_year = municipality_premium_lookup(spark, folder, business_year - 1).drop("cheapest_insurer")
+    now, then = f"premium_{business_year - 1}", f"premium_{business_year}"
+    return this_year.join(offers, ["kanton", "region_code"], "left").select(
+        "hist_code",
+        "name",
+        "kanton",
+        "region_code",
+        F.col("min_premium").alias(now),
+        F.col("offer.praemie").alias(then),
+        (F.col("offer.praemie") - F.col("min_premium")).alias("change"),
+        F.col("offer.versicherer").alias("cheapest_insurer"),
+    )

@@ -88,6 +88,11 @@ def exceedance_days(spark: SparkSession, folder: str, pollutant: str = "PM10", t
     return ops.exceedance_days(calendar(spark, folder), pollutant, threshold)
 
 
+def pollutant_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly every two measured quantities move together."""
+    return ops.pollutant_correlation_matrix(calendar(spark, folder))
+
+
 def station_rolling_30d_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing 30-day mean of daily values."""
     return ops.station_rolling_30d_mean(ops.daily_values(calendar(spark, folder)))
@@ -234,6 +239,17 @@ DAILY_VALUES_CTE = """
 )
 """
 
+POLLUTANT_CORRELATION_MATRIX_SQL = CALENDAR_CTE + """
+, daily AS (
+    SELECT station, pollutant, day, avg(value) AS v
+    FROM calendar WHERE isfinite(value) AND value <> 9999 GROUP BY ALL
+)
+SELECT a.pollutant AS pollutant_a, b.pollutant AS pollutant_b, count(*) AS n_days,
+       CASE WHEN count(*) >= 3 AND min(a.v) < max(a.v) AND min(b.v) < max(b.v) THEN corr(a.v, b.v) END AS correlation
+FROM daily a JOIN daily b ON a.station IS NOT DISTINCT FROM b.station AND a.day = b.day AND a.pollutant < b.pollutant
+GROUP BY a.pollutant, b.pollutant
+"""
+
 STATION_ROLLING_30D_MEAN_SQL = CALENDAR_CTE + DAILY_VALUES_CTE + """
 SELECT a.station, a.pollutant, a.day, a.daily_value, count(*)::INTEGER AS n_days, avg(b.daily_value) AS mean_30d
 FROM daily a JOIN daily b

@@ -9,6 +9,7 @@ from luftgeld.session import run_dir
 from luftgeld.streaming import air_quality as aq
 from luftgeld.streaming import day_close
 from luftgeld.streaming import readings as rs
+from luftgeld.streaming import yearly_medians
 
 
 def readings_stream_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -40,6 +41,13 @@ def readings_day_close(spark: SparkSession, folder: str, out_dir: str | None = N
     return day_close.all_days(spark, target)
 
 
+def readings_stream_yearly_median(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the readings table into exact yearly medians per station."""
+    target = out_dir or run_dir(spark, "readings_stream_yearly_median")
+    yearly_medians.count_readings(spark, folder, target, f"{target}/_checkpoint", glob="readings.parquet")
+    return yearly_medians.yearly_medians(spark, target)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names)
 # stating each final table independently of the streaming plan.
 

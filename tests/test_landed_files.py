@@ -1,6 +1,7 @@
 """Loads of landed files.  All file contents are made up for these tests."""
 
 import datetime as dt
+from decimal import Decimal
 
 from luftgeld.plans import history, landed_files, premiums, spatial, streams
 from tests.xlsx import workbook_bytes
@@ -130,3 +131,39 @@ def test_pollutant_named_by_digits_stays_text(spark, tmp_path):
     files = [(1, "x/007.csv", b"Datum/Zeit;A\n01.01.2020;1.5\n", DAY)]
     folder, out = _land(spark, tmp_path, "history_files", files, "file_id long, path string, content binary, landed_at timestamp")
     assert [(r.pollutant, r.value) for r in history.history_ingest(spark, folder, out).collect()] == [("007", 1.5)]
+
+
+def test_regions_compared_with_the_workbook_before(spark):
+    """Made-up listings of four workbooks; the second landed last."""
+    listings = [
+        (1, 2, 10, "AA", 1, "Ort"), (1, 3, 10, "AA", 2, "Ort"), (1, 4, 11, None, 0, "Dorf"), (1, 5, None, "AA", 1, "x"),
+        (3, 2, 10, "AA", 1, "Neuort"), (3, 3, 11, None, 0, "Dorf"), (3, 4, 12, "BB", 1, "Au"), (3, 5, 13, "BB", None, "Egg"),
+        (4, 2, 11, "CC", 0, "Dorf"),
+        (2, 2, 10, "AA", 3, "Neuort"), (2, 3, 12, "BB", 1, "Au"), (2, 4, 11, "CC", 0, "Dorf"), (2, 5, 13, "BB", 2, "Egg"),
+    ]
+    rows = spark.createDataFrame(listings, "workbook_id long, sheet_row int, bfs_nr long, kanton string, region int, gemeinde string")
+    days = [(i, DAY + dt.timedelta(days=n)) for i, n in [(1, 0), (3, 1), (4, 1), (2, 5)]]
+    found = landed_files.region_changes(rows, spark.createDataFrame(days, "workbook_id long, landed_at timestamp"))
+    assert sorted(tuple(r) for r in found.collect()) == [(10, 2, "Neuort", "AA", 1, "AA", 3), (11, 4, "Dorf", None, 0, "CC", 0)]
+
+
+def test_latest_delivery_of_a_profile_counts(spark):
+    """Made-up premiums: file 1 landed after file 2."""
+    def row(file, no, insurer, premium, franchise="FRA-300", year=2027, tarif="T"):
+        return (file, no, insurer, "AA", "PR-REG CH1", year, "AKL-ERW", None, "MIT-UNF", franchise, "TAR-BASE", tarif, premium and Decimal(premium))
+
+    rows = [row(2, 1, 8, "100.00"), row(1, 1, 8, "300.00"), row(2, 2, 9, "90.00"), row(1, 2, 9, None), row(1, 3, 7, "0.00"), row(1, 4, 6, "310.00"), row(1, 5, 6, "300.00")]
+    rows += [row(1, 6, 5, "300.00", "300"), row(1, 7, 4, "1.00", "FRA-500"), row(1, 8, 4, "1.00", year=2026)]
+    names = "file_id long, row_no int, versicherer long, kanton string, region string, gesch_jahr int, altersklasse string, altersuntergruppe string, unfalleinschluss string, franchise string, tariftyp string, tarif string, praemie decimal(10,2)"
+    files = spark.createDataFrame([(1, DAY + dt.timedelta(days=1)), (2, DAY)], "file_id long, landed_at timestamp")
+    found = landed_files.delivered_offers(spark.createDataFrame(rows, names), files, 2027).collect()
+    assert [(r.kanton, r.region_code, tuple(r.offer)) for r in found] == [("AA", "PR-REG CH1", (Decimal("300.00"), 5))]
+
+
+def test_outlook_covers_every_current_municipality(spark, sf001):
+    from luftgeld.plans.registers import municipality_premium_lookup
+
+    outlook, now = landed_files.next_year_premium_outlook(spark, sf001).cache(), municipality_premium_lookup(spark, sf001)
+    assert outlook.select("hist_code", "premium_2026").exceptAll(now.select("hist_code", "min_premium")).count() == 0
+    assert outlook.count() == now.count() and outlook.where("premium_2027 > 0 and cheapest_insurer is not null").count() > 0
+    assert dict(outlook.dtypes)["change"] == "decimal(11,2)"

@@ -22,6 +22,7 @@ CASES = [
     ("station_data_coverage", plans.STATION_DATA_COVERAGE_SQL),
     ("exceedance_days", plans.EXCEEDANCE_DAYS_SQL),
     ("station_rolling_30d_mean", plans.STATION_ROLLING_30D_MEAN_SQL),
+    ("pollutant_correlation_matrix", plans.POLLUTANT_CORRELATION_MATRIX_SQL),
     ("daily_gap_fill", plans.DAILY_GAP_FILL_SQL),
     ("invalid_readings_report", plans.INVALID_READINGS_REPORT_SQL),
 ]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from luftgeld.sources.landed import read_landed
 from luftgeld.streaming import air_quality as aq
 from luftgeld.streaming import readings as rs
+from luftgeld.streaming import yearly_medians as ym
 
 
 def _land_in_two_parts(spark, df, order_col, landing):
@@ -103,3 +104,24 @@ def test_aqi_summary_resumes(spark, sf001):
     cols = ["lat", "lon", "day", "n_items", "max_aqi"]
     assert resumed.select(*cols).exceptAll(once.select(*cols)).count() == 0
     assert resumed.count() == once.count()
+
+
+def test_yearly_medians_are_exact_after_every_batch(spark, sf001):
+    from luftgeld.operators.readings import reading_calendar, yearly_station_median
+
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    readings = read_landed(spark, sf001, "readings").where("pollutant in ('O3', 'PM10')")
+    source, out, ckpt = (os.path.join(work, name) for name in ("landing", "out", "ckpt"))
+    for i in range(5):
+        part = os.path.join(work, f"part{i}")
+        readings.where(F.pmod(F.xxhash64("station", "datum"), F.lit(5)) == i).coalesce(1).write.parquet(part)
+        _link(part, source, f"p{i}")
+        ym.count_readings(spark, source, out, ckpt, batches_per_snapshot=2)
+        got = ym.yearly_medians(spark, out, batches_per_snapshot=2)
+        landed = readings.where(F.pmod(F.xxhash64("station", "datum"), F.lit(5)) <= i)
+        expected = yearly_station_median(reading_calendar(landed))
+        assert got.count() == expected.count() > 0
+        assert got.exceptAll(expected).count() == 0
+    # Batches that are in a snapshot are not read again.
+    assert not any("counts/epoch=0/" in file or "counts/epoch=3/" in file for file in got.inputFiles())
+    assert any("snapshots/epoch=3/" in file for file in got.inputFiles())
