@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from luftgeld.llm.tables import read_table
+from luftgeld.llm.tables import free_names, read_table
 
 # The classifier is fitted on about this many labelled documents per language.
 SAMPLE_PER_LANGUAGE = 2000
@@ -128,8 +128,9 @@ def _predict(model):
 
 
 def held_out():
-    """Whether a document is kept from training: a fifth of all ids."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    """Whether a document is kept from training: a fifth of all ids.  One without
+    an id is not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
 def training_sample(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> pd.DataFrame:
@@ -159,14 +160,15 @@ def with_language(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     model = documents.sparkSession.sparkContext.broadcast(train(list(sample["text"]), list(sample["lang"])))
     predict = F.pandas_udf(_predict(model), "lang string, score double")
     found = predict(F.when(F.col("text").rlike(r"\p{L}"), F.col("text")))
-    return documents.withColumn("_language", found).select(
-        *documents.columns, F.col("_language.lang").alias("lang_pred"), F.col("_language.score").alias("score")
+    language, = free_names(documents, "_language")
+    return documents.withColumn(language, found).select(
+        *documents.columns, F.col(f"{language}.lang").alias("lang_pred"), F.col(f"{language}.score").alias("score")
     )
 
 
 def in_known_language(documents: DataFrame) -> DataFrame:
     """Keep the documents whose text has a language, with all columns."""
-    found = with_language(documents.select("*", F.struct("*").alias("_row")).select("_row", "doc_id", "text", "lang"))
+    found = with_language(documents.select(F.struct("*").alias("_row"), "doc_id", "text", "lang"))
     return found.where(F.col("lang_pred") != UNKNOWN).select("_row.*")
 
 

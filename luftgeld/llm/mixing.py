@@ -3,7 +3,7 @@
 Sizes are counted per source over all documents.  A source's repetition rate
 is its target over its size.  Each document is taken floor(rate) times and
 once more with a probability equal to the fraction, drawn from a hash of its
-id, so that every run takes the same copies.
+id and text, so that every run takes the same copies.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from luftgeld.llm.tables import broadcast_if_small, read_table, written
+from luftgeld.llm.tables import broadcast_if_small, free_names, read_table, written
 from luftgeld.llm.words import SPACED, word_count
 
 # Weights of the sources in the order of their names, repeated as needed.
@@ -49,25 +49,31 @@ def source_targets(documents: DataFrame, weights: Sequence[float] = SOURCE_WEIGH
 
 
 def with_copies(documents: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
-    """The documents with ``_source_size``, ``_target`` and the number of
-    ``_copies`` that the mix takes.  Rows that share an id are drawn alike; a null id counts as
-    an id.  A source without words is not taken."""
+    """The documents with three more columns: ``_source_size``, ``_target`` and the
+    number of ``_copies`` that the mix takes.  Their names get underscores added
+    where the documents have such columns.
+
+    Rows that share both id and text are drawn alike; others, also with null or
+    repeated ids, are drawn apart.  A source without words is not taken."""
+    source, size, target, copies = free_names(documents, "_source", "_source_size", "_target", "_copies")
     targets = written(source_targets(documents, weights, most_repeats), "source-targets")
-    targets = targets.toDF("_source", "_source_size", "_target")
-    rate = F.when(F.col("_source_size") > 0, F.col("_target") / F.col("_source_size")).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id"), 11) / F.lit(float(2**53))
-    return documents.join(broadcast_if_small(targets), F.col("source").eqNullSafe(F.col("_source"))).select(
+    targets = targets.toDF(source, size, target)
+    rate = F.when(F.col(size) > 0, F.col(target) / F.col(size)).otherwise(0.0)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.coalesce("doc_id", F.lit(-1)), "text"), 11) / F.lit(float(2**53))
+    return documents.join(broadcast_if_small(targets), F.col("source").eqNullSafe(F.col(source))).select(
         *[documents[c] for c in documents.columns],
-        "_source_size",
-        "_target",
-        (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int").alias("_copies"),
+        size,
+        target,
+        (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int").alias(copies),
     )
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix itself: every document once per copy, with its columns."""
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")
-    return with_copies(documents).select(*documents.columns, copies).select(documents.columns)
+    taken = with_copies(documents)
+    copy, = free_names(documents, "_copy")
+    copies = F.explode(F.array_repeat(F.lit(0), F.col(taken.columns[-1]))).alias(copy)
+    return taken.select(*documents.columns, copies).select(documents.columns)
 
 
 def mixing_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from luftgeld.llm.tables import read_table
+from luftgeld.llm.tables import free_names, read_table
 
 # In this order; ``assign`` needs a value of at least ASSIGN_VALUE characters.
 PATTERNS = {
@@ -152,15 +152,16 @@ def find_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
     assign = F.when(F.contains("text", F.lit("=")) | F.contains("text", F.lit(":")), _matches("assign", PATTERNS["assign"], 2))
     access = F.when(F.contains("text", F.lit("AKIA")), _matches("access", PATTERNS["access"]))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,part:string>>")
-    found = documents.withColumns({
-        "_assign": F.filter(F.coalesce(assign, none), lambda s: F.length(s["part"]) >= ASSIGN_VALUE),
-        "_access": F.coalesce(access, none),
-        "_hex": F.coalesce(_matches("hex", PATTERNS["hex"]), none),
-        "_runs": F.coalesce(_matches(RANDOM, LONG_RUN), none),
-    }).withColumn("base_spans", F.array_sort(F.concat("_assign", "_access", "_hex")))
+    inner = free_names(documents, "_assign", "_access", "_hex", "_runs")
+    found = documents.withColumns(dict(zip(inner, [
+        F.filter(F.coalesce(assign, none), lambda s: F.length(s["part"]) >= ASSIGN_VALUE),
+        F.coalesce(access, none),
+        F.coalesce(_matches("hex", PATTERNS["hex"]), none),
+        F.coalesce(_matches(RANDOM, LONG_RUN), none),
+    ]))).withColumn("base_spans", F.array_sort(F.concat(*inner[:3])))
     apart = lambda run: ~F.exists("base_spans", lambda s: (s["start"] < run["end"]) & (s["end"] > run["start"]))
-    random = F.filter("_runs", lambda run: apart(run) & (ratio_of(run["part"], ratios) >= LEAST_RATIO))
-    return found.withColumn("spans", F.array_sort(F.concat("base_spans", random))).drop("_assign", "_access", "_hex", "_runs")
+    random = F.filter(inner[3], lambda run: apart(run) & (ratio_of(run["part"], ratios) >= LEAST_RATIO))
+    return found.withColumn("spans", F.array_sort(F.concat("base_spans", random))).drop(*inner)
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores added where ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    return [name + "_" * next(n for n in range(len(taken) + 1) if name + "_" * n not in taken) for name in names]
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """Write an intermediate table to the shared folder and read it again, so
     that later steps neither recompute it nor depend on lost executors."""

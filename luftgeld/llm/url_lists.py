@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from luftgeld.llm.tables import free_names
+
 BLOCK, ALLOW, REMOVED = "block", "allow", "removed"
 
 
@@ -48,6 +50,7 @@ def screen_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Intervals are cut at month ends, and captures joined by rule and month, so
     that neither a rule with a long history nor a busy host makes one task
     compare all its captures with all its entries."""
+    decision, = free_names(captures, "_decision")
     month = lambda time: F.trunc(time, "MM")
     last = captures.agg(F.max("fetched_at")).first()[0]
     months = F.sequence(month(F.col("valid_from")), month(F.coalesce("valid_to", F.lit(last))), F.expr("interval 1 month"))
@@ -59,10 +62,10 @@ def screen_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         asked.join(monthly, ["rule", "month"])
         .where((F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to"))))
         .groupBy("url", "fetched_at")
-        .agg(F.max(F.struct(F.length("rule").alias("length"), "rule", "effect")).alias("_decision"))
+        .agg(F.max(F.struct(F.length("rule").alias("length"), "rule", "effect")).alias(decision))
     )
     return captures.join(decided, ["url", "fetched_at"], "left").select(
         *[F.col(c) for c in captures.columns],
-        F.coalesce(F.col("_decision.effect") == BLOCK, F.lit(False)).alias("blocked"),
-        F.col("_decision.rule").alias("decided_by"),
+        F.coalesce(F.col(f"{decision}.effect") == BLOCK, F.lit(False)).alias("blocked"),
+        F.col(f"{decision}.rule").alias("decided_by"),
     )

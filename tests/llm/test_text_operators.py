@@ -14,8 +14,9 @@ ODD = [(None, "some text here"), (1, None), (2, ""), (3, " \n "), (4, "word"), (
 
 def frame(spark, rows):
     """Documents with columns named like those that the operators use inside."""
-    wide = [(i, text, "en", "s", 0, "x") for i, text in rows]
-    return spark.createDataFrame(wide, "doc_id long, text string, lang string, source string, text_key int, copies string").repartition(3)
+    inner = ["text_key", "copies", "_decision", "_text_key", "_surrogates", "_assign", "_access", "_hex", "_runs", "_language", "_row", "_source", "_source_size", "_target", "_copies", "_copy"]
+    wide = [(i, text, "en", "s", *inner) for i, text in rows]
+    return spark.createDataFrame(wide, "doc_id long, text string, lang string, source string, " + ", ".join(f"{c} string" for c in inner)).repartition(3)
 
 
 def digest(text):
@@ -70,6 +71,16 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mixed_documents(documents.limit(0)).count() == 0
 
 
+def test_mix_draws_rows_without_or_with_repeated_ids(spark):
+    rows = [(None if i % 2 else 7, f"w{i} " * 10, "en", "ab"[i % 3 == 0]) for i in range(6000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    targets = {r.source: r.target for r in mixing.source_targets(documents).collect()}
+    taken = {r.source: 10 * r["count"] for r in mixing.mixed_documents(documents).groupBy("source").count().collect()}
+    assert taken == {source: pytest.approx(target, rel=0.06) for source, target in targets.items()}
+    odd = frame(spark, ODD)
+    assert mixing.mixed_documents(odd).columns == odd.columns and mixing.mixed_documents(odd).exceptAll(odd).count() == 0
+
+
 def test_personal_data_gets_consistent_surrogates(spark):
     texts = {
         10: "Mail Ann.Lee@corp.test or ann.lee@corp.test, call +41 (79) 555-0101 or +41 79 555 0101.",
@@ -88,12 +99,40 @@ def test_personal_data_gets_consistent_surrogates(spark):
     assert one == two
     phones = re.search(r"call (\+41 \(\d\d\) \d{3}-\d{4}) or (\+41 \d\d \d{3} \d{4})\.$", got[10]).groups()
     assert len({re.sub(r"\D", "", p) for p in phones}) == 1 and "5550101" not in re.sub(r"\D", "", got[10])
-    woman, man, spaced, plain = re.match(r"Frau (\S+) \S+ and Herr (\S+) \S+; card (\d{4} \d{4} \d{4} \d{4}) = (\d{16}); host \S+, not v1\.2\.3\.$", got[11]).groups()
-    assert woman in surrogates.NAMES["latin"]["f"] and man in surrogates.NAMES["latin"]["m"] and spaced.replace(" ", "") == plain != "4" + "1" * 15
-    assert re.fullmatch(r"Господин [А-яё]+ [А-я]+ and \d{3}-\d{2}-\d{4}", got[12])
+    woman, hers, man, his, spaced, plain = re.match(r"Frau (\S+) (\S+) and Herr (\S+) (\S+); card (\d{4} \d{4} \d{4} \d{4}) = (\d{16}); host \S+, not v1\.2\.3\.$", got[11]).groups()
+    assert woman.endswith("a") and man.endswith(tuple(surrogates.ENDS["latin-m"].split())) and hers == his != "Muster" and spaced.replace(" ", "") == plain != "4" + "1" * 15
+    assert re.fullmatch(r"Господин [А-я]+ and \d{3}-\d{2}-\d{4}", got[12])
     assert surrogates.with_surrogates(documents, "other").where("doc_id = 10").first().text != got[10]
 
 
+def test_names_keep_their_form_and_family(spark):
+    """All people here are made up."""
+    texts = [
+        "Mr John Smith met Mr Smith, Mrs SMITH and Ms Anna Smith-Jones.",
+        "Mr John Fitzgerald Kennedy; Frau Anna Müller-Meier; Mr O'Brien; Mr. J. Smith; Mr. J.R. Smith's car",
+        "Herr von Berg, Frau Dr. Vera de la Cruz Herr Tom Berg went. Mr X. then",
+    ]
+    one, two, three = (r.text for r in surrogates.with_surrogates(frame(spark, list(enumerate(texts))), "key").orderBy("doc_id").collect())
+    word = r"[A-Z][a-z]+"
+    john, smith, again, loud, anna, double, jones = re.fullmatch(rf"Mr ({word}) ({word}) met Mr ({word}), Mrs ([A-Z]+) and Ms ({word}) ({word})-({word})\.", one).groups()
+    assert smith == again == loud.capitalize() == double and len({john, smith, anna, jones}) == 4
+    found = re.fullmatch(rf"Mr ({word}) {word} {word}; Frau ({word}) {word}-{word}; Mr ([A-Z])'{word}; Mr\. ([A-Z])\. ({word}); Mr\. ([A-Z])\.([A-Z])\. ({word})'s car", two).groups()
+    assert found[:2] == (john, anna) and found[2] != "O" and found[3] == found[5] != "J" and found[6] != "R" and found[4] == found[7] == smith
+    berg, same = re.fullmatch(rf"Herr von ({word}), Frau Dr\. {word} de la {word} Herr {word} ({word}) went\. Mr [A-Z]\. then", three).groups()
+    assert berg == same
+    left = {w for text in texts for w in re.findall(r"[^\W\d_]{3,}", text)} & {w for text in (one, two, three) for w in re.findall(r"[^\W\d_]{3,}", text)}
+    assert left <= {"met", "Mrs", "and", "Frau", "car", "Herr", "von", "went", "then"}
+
+
+def test_key_comes_from_the_settings_or_the_texts(spark):
+    documents = frame(spark, [(1, "a"), (2, "b"), (3, None)])
+    made = surrogates.surrogate_key(documents)
+    assert made == surrogates.surrogate_key(documents.repartition(2)) != surrogates.surrogate_key(documents.where("doc_id = 1"))
+    spark.conf.set(surrogates.KEY_SETTING, "made up")
+    assert surrogates.surrogate_key(documents) == "made up"
+    spark.conf.unset(surrogates.KEY_SETTING)
+
+
 def test_national_phone_numbers(spark):
     # All numbers are made up.
     phones = ["06 12 34 56 78", "06.12.34.56.78", "0612345678", "06\u00a012\u00a034\u00a056\u00a078", "079 123 45 67", "044/123 45 67", "030 1234567", "(030) 1234567", "030 / 123 45 67", "030-1234567"]
@@ -123,11 +162,11 @@ def test_distinct_entities_stay_distinct(spark):
 def test_many_people_keep_the_form_of_a_name(spark):
     from pyspark.sql import functions as F
 
-    forms = F.array(*[F.lit(f"{script}-{gender}") for script in surrogates.NAMES for gender in "fm"])
+    forms = F.array(*[F.lit(f"{script}-{gender}") for script in surrogates.SYLLABLES for gender in "fm"])
     people = spark.range(120_000).select(F.lit("name").alias("kind"), F.get(forms, (F.col("id") % 6).cast("int")).alias("form"), F.concat(F.lit("N"), "id").alias("entity"))
     found = surrogates.surrogates(people, "key").cache()
     assert found.select("surrogate").distinct().count() == 120_000
-    assert found.where(~F.col("surrogate").rlike(r"^\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}+(-\p{Lu}\p{Ll}+)?$")).count() == 0
+    assert found.where(~F.col("surrogate").rlike(r"^\p{Lu}\p{Ll}+(-\p{Lu}\p{Ll}+)?$")).count() == 0
     assert found.where(F.contains("surrogate", F.lit("-"))).count() < 10
     ranks = spark.range(3000).select(surrogates._second_name("greek", F.col("id")).alias("name"))
     assert ranks.distinct().count() == 3000
@@ -206,6 +245,9 @@ def test_languages_are_learned(spark):
     known = [r for r in found if r.doc_id >= 0]
     assert sum(r.lang == r.lang_pred for r in known) >= 0.98 * len(known) > 100
     assert language_id.in_known_language(documents).count() == 800
+    odd = frame(spark, ODD)
+    assert language_id.in_known_language(odd).columns == odd.columns
+    assert odd.where(language_id.held_out().isNull()).count() == 0
     assert language_id.with_language(documents.limit(0)).count() == 0
 
 
