@@ -13,7 +13,7 @@ from luftgeld.llm.decontamination import without_benchmark_passages
 from luftgeld.llm.language_id import in_known_language
 from luftgeld.llm.mixing import mixed_documents
 from luftgeld.llm.near_duplicates import without_near_duplicates
-from luftgeld.llm.surrogates import with_surrogates
+from luftgeld.llm.surrogates import surrogate_key, with_surrogates
 from luftgeld.llm.tables import read_table, written
 
 
@@ -34,7 +34,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in the place of personal data."""
-    return with_surrogates(docs)
+    return with_surrogates(docs, surrogate_key(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
