@@ -62,12 +62,15 @@ TILE_SETS = 500
 PAIR_LONGS = 1 << 20
 # Sets of an entry that ask whether they link with those held; equals do both.
 ASKING, HELD, EQUAL = 1, 0, 2
+# A set carries so many of its entries, to tell whether a pair has met before.
+FIRST_ENTRIES = 8
 # Shingles are counted in blocks of so many; one in at least COMMON_SHARE of a
 # block's documents counts as common.  This only steers the allocation.
 COUNT_BLOCK = 1 << 21
 COMMON_SHARE = 0.001
 
 _SEGMENT, _SINGLE = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xE7037ED1A0B428DB)
+NO_ENTRY = np.iinfo(np.int64).max
 _BAND = np.arange(32, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F)
 
 
@@ -218,10 +221,20 @@ def _sketched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _pairs_in(side, set_id, root, n, sketches, percent: int) -> Iterator[np.ndarray]:
-    """The pairs of sets in a cell that are not connected and may link."""
+def _met_before(entry: np.ndarray, of_a: np.ndarray, of_b: np.ndarray) -> np.ndarray:
+    """Whether two sets share one of their first entries below this one."""
+    earlier = np.where(of_a < entry[:, None], of_a, NO_ENTRY)
+    return ((earlier[:, :, None] == of_b[:, None, :]) & (earlier != NO_ENTRY)[:, :, None]).any(axis=(1, 2))
+
+
+def _pairs_in(entry, side, set_id, root, n, sketches, first, percent: int) -> Iterator[np.ndarray]:
+    """The pairs of sets in a cell that are not connected and may link, but for
+    those that another entry yields."""
     most = lambda apart, total: (100 + percent) * apart <= (100 - percent) * total
     open_pairs = (side != HELD)[:, None] & (side != ASKING)[None, :] & (root[:, None] != root[None, :])
+    order = np.arange(len(side))
+    open_pairs &= (side != EQUAL)[:, None] | (order[:, None] < order[None, :])
+    first = np.stack([np.pad(x, (0, FIRST_ENTRIES - len(x)), constant_values=NO_ENTRY) for x in first])
     a, b = np.nonzero(open_pairs & most(np.abs(n[:, None] - n[None, :]), n[:, None] + n[None, :]))
     longs = np.array([len(sketch) for sketch in sketches])
     common = np.minimum(longs[a], longs[b])
@@ -235,7 +248,9 @@ def _pairs_in(side, set_id, root, n, sketches, percent: int) -> Iterator[np.ndar
             part = slice(start, start + step)
             apart = np.bitwise_count(table[x_row[part]] ^ table[y_row[part]]).sum(axis=1, dtype=np.int64)
             near = most(apart, n[x[part]] + n[y[part]])
-            yield np.stack([set_id[x[part]][near], set_id[y[part]][near]])
+            near_x, near_y = x[part][near], y[part][near]
+            new = ~_met_before(entry[near_x], first[near_x], first[near_y])
+            yield np.stack([set_id[near_x[new]], set_id[near_y[new]]])
 
 
 def _compare(percent: int):
@@ -243,7 +258,7 @@ def _compare(percent: int):
 
     def pairs(rows: pd.DataFrame) -> pd.DataFrame:
         cell = rows["cell"].to_numpy()
-        columns = [rows[c].to_numpy() for c in ("side", "set_id", "root", "n_shingles", "sketch")]
+        columns = [rows[c].to_numpy() for c in ("entry", "side", "set_id", "root", "n_shingles", "sketch", "first")]
         ends = np.append(np.flatnonzero(cell[1:] != cell[:-1]) + 1, len(cell)) if len(cell) else []
         found, start = [np.empty((2, 0), np.int64)], 0
         for end in ends:
@@ -271,15 +286,23 @@ def _near_in_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     and equals with each other.
 
     A large entry is dealt into tiles.  Each pair of tiles is a cell that one task
-    compares; only pairs that may link leave it."""
+    compares; only pairs that may link leave it.  Near sets share many entries, but
+    nearly always their smallest common one is among the first of both, and only
+    there the pair is put out."""
     same = W.partitionBy("entry")
     apart = members.select("*", (F.min("root").over(same) < F.max("root").over(same)).alias("open"), F.count("*").over(same).alias("n")).where("open")
+    apart = written(apart.drop("open"), "open-entries")
+    ranked = apart.select("set_id", "side", "entry", F.row_number().over(W.partitionBy("set_id", "side").orderBy("entry")).alias("rank"))
+    first = ranked.where(F.col("rank") <= FIRST_ENTRIES).groupBy("set_id", "side").agg(F.collect_list("entry").alias("first"))
+
     tiles = F.ceil(F.col("n") / TILE_SETS)
     other = F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
     tiled = apart.select("entry", "side", "set_id", "root", F.pmod(F.xxhash64("set_id"), tiles).alias("own"), other.alias("other"))
-    first = F.when(F.col("side") == ASKING, F.col("own")).when(F.col("side") == HELD, F.col("other")).otherwise(F.least("own", "other"))
-    second = F.when(F.col("side") == ASKING, F.col("other")).when(F.col("side") == HELD, F.col("own")).otherwise(F.greatest("own", "other"))
-    cells = tiled.select(F.xxhash64("entry", first, second).alias("cell"), "side", "set_id", "root")
+    # Equals of two tiles: those of the lower one ask.
+    own_first = (F.col("side") == ASKING) | ((F.col("side") == EQUAL) & (F.col("own") <= F.col("other")))
+    cell = F.when(own_first, F.xxhash64("entry", "own", "other")).otherwise(F.xxhash64("entry", "other", "own"))
+    role = F.when((F.col("side") == EQUAL) & (F.col("own") != F.col("other")), F.when(own_first, ASKING).otherwise(HELD)).otherwise(F.col("side"))
+    cells = tiled.join(first, ["set_id", "side"]).select(cell.alias("cell"), "entry", role.alias("side"), "set_id", "root", "first")
     dealt = cells.join(sets.select("set_id", "n_shingles", "sketch"), "set_id").repartition("cell").sortWithinPartitions("cell")
     return dealt.mapInPandas(_compare(percent), "a long, b long").distinct()
 

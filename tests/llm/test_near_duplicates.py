@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from luftgeld.llm.near_duplicates import _different_bits, index_entries, near_duplicate_groups, parity_sketch, without_near_duplicates
+from luftgeld.llm import near_duplicates
+from luftgeld.llm.near_duplicates import ASKING, EQUAL, HELD, _different_bits, _near_in_groups, index_entries, near_duplicate_groups, parity_sketch, without_near_duplicates
 
 SEPARATORS = " \t\n\v\f\r"
 
@@ -115,3 +116,22 @@ def test_sketches_never_differ_in_more_bits_than_the_sets_in_members(spark):
     found = found.select(_different_bits("a", "b").alias("bits"), "apart").collect()
     assert all(r.bits is not None and r.bits <= r.apart for r in found)
     assert all(r.bits > r.apart / 2 for r in found[1:6])
+
+
+def test_tiles_yield_every_pair_that_may_meet(spark, monkeypatch):
+    """Made-up sets of equal sketches in random entries, with more entries than a set carries."""
+    monkeypatch.setattr(near_duplicates, "TILE_SETS", 6)
+    rng = random.Random(11)
+    n, members = 40, []
+    for entry in range(-30, 30):
+        chosen = rng.sample(range(n), rng.choice([2, 5, 25]))
+        equal = rng.random() < 0.5
+        members += [(entry, EQUAL if equal else rng.choice([ASKING, HELD]), i, i // 3) for i in chosen]
+    expected = set()
+    for e, side, i, root in members:
+        for f, other, j, other_root in members:
+            if e == f and i < j and root != other_root and ({side, other} == {ASKING, HELD} or side == other == EQUAL):
+                expected.add((i, j))
+    rows = spark.createDataFrame(members, "entry long, side int, set_id long, root long")
+    sets = spark.createDataFrame([(i, 100, [5] * 16) for i in range(n)], "set_id long, n_shingles long, sketch array<long>")
+    assert {(r.a, r.b) for r in _near_in_groups(rows, sets, 75).collect()} == expected
