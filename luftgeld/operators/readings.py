@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from luftgeld.functions.dates import DAY_PATTERN, utc_date
 from luftgeld.functions.numbers import nan_to_null
+from luftgeld.functions.stats import dense_rank_in_groups, group_median, with_group_median
 
 SPAN_START = "2000-01-01"
 SPAN_END = "2025-12-31"
@@ -105,24 +106,20 @@ def approx_distinct_stations_per_pollutant(calendar: DataFrame, rsd: float = 0.0
 
 def pollutant_annual_summary(yearly: DataFrame) -> DataFrame:
     """Network view per pollutant and year over station yearly medians."""
-    return yearly.groupBy("pollutant", "year").agg(
+    keys = ["pollutant", "year"]
+    ends = yearly.groupBy(*keys).agg(
         F.count("median_value").alias("n_stations"),
         F.min("median_value").alias("min_median"),
-        F.median("median_value").alias("median_median"),
         F.max("median_value").alias("max_median"),
     )
+    return with_group_median(ends, yearly, keys, "median_value", "median_median").select(
+        *keys, "n_stations", "min_median", "median_median", "max_median"
+    )
 
 
 def pollutant_seasonality(monthly: DataFrame) -> DataFrame:
     """Median of monthly station medians per pollutant and calendar month."""
-    return (
-        monthly.where(F.col("median_value").isNotNull())
-        .groupBy("pollutant", "month")
-        .agg(
-            F.count("*").alias("n_groups"),
-            F.median("median_value").alias("median_of_medians"),
-        )
-    )
+    return group_median(monthly, ["pollutant", "month"], "median_value", "n_groups", "median_of_medians")
 
 
 def station_trend_slope(yearly: DataFrame, min_years: int = 3) -> DataFrame:
@@ -166,10 +163,8 @@ def pollution_forecast_next_year(yearly: DataFrame, min_years: int = 3) -> DataF
 
 def station_ranking_per_pollutant_year(yearly: DataFrame) -> DataFrame:
     """Dense rank of stations by yearly median, highest first."""
-    w = Window.partitionBy("pollutant", "year").orderBy(F.col("median_value").desc())
-    return yearly.where(F.col("median_value").isNotNull()).select(
-        "pollutant", "year", "station", "median_value", F.dense_rank().over(w).cast("int").alias("rank")
-    )
+    ranked = dense_rank_in_groups(yearly, ["pollutant", "year"], "median_value")
+    return ranked.select("pollutant", "year", "station", "median_value", "rank")
 
 
 def unmatched_series(readings: DataFrame, stations: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from luftgeld.operators import readings as rd
 from luftgeld.operators import spatial as sp
 from luftgeld.operators import temporal
 from luftgeld.plans.readings import CALENDAR_CTE
-from luftgeld.plans.spatial import DEFAULT_POLLUTANT, DEFAULT_YEAR, geocoded, pollution_surface, station_positions
+from luftgeld.plans.spatial import DEFAULT_POLLUTANT, DEFAULT_YEAR, geocoded, municipality_positions, pollution_surface, station_positions
 from luftgeld.session import materialize, run_dir
 from luftgeld.sources import json_landings as js
 from luftgeld.sources.files import write_table
@@ -44,8 +44,10 @@ def municipality_current_air_quality(spark: SparkSession, folder: str) -> DataFr
 
 def air_quality_api_vs_idw(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """API fine dust against interpolated yearly PM2.5 medians."""
-    idw = pollution_surface(spark, folder, "PM2.5", year).select("name", "value")
-    return ops.air_quality_api_vs_idw(municipality_current_air_quality(spark, folder), idw)
+    positions = municipality_positions(spark, folder)
+    idw = pollution_surface(spark, folder, "PM2.5", year, positions=positions).select("name", "value")
+    current = ops.municipality_current_air_quality(positions, air_quality_latest_per_location(spark, folder))
+    return ops.air_quality_api_vs_idw(current, idw)
 
 
 def measurement_last_station_reading(spark: SparkSession, folder: str, pollutant: str = DEFAULT_POLLUTANT) -> DataFrame:

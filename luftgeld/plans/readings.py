@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from luftgeld.operators import readings as ops
-from luftgeld.session import run_dir
+from luftgeld.session import materialize, run_dir
 from luftgeld.sources.landed import read_landed
 
 
@@ -40,12 +40,12 @@ def approx_distinct_stations_per_pollutant(spark: SparkSession, folder: str) ->
 
 def pollutant_annual_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Min, median and max of station yearly medians per pollutant and year."""
-    return ops.pollutant_annual_summary(yearly_station_median(spark, folder))
+    return ops.pollutant_annual_summary(materialize(yearly_station_median(spark, folder)))
 
 
 def pollutant_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     """Typical level per pollutant and calendar month."""
-    return ops.pollutant_seasonality(monthly_station_median(spark, folder))
+    return ops.pollutant_seasonality(materialize(monthly_station_median(spark, folder)))
 
 
 def station_trend_slope(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +60,7 @@ def pollution_forecast_next_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_ranking_per_pollutant_year(spark: SparkSession, folder: str) -> DataFrame:
     """Dense ranking of stations by yearly median."""
-    return ops.station_ranking_per_pollutant_year(yearly_station_median(spark, folder))
+    return ops.station_ranking_per_pollutant_year(materialize(yearly_station_median(spark, folder)))
 
 
 def unmatched_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,14 +77,16 @@ def station_positions(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(stations.select("station", "series_name", "lat", "lon"))
 
 
-def neighbours(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
-    """k nearest stations per geocoded municipality, with series names."""
-    return sp.nearest_stations(geocoded(spark, folder), station_positions(spark, folder), k=k)
+def municipality_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The geocoded municipalities that have a position, written once: answers of
+    the place search are large, and a report needs the positions several times."""
+    return materialize(geocoded(spark, folder).where("lat is not null and lon is not null").select("name", "lat", "lon"))
 
 
 def nearest_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The four nearest monitoring stations of every geocoded municipality."""
-    return neighbours(spark, folder).select("name", "rank", "station", "distance")
+    found = sp.nearest_stations(municipality_positions(spark, folder), station_positions(spark, folder))
+    return found.select("name", "rank", "station", "distance")
 
 
 def _yearly(spark: SparkSession, folder: str, pollutant: str | None, year: int | None) -> DataFrame:
@@ -103,21 +105,25 @@ def pollution_surface(
     pollutant: str | None = None,
     year: int | None = None,
     yearly: DataFrame | None = None,
+    positions: DataFrame | None = None,
 ) -> DataFrame:
     """IDW value of every (pollutant, year) yearly median at every geocoded
     municipality: ``name, pollutant, year, value, n_used``.
 
     Restricting ``pollutant``/``year`` filters the readings before the
     median aggregation (the pollutant filter reaches the Parquet scan).
-    ``yearly`` passes yearly medians that were already computed.
+    ``yearly`` passes yearly medians and ``positions`` municipality positions
+    that were already computed.  The result is written once, as reports read it
+    several times.
     """
+    if positions is None:
+        positions = municipality_positions(spark, folder)
     if yearly is None:
         yearly = _yearly(spark, folder, pollutant, year)
     values = yearly.select(F.col("station").alias("series_name"), "pollutant", "year", F.col("median_value").alias("value"))
     pairs = yearly.select("pollutant", "year").distinct()
-    near = neighbours(spark, folder).select("name", "rank", "series_name", "distance")
-    targets = geocoded(spark, folder).where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("name")
-    return sp.idw_from_neighbours(near, targets, values, pairs)
+    near = sp.nearest_stations(positions, station_positions(spark, folder)).select("name", "rank", "series_name", "distance")
+    return materialize(sp.idw_from_neighbours(materialize(near), positions, values, pairs))
 
 
 def municipality_pollution_idw(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,13 +132,14 @@ def municipality_pollution_idw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _members(spark: SparkSession, folder: str, years: DataFrame) -> DataFrame:
-    return pol.canton_members(
+    members = pol.canton_members(
         read_landed(spark, folder, "cantons"),
         read_landed(spark, folder, "premiums"),
         read_landed(spark, folder, "fee_regions"),
         read_landed(spark, folder, "communes"),
         years,
     )
+    return materialize(members)
 
 
 def _one_year(spark: SparkSession, year: int) -> DataFrame:
