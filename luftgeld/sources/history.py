@@ -8,7 +8,7 @@ cluster by the following stages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from luftgeld.functions.dates import parse_day
@@ -79,3 +79,13 @@ def history_long(history_files: DataFrame) -> DataFrame:
         parse_day("day_text").alias("day"),
         parse_decimal(cell).alias("value"),
     )
+
+
+def read_history_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of :func:`history_long` for the ``.csv`` exports in a folder and the
+    folders below it, on any file system that Spark reads.
+
+    Small files share a task.  ``file_id`` is a hash of the file's path.  Columns
+    that a query does not use are not parsed."""
+    found = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(path)
+    return history_long(found.select(F.xxhash64("path").alias("file_id"), "path", "content"))

@@ -11,7 +11,7 @@ import pytest
 from luftgeld.functions.dates import parse_day
 from luftgeld.plans import history as history_plans
 from luftgeld.sources import json_landings as js
-from luftgeld.sources.history import history_files_without_header, history_long
+from luftgeld.sources.history import history_files_without_header, history_long, read_history_exports
 from luftgeld.sources.landed import LANDED_SCHEMAS, read_landed
 
 
@@ -151,3 +151,18 @@ def test_each_measurement_of_an_answer_is_a_row(spark):
     assert [[r[name] for name in js.COMPONENTS] for r in rows] == [[h["components"].get(name) for name in js.COMPONENTS] for h in hours]
     assert [r.measured_at.hour for r in rows] == [1, 2, 3]
     assert sorted(r.response_id for r in quarantine.collect()) == [3, 4, 5]
+
+
+def test_exports_in_a_folder_give_the_rows_of_landed_ones(spark, sf001, tmp_path):
+    files = read_landed(spark, sf001, "history_files")
+    for row in files.collect():
+        target = tmp_path / str(row.file_id) / row.path.rsplit("/", 1)[-1]
+        target.parent.mkdir()
+        target.write_bytes(row.content)
+    (tmp_path / "notes.txt").write_text("Datum/Zeit;A\n01.01.2020;1\n")
+    columns = ["line_no", "pollutant", "station", "day_text", "day", "value"]
+    rows = lambda df: sorted(map(tuple, df.select(columns).collect()), key=str)
+    exports = read_history_exports(spark, str(tmp_path))
+    assert rows(exports) == rows(history_long(files))
+    plan = exports.select("station")._jdf.queryExecution().optimizedPlan().toString()
+    assert "try_to_date" not in plan and "gettimestamp" not in plan.lower()
