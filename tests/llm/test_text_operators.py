@@ -273,3 +273,25 @@ def test_best_documents_by_full_scoring(spark):
             score = sum(n * math.log(1 + (len(texts) - df[w] + 0.5) / (df[w] + 0.5)) * c[w] * (search.K1 + 1) / (c[w] + norm) for w, n in counts[query].items() if w in c)
             scores += [(-round(score, 8), i)] if score else []
         assert found.get(query, []) == [i for _, i in sorted(scores)[:7]]
+
+
+def test_search_puts_out_few_rows_however_many_tasks(spark, monkeypatch):
+    import random
+
+    rng = random.Random(6)
+    texts = [(i, " ".join(f"t{int(rng.paretovariate(0.6))}" for _ in range(rng.randint(5, 80)))) for i in range(1500)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string").repartition(40)
+    queries = documents.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id")
+    expected = search.search(documents, queries, 5).orderBy("query_id", "rank").collect()
+    counts, written = [], search.written
+
+    def counted(df, job):
+        table = written(df, job)
+        counts.append(table.count() if job == "shard-results" else 0)
+        return table
+
+    monkeypatch.setattr(search, "written", counted)
+    monkeypatch.setattr(search, "FIRST_PASS_DOCUMENTS", 100, raising=False)
+    assert search.search(documents, queries, 5).orderBy("query_id", "rank").collect() == expected
+    # 40 tasks with 5 rows each would make 200 rows per query.
+    assert 30 * 5 <= counts[-1] <= 30 * 5 * 16
