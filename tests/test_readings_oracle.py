@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from luftgeld.operators.readings import reading_outliers_mad
 from luftgeld.plans import readings as plans
 from tests.compare import assert_same_rows
 
@@ -32,3 +33,14 @@ CASES = [
 def test_matches_reference_sql(spark, dataset, name, sql):
     folder, duck = dataset
     assert_same_rows(getattr(plans, name)(spark, folder), duck, sql, digits=9)
+
+
+def test_outliers_read_the_readings_twice(spark, tmp_path):
+    rows = [("A", "PM10", v, 1, 2020, 1) for v in (1.0, 2.0, 2.0, 3.0, 90.0)] + [("B", "PM10", 4.0, 1, 2020, 1)] * 3
+    path = str(tmp_path / "calendar")
+    frame = spark.createDataFrame(rows, "station string, pollutant string, value double, day int, year int, month int")
+    frame.selectExpr("*", "timestamp'2020-02-01' AS received_at").write.parquet(path)
+    found = reading_outliers_mad(spark.read.parquet(path))
+    assert [(r.value, r.group_median, r.mad, r.score) for r in found.collect()] == [(90.0, 2.0, 1.0, 88.0)]
+    # Once for the values of each month, once for the rows themselves.
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 2
