@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from luftgeld.llm.tables import read_table, small_batches
+from luftgeld.llm.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -37,47 +39,90 @@ QUERY_TERMS = 32
 K1, B = 1.2, 0.75
 # Marks that often end a word.
 CLOSING = tuple(".,;:!?")
-# Encoded words that a Python worker remembers.
-CACHED_WORDS = 800_000
+# Encoded words that a Python worker remembers, in about 130 bytes each.
+CACHED_WORDS = 1_500_000
+# Texts are encoded together up to about so many characters.
+ENCODED_CHARS = 4_000_000
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+class _ByteLetters(dict):
+    """The letters that stand for the UTF-8 bytes of a character, by its code."""
+
+    def __init__(self):
+        self.to_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = letters = self.to_bytes(chr(code))[0][0]
+        return letters
+
+
 class WordIds(dict):
-    """Token ids of words, by the parts of a tokenizer that drops white space.
+    """Token ids of texts, by the parts of a tokenizer that drops white space.
 
     Its splitting takes most of the time when it encodes text, so each word is
-    split and encoded once."""
+    split and encoded once.  The words are numbered; the ids of all of them lie in
+    one array, from which those of a text are taken together."""
 
     def __init__(self, tokenizer, pattern: str):
-        self.tokenizer, self.pieces = tokenizer, regex.compile(pattern).findall
+        self.tokenizer, self.pieces, self.letters = tokenizer, regex.compile(pattern).findall, _ByteLetters()
         self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self.to_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.normalized, self.tokenized = tokenizer.normalizer.normalize_str, tokenizer.model.tokenize
+        self.clear()
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids = tuple(self.encode(word))
-        return ids
+    def clear(self) -> None:
+        super().clear()
+        self.ids, self.ends = array("I"), array("i", [0])
+
+    def __missing__(self, word: str) -> int:
+        self.ids.extend(self.encode(word))
+        self[word] = number = len(self.ends) - 1
+        self.ends.append(len(self.ids))
+        return number
+
+    def ids_of(self, word: str) -> array:
+        number = self[word]
+        return self.ids[self.ends[number] : self.ends[number + 1]]
 
     def encode(self, word: str) -> Iterable[int]:
-        latin = max(word, default="") <= "ÿ"
+        latin = _is_latin(word)
         if latin and word[-1:] in CLOSING and word[:-1].isalpha():
-            return self[word[:-1]] + self[word[-1]]
+            return self.ids_of(word[:-1]) + self.ids_of(word[-1])
         if latin and word.isalpha():
             plain = word.lower()
             if plain != word:
-                return self[plain]
+                return self.ids_of(plain)
             pieces = [word]
         # Libraries differ over control characters and newer letters.
         elif max(word, default="") > "\u052f" or min(word, default="~") < " " or any(token in word for token in self.special):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
         else:
-            pieces = self.pieces(self.normalized(word))
+            pieces = self.pieces(word.lower() if latin else self.normalized(word))
         if pieces != [word]:
-            return chain.from_iterable(map(self.__getitem__, pieces))
-        return [token.id for token in self.tokenized(word if word.isascii() else self.to_bytes(word)[0][0])]
+            return [i for piece in pieces for i in self.ids_of(piece)]
+        return [token.id for token in self.tokenized(word if word.isascii() else word.translate(self.letters))]
+
+    def of_texts(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        split = pc.split_pattern(pa.array(map(self.plain, texts), pa.large_string()), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        numbers = pa.array(np.fromiter(map(self.__getitem__, distinct), np.int32, len(distinct))).take(words.indices)
+        encoded = pa.ListArray.from_arrays(np.frombuffer(self.ends, np.int32), np.frombuffer(self.ids, np.uint32)).take(numbers)
+        return np.split(encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[split.offsets.to_numpy()[1:-1]])
+
+    def plain(self, text: str) -> str:
+        """A text in lower case, where that splits it alike, with blanks alone
+        between lines."""
+        lower = text.lower() if _is_latin(text) else text
+        return (text if any(token in lower for token in self.special) else lower).replace("\n", " ")
+
+
+def _is_latin(text: str) -> bool:
+    """Whether all characters are below U+0100."""
+    return text.isascii() or len(text.encode("latin-1", "ignore")) == len(text)
 
 
 def _word_pattern(definition: dict) -> str | None:
@@ -96,9 +141,8 @@ def _encoder(definition: str):
     tokenizer = Tokenizer.from_str(definition)
     pattern = _word_pattern(json.loads(definition))
     if pattern is None:
-        return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-    by_word = WordIds(tokenizer, pattern)
-    return lambda text: chain.from_iterable(map(by_word.__getitem__, text.replace("\n", " ").split(" ")))
+        return lambda texts: [np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) for text in texts]
+    return WordIds(tokenizer, pattern).of_texts
 
 
 class Shard:
@@ -194,13 +238,14 @@ def _pack(definition, length: int, end_id: int):
             out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
             return out.astype({"doc_id": "Int64"})
 
-        for batch in small_batches(batches):
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = np.fromiter(chain(encode(text or ""), (end_id,)), "<u4")
-                waiting.append((doc_id, ids, 0))
-                held += len(ids)
-                if held >= SHARD_TOKENS:
-                    yield packed(last=False)
+        for batch in batches:
+            texts = batch["text"].fillna("")
+            for _, part in texts.groupby(texts.str.len().cumsum() // ENCODED_CHARS):
+                for doc_id, ids in zip(batch["doc_id"].astype("Int64")[part.index], encode(part.tolist())):
+                    waiting.append((doc_id, np.append(ids, end_id).astype("<u4"), 0))
+                    held += len(ids) + 1
+                    if held >= SHARD_TOKENS:
+                        yield packed(last=False)
         if waiting:
             yield packed(last=True)
 

@@ -2,6 +2,7 @@
 over small rows with nulls, empty and very long texts, ties and repeats.  All
 turns, texts and misspelt words here are made up for the tests."""
 
+import json
 import os
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -78,6 +79,19 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_documents(documents.limit(0), definition).count() == 0
 
 
+def test_texts_encoded_together_equal_those_encoded_alone():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    tokenizer = packing.Tokenizer.from_str(definition)
+    texts = ["Word WORD word", "", " \n\n ", "it's O'Neill's; a.b,c!? (x) 12,345.6 foo.'s", "Größe ÇA façade ÀÉ. ß\xa0µ ª÷×", "Σίσυφος ΟΔΥΣΣΕΥΣ. Ёлка İstanbul", "漢字かな交じり文。 👍🏽 ok", "e\u0301te\u0301 n\u0303", "tab\tand\r\nline\x1c\x85end", "<|endoftext|> x<|endoftext|>Y <|ENDOFTEXT|> <|startoftext|>.", "word"]
+    found = packing._encoder(definition)(texts)
+    assert [ids.tolist() for ids in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    # A word is encoded and remembered once, however it is written.
+    by_word = packing.WordIds(tokenizer, packing._word_pattern(json.loads(definition)))
+    by_word.of_texts(texts[:1])
+    assert [*by_word] == ["word"]
+
+
 def test_neighbours_share_a_window():
     # Two subjects with no token in common, dealt by turns.
     documents = [(i, np.arange(64, dtype="<u4") + 1000 * (i % 2), 0) for i in range(40)]
