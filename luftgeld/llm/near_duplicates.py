@@ -43,7 +43,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from luftgeld.llm.components import connected_components
-from luftgeld.llm.tables import read_table, small_batches, written
+from luftgeld.llm.tables import broadcast_if_small, read_table, small_batches, written
 from luftgeld.llm.words import SPACED, mix, shingles, word_hashes
 
 SHINGLE_WORDS = 5
@@ -406,11 +406,14 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     kept = grouped.groupBy("group_id").agg(F.min(row).alias("kept"))
     others = grouped.join(kept, "group_id").where(row != F.col("kept")).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
     repeated = grouped.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).count().where("count > 1")
-    others, repeated = written(others.distinct(), "near-duplicates"), written(repeated, "repeated-rows")
+    # These keys are broadcast where they are few, so that the texts are not shuffled.
+    others = written(others.distinct(), "near-duplicates")
+    repeated = written(repeated.select("id", "hash").join(others, ["id", "hash"], "left_anti"), "repeated-rows")
+    dropped, repeated = broadcast_if_small(written(others.union(repeated), "rows-taken-out")), broadcast_if_small(repeated)
 
     is_row = lambda table: (documents["doc_id"] == table["id"]) & (F.xxhash64(documents["text"]) == table["hash"])
-    once = documents.join(others.union(repeated.select("id", "hash")), is_row(others), "left_anti")
-    more = documents.join(repeated.join(others, ["id", "hash"], "left_anti"), is_row(repeated), "left_semi")
+    once = documents.join(dropped, is_row(dropped), "left_anti")
+    more = documents.join(repeated, is_row(repeated), "left_semi")
     return once.union(more.dropDuplicates(["doc_id", "text"]))
 
 

@@ -100,6 +100,20 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.set_id for r in kept.collect()) == [2, 3, 4, 5]
 
 
+def test_texts_are_not_shuffled_to_drop_near_duplicates(spark):
+    texts = [" ".join(f"w{i // 2}x{j}" for j in range(10)) for i in range(20)]
+    kept = without_near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if the tables were too large for Spark to broadcast them by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(0, 20, 2)]
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
