invalid_readings_report: group the readings once

Symptom: The report shuffled every reading twice with all its columns, once to write the quarantine and once more to count the rows per station.
Evidence: On 0.10 GB of readings the plan scanned and grouped the whole rows in two separate jobs: 691 MB of shuffle written and read, 600 CPU seconds per GB, disk use projected to 30 GB at 6.67 times the input.
Fix: The report now counts the offending rows from the quarantine just written; all other rows of a station are ok, which needs only the station column of the readings.
Effect: at 1 GB of input CPU 1125 -> 676 s, shuffle 6.94 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 1.12 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 5470 -> 2978 s, shuffle 42.13 -> 20.97 GB, spill 0.00 -> 0.00 GB, read 12.36 -> 6.74 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1201 -> 747 s, shuffle 6.90 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 1.11 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -9,6 +9,8 @@ station's daily series, which is bounded by the number of days in the span.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -368,7 +370,9 @@ def daily_gap_fill(daily: DataFrame) -> DataFrame:
     )
 
 
-def invalid_readings_report(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+def invalid_readings_report(
+    readings: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> tuple[DataFrame, DataFrame]:
     """Classify every readings row by the first rule it breaks.
 
     Rules in order: ``bad_date``, ``missing_value``, ``negative_value``,
@@ -377,35 +381,35 @@ def invalid_readings_report(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     the work is one map-side-combined aggregation.
 
     Returns ``(report, quarantine)``: counts per (station, reason), and the
-    distinct offending rows with their reason and number of rows.
+    distinct offending rows with their reason and number of rows.  ``store``
+    writes the offending rows and returns them as written.  The report counts
+    those, and a station's other rows are ``ok``, so the readings are not
+    collapsed a second time.
     """
     cols = readings.columns
     copies = readings.groupBy(*cols).agg(F.count("*").alias("n_copies"))
     day = _day_in_span(F.col("datum"))
     v = F.col("value")
-    base = (
+    broken = (
         F.when(day.isNull(), "bad_date")
         .when(v.isNull() | F.isnan(v), "missing_value")
         .when(v < 0, "negative_value")
         .when(v == SENTINEL, "sentinel_value")
-        .otherwise("ok")
     )
-    classified = copies.withColumn("base_reason", base)
-    parts = classified.select(
+    offending = copies.withColumn("_broken", broken).select(
         *cols,
-        F.explode(
-            F.when(
-                F.col("base_reason") == "ok",
-                F.array(
-                    F.struct(F.lit("ok").alias("reason"), F.lit(1).cast("bigint").alias("n")),
-                    F.struct(F.lit("repeated_row").alias("reason"), (F.col("n_copies") - 1).alias("n")),
-                ),
-            ).otherwise(F.array(F.struct(F.col("base_reason").alias("reason"), F.col("n_copies").alias("n"))))
-        ).alias("part"),
-    ).select(*cols, F.col("part.reason").alias("reason"), F.col("part.n").alias("n_rows"))
-    parts = parts.where(F.col("n_rows") > 0)
-    report = parts.groupBy("station", "reason").agg(F.sum("n_rows").alias("n_rows"))
-    quarantine = parts.where(F.col("reason") != "ok")
+        F.coalesce("_broken", F.lit("repeated_row")).alias("reason"),
+        F.when(F.col("_broken").isNull(), F.col("n_copies") - 1).otherwise(F.col("n_copies")).alias("n_rows"),
+    )
+    quarantine = store(offending.where(F.col("n_rows") > 0))
+    every_row = readings.select("station", F.lit("ok").alias("reason"), F.lit(1).cast("bigint").alias("n_rows"))
+    moved = F.stack(F.lit(2), F.col("reason"), F.col("n_rows"), F.lit("ok"), -F.col("n_rows")).alias("reason", "n_rows")
+    report = (
+        every_row.union(quarantine.select("station", moved))
+        .groupBy("station", "reason")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .where(F.col("n_rows") > 0)
+    )
     return report, quarantine
 
 

@@ -105,10 +105,15 @@ def daily_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_readings_report(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
     """Rows per station and first broken rule; offending rows are written
-    to ``quarantine_dir``, by default a new folder in the shared folder."""
-    report, quarantine = ops.invalid_readings_report(read_landed(spark, folder, "readings"))
-    quarantine.write.mode("overwrite").parquet(quarantine_dir or run_dir(spark, "invalid_readings_report"))
-    return report
+    to ``quarantine_dir``, by default a new folder in the shared folder.
+    The report is counted from that folder, so it has to stay until then."""
+    target = quarantine_dir or run_dir(spark, "invalid_readings_report")
+
+    def store(rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(target)
+        return spark.read.schema(rows.schema).parquet(target)
+
+    return ops.invalid_readings_report(read_landed(spark, folder, "readings"), store)[0]
 
 
 # Reference SQL (DuckDB dialect, tables as views under their own names)

@@ -44,3 +44,49 @@ def test_outliers_read_the_readings_twice(spark, tmp_path):
     assert [(r.value, r.group_median, r.mad, r.score) for r in found.collect()] == [(90.0, 2.0, 1.0, 88.0)]
     # Once for the values of each month, once for the rows themselves.
     assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 2
+
+
+def test_invalid_rows_are_counted_from_the_quarantine(spark, tmp_path):
+    # Made-up readings: nulls, repeated rows and every kind of broken value.
+    rows = [
+        ("A", "01.02.2020", 1.0),
+        ("A", "01.02.2020", 1.0),
+        ("A", "01.02.2020", 1.0),
+        ("A", "02.02.2020", 2.0),
+        ("A", "31.02.2020", 2.0),
+        ("A", None, 9999.0),
+        ("A", "03.02.2020", float("nan")),
+        (None, "01.02.2020", 3.0),
+        (None, "01.02.2020", -3.0),
+        (None, "01.02.2020", -3.0),
+        ("B", "04.02.2020", 9999.0),
+        ("B", "04.02.2020", None),
+    ]
+    frame = spark.createDataFrame(rows, "station string, datum string, value double").selectExpr(
+        "station", "'PM10' AS pollutant", "datum", "value", "'ug/m3' AS unit", "timestamp'2020-03-01' AS received_at", "'f' AS source_file"
+    )
+    frame.write.parquet(f"{tmp_path}/readings.parquet")
+    report = plans.invalid_readings_report(spark, str(tmp_path), f"{tmp_path}/quarantine")
+    assert {(r.station, r.reason): r.n_rows for r in report.collect()} == {
+        ("A", "ok"): 2,
+        ("A", "repeated_row"): 2,
+        ("A", "bad_date"): 2,
+        ("A", "missing_value"): 1,
+        (None, "ok"): 1,
+        (None, "negative_value"): 2,
+        ("B", "sentinel_value"): 1,
+        ("B", "missing_value"): 1,
+    }
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert sorted((r.reason, r.n_rows) for r in quarantine.collect()) == [
+        ("bad_date", 1),
+        ("bad_date", 1),
+        ("missing_value", 1),
+        ("missing_value", 1),
+        ("negative_value", 2),
+        ("repeated_row", 2),
+        ("sentinel_value", 1),
+    ]
+    # The whole rows were grouped for the quarantine; the report reads only their stations.
+    plan = report._jdf.queryExecution().sparkPlan().toString()
+    assert [part.split(">")[0] for part in plan.split("ReadSchema: struct<")[1:]] == ["station:string", "station:string,reason:string,n_rows:bigint"]
