@@ -97,9 +97,14 @@ def ingest_readings(
 
 
 def station_day_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current station-day table: winner per key over all batches."""
+    """The current station-day table: winner per key over all batches.
+
+    Each batch has one row per key, so rows are compared only if there are
+    several batches."""
     changes = read_epochs(spark, f"{out_dir}/changes", STATION_DAY_SCHEMA)
-    return _latest_per_key(changes.drop("epoch"))
+    batches = {file.rsplit("/", 1)[0] for file in changes.inputFiles()}
+    rows = changes.drop("epoch")
+    return rows if len(batches) == 1 else _latest_per_key(rows)
 
 
 def compact(spark: SparkSession, out_dir: str, target: str) -> str:

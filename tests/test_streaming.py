@@ -70,6 +70,36 @@ def test_a_backlog_is_taken_in_batches(spark, sf001):
     assert tables[1].count() == tables[2].count()
 
 
+def test_rows_of_a_single_batch_are_not_compared_again(spark, tmp_path):
+    # Made-up readings: a repeated row, a tie, a missing value and rows without a station or a day.
+    first = [
+        ("A", "01.02.2020", 1.0, 1),
+        ("A", "01.02.2020", 1.0, 1),
+        ("A", "01.02.2020", 3.0, 1),
+        ("A", "02.02.2020", float("nan"), 1),
+        (None, "01.02.2020", 5.0, 1),
+        ("A", "31.02.2020", 6.0, 1),
+    ]
+    second = [("A", "02.02.2020", 7.0, 2), ("A", "01.02.2020", 0.5, 0)]
+    source, out, ckpt = (str(tmp_path / name) for name in ("landing", "out", "ckpt"))
+    found = []
+    for name, rows in (("a", first), ("b", second)):
+        frame = spark.createDataFrame(rows, "station string, datum string, value double, hour int").selectExpr(
+            "station", "'PM10' AS pollutant", "datum", "value", "'ug/m3' AS unit",
+            "timestampadd(HOUR, hour, timestamp'2020-03-01') AS received_at", "'f' AS source_file",
+        )
+        frame.coalesce(1).write.parquet(str(tmp_path / name))
+        _link(str(tmp_path / name), source, name)
+        rs.ingest_readings(spark, source, out, ckpt)
+        table = rs.station_day_table(spark, out)
+        plan = table._jdf.queryExecution().sparkPlan().toString()
+        found.append(({(r.station, r.day.day): r.value for r in table.collect()}, table.count(), "Aggregate" in plan))
+    assert found == [
+        ({("A", 1): 3.0, ("A", 2): None, (None, 1): 5.0}, 3, False),
+        ({("A", 1): 3.0, ("A", 2): 7.0, (None, 1): 5.0}, 3, True),
+    ]
+
+
 def test_station_year_stats_count_every_row_once(spark, sf001):
     work = tempfile.mkdtemp(prefix="stream-test-")
     readings = read_landed(spark, sf001, "readings")
